@@ -41,7 +41,7 @@ def parse_entries(arr: Column, separators: str = "$:", json_objects: bool = Fals
         ok = F.regexp_like(cnt, F.lit(_INTEGER)) & key.isNotNull()
         if key_pattern is not None:
             ok = ok & F.regexp_like(key, F.lit(key_pattern))
-        value = F.when(ok, F.try_cast(cnt, "bigint"))
+        value = F.when(ok, cnt.try_cast("bigint"))
         return F.struct(key.alias("key"), value.alias("count"))
 
     parsed = F.transform(F.coalesce(arr, F.array().cast("array<string>")), parse)
