@@ -3,20 +3,23 @@
 Plain SQL over the stored tables (registered as views under their names),
 written independently of the DataFrame plans so tests can compare the two.
 Dates and the zone are those of ``reachlens.plans.requests``: every page,
-2024-07-01 .. 2024-12-31 in America/New_York, previous period
-2023-12-31 .. 2024-06-30.
+the range and zone of the standing request (placeholders are filled by
+``bind_sql``).
 """
 
+from reachlens.plans.requests import bind_sql
+
+
 LATEST_POSTS = """
 posts AS (
-  SELECT *, CAST(timezone('America/New_York', created_time) AS DATE) AS day
+  SELECT *, CAST(timezone('$TZ', created_time) AS DATE) AS day
   FROM fb_post_snapshots
   QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY saving_time DESC, ingest_seq DESC) = 1
 )"""
 
 PAGE_DAYS = """
 rows_ AS (
-  SELECT *, CAST(timezone('America/New_York', created_time) AS DATE) AS day FROM fb_page_insights
+  SELECT *, CAST(timezone('$TZ', created_time) AS DATE) AS day FROM fb_page_insights
 ),
 page_days AS (
   SELECT page_id, day,
@@ -29,11 +32,11 @@ page_days AS (
   FROM rows_ GROUP BY page_id, day
 )"""
 
-POST_SUMMARY_SQL = f"""
+POST_SUMMARY_SQL = bind_sql(f"""
 WITH {LATEST_POSTS},
 labelled AS (
-  SELECT *, CASE WHEN day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' THEN 'current'
-                 WHEN day BETWEEN DATE '2023-12-31' AND DATE '2024-06-30' THEN 'previous' END AS period
+  SELECT *, CASE WHEN day BETWEEN DATE '$START' AND DATE '$END' THEN 'current'
+                 WHEN day BETWEEN DATE '$PREV_START' AND DATE '$PREV_END' THEN 'previous' END AS period
   FROM posts
 )
 SELECT p.period,
@@ -48,11 +51,11 @@ SELECT p.period,
   CAST(coalesce(sum(coalesce(post_impressions_unique,0)),0) AS BIGINT) AS reach
 FROM (VALUES ('current'), ('previous')) p(period) LEFT JOIN labelled l ON l.period = p.period
 GROUP BY p.period
-"""
+""")
 
-PUBLISHING_SQL = f"""
+PUBLISHING_SQL = bind_sql(f"""
 WITH {LATEST_POSTS},
-cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '$START', DATE '$END_NEXT', INTERVAL 1 DAY) t(d)),
 daily AS (
   SELECT day, count(*) AS posts,
     sum(coalesce("like",0)+coalesce(love,0)+coalesce(haha,0)+coalesce(wow,0)+coalesce(sad,0)+coalesce(angry,0)
@@ -67,16 +70,16 @@ SELECT c.day, CAST(coalesce(posts,0) AS BIGINT) AS posts, CAST(coalesce(interact
   CAST(coalesce(organic,0) AS BIGINT) AS organic_impressions, CAST(coalesce(viral,0) AS BIGINT) AS viral_impressions,
   CAST(coalesce(reach,0) AS BIGINT) AS reach
 FROM cal c LEFT JOIN daily d ON d.day = c.day
-"""
+""")
 
-TOP_POSTS_SQL = f"""
+TOP_POSTS_SQL = bind_sql(f"""
 WITH {LATEST_POSTS},
 scored AS (
   SELECT page_id, post_id, created_time, media_type,
     coalesce("like",0)+coalesce(love,0)+coalesce(haha,0)+coalesce(wow,0)+coalesce(sad,0)+coalesce(angry,0)
       +coalesce(comments,0)+coalesce(shares,0)+coalesce(post_clicks,0) AS engagement,
     coalesce(post_impressions,0) AS impressions
-  FROM posts WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
+  FROM posts WHERE day BETWEEN DATE '$START' AND DATE '$END'
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY engagement DESC, created_time, post_id) AS rnk
@@ -86,13 +89,13 @@ SELECT page_id, CAST(rnk AS INTEGER) AS rank, post_id, created_time, media_type,
   CAST(engagement AS BIGINT) AS value, CAST(engagement AS BIGINT) AS engagement,
   CAST(impressions AS BIGINT) AS impressions
 FROM ranked WHERE rnk <= 15
-"""
+""")
 
-PAGE_SUMMARY_SQL = f"""
+PAGE_SUMMARY_SQL = bind_sql(f"""
 WITH {PAGE_DAYS},
 labelled AS (
-  SELECT *, CASE WHEN day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' THEN 'current'
-                 WHEN day BETWEEN DATE '2023-12-31' AND DATE '2024-06-30' THEN 'previous' END AS period
+  SELECT *, CASE WHEN day BETWEEN DATE '$START' AND DATE '$END' THEN 'current'
+                 WHEN day BETWEEN DATE '$PREV_START' AND DATE '$PREV_END' THEN 'previous' END AS period
   FROM page_days
 ),
 per_page AS (
@@ -111,16 +114,16 @@ SELECT p.period,
   CAST(coalesce(sum(days),0) AS BIGINT) AS days
 FROM (VALUES ('current'), ('previous')) p(period) LEFT JOIN per_page x ON x.period = p.period
 GROUP BY p.period
-"""
+""")
 
-AUDIENCE_GROWTH_SQL = f"""
+AUDIENCE_GROWTH_SQL = bind_sql(f"""
 WITH {PAGE_DAYS},
-cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '$START', DATE '$END_NEXT', INTERVAL 1 DAY) t(d)),
 pages AS (SELECT DISTINCT page_id FROM page_days
-          WHERE day BETWEEN DATE '2024-07-01' - INTERVAL 730 DAY AND DATE '2024-12-31'),
+          WHERE day BETWEEN DATE '$START' - INTERVAL 730 DAY AND DATE '$END'),
 seed AS (
   SELECT page_id, arg_max(page_follows, day) AS seed FROM page_days
-  WHERE day >= DATE '2024-07-01' - INTERVAL 730 DAY AND day < DATE '2024-07-01'
+  WHERE day >= DATE '$START' - INTERVAL 730 DAY AND day < DATE '$START'
     AND coalesce(page_follows, 0) <> 0
   GROUP BY page_id
 ),
@@ -138,7 +141,7 @@ fol AS (SELECT day, sum(followers) AS followers FROM carried GROUP BY day),
 flows AS (
   SELECT day, sum(coalesce(adds,0)) AS adds, sum(coalesce(removes,0)) AS removes,
     sum(coalesce(impressions,0)) AS impressions, sum(coalesce(engagements,0)) AS engagements
-  FROM page_days WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' GROUP BY day
+  FROM page_days WHERE day BETWEEN DATE '$START' AND DATE '$END' GROUP BY day
 ),
 series AS (
   SELECT c.day, coalesce(f.followers, 0) AS followers, coalesce(x.adds,0) AS adds,
@@ -151,51 +154,51 @@ SELECT day, CAST(followers AS BIGINT) AS followers,
   CAST(adds AS BIGINT) AS fan_adds, CAST(removes AS BIGINT) AS fan_removes,
   CAST(impressions AS BIGINT) AS impressions, CAST(engagements AS BIGINT) AS engagements
 FROM series
-"""
+""")
 
-AUDIENCE_TOTALS_SQL = f"""
+AUDIENCE_TOTALS_SQL = bind_sql(f"""
 WITH {PAGE_DAYS}
 SELECT coalesce(avg(coalesce(adds,0)), 0.0) AS mean_adds,
   coalesce(avg(coalesce(removes,0)), 0.0) AS mean_removes,
   CAST(coalesce(max(coalesce(page_follows,0)),0) AS BIGINT) AS peak_followers,
   CAST(coalesce(sum(coalesce(talking,0)),0) AS BIGINT) AS talking_about,
   CAST(count(DISTINCT day) AS BIGINT) AS days_observed
-FROM page_days WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
-"""
+FROM page_days WHERE day BETWEEN DATE '$START' AND DATE '$END'
+""")
 
-PAGE_TREND_SQL = f"""
+PAGE_TREND_SQL = bind_sql(f"""
 WITH {PAGE_DAYS},
-cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d)),
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '$START', DATE '$END_NEXT', INTERVAL 1 DAY) t(d)),
 daily AS (SELECT day, sum(coalesce(impressions,0)) AS v FROM page_days GROUP BY day),
 series AS (SELECT c.day, coalesce(d.v, 0) AS value FROM cal c LEFT JOIN daily d ON d.day = c.day)
 SELECT day, CAST(value AS BIGINT) AS value, CAST(sum(value) OVER () AS BIGINT) AS total,
-  sum(value) OVER () / 184.0 AS per_day, sum(value) OVER () / 27.0 AS per_week
+  sum(value) OVER () / $DAYS.0 AS per_day, sum(value) OVER () / $WEEKS.0 AS per_week
 FROM series
-"""
+""")
 
-ACTIVE_DAYS_SQL = """
+ACTIVE_DAYS_SQL = bind_sql("""
 WITH d AS (
-  SELECT DISTINCT page_id, CAST(timezone('America/New_York', created_time) AS DATE) AS day
+  SELECT DISTINCT page_id, CAST(timezone('$TZ', created_time) AS DATE) AS day
   FROM fb_page_insights
 ),
 c AS (SELECT isodow(day) AS wd, count(*) AS n FROM d
-      WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' GROUP BY 1),
+      WHERE day BETWEEN DATE '$START' AND DATE '$END' GROUP BY 1),
 w AS (SELECT * FROM (VALUES (1,'Monday'),(2,'Tuesday'),(3,'Wednesday'),(4,'Thursday'),(5,'Friday'),
                             (6,'Saturday'),(7,'Sunday')) t(wd, name)),
 j AS (SELECT w.wd, w.name, coalesce(c.n, 0) AS n FROM w LEFT JOIN c ON c.wd = w.wd)
 SELECT CAST(wd AS INTEGER) AS weekday_no, name AS weekday, CAST(n AS BIGINT) AS records,
   row_number() OVER (ORDER BY n DESC, wd) = 1 AS is_peak
 FROM j
-"""
+""")
 
-ACTIVE_HOURS_SQL = """
+ACTIVE_HOURS_SQL = bind_sql("""
 WITH r AS (
-  SELECT page_id, CAST(timezone('America/New_York', created_time) AS DATE) AS day, saving_time,
+  SELECT page_id, CAST(timezone('$TZ', created_time) AS DATE) AS day, saving_time,
     ingest_seq, page_fans_online
   FROM fb_page_insights WHERE len(page_fans_online) > 0
 ),
 l AS (
-  SELECT * FROM r WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
+  SELECT * FROM r WHERE day BETWEEN DATE '$START' AND DATE '$END'
   QUALIFY row_number() OVER (PARTITION BY page_id, day ORDER BY saving_time DESC, ingest_seq DESC) = 1
 ),
 n AS (SELECT count(*) AS rows_ FROM l),
@@ -214,16 +217,16 @@ m AS (
   SELECT hours.h, CASE WHEN n.rows_ > 0 THEN trunc(coalesce(s.v, 0) / n.rows_) ELSE 0 END AS fans
   FROM hours CROSS JOIN n LEFT JOIN s ON s.h = hours.h
 )
-SELECT CAST((h - 4 + 8) % 24 AS INTEGER) AS hour, CAST(fans AS BIGINT) AS fans,
-  row_number() OVER (ORDER BY fans DESC, (h - 4 + 8) % 24) = 1 AS is_peak
+SELECT CAST((((h + $HOUR_SHIFT) % 24) + 24) % 24 AS INTEGER) AS hour, CAST(fans AS BIGINT) AS fans,
+  row_number() OVER (ORDER BY fans DESC, (((h + $HOUR_SHIFT) % 24) + 24) % 24) = 1 AS is_peak
 FROM m
-"""
+""")
 
-DEMOGRAPHICS_SQL = """
+DEMOGRAPHICS_SQL = bind_sql("""
 WITH l AS (
   SELECT * FROM fb_page_insights
   WHERE len(page_fans_gender_age) > 0
-    AND CAST(timezone('America/New_York', created_time) AS DATE) <= DATE '2024-12-31'
+    AND CAST(timezone('$TZ', created_time) AS DATE) <= DATE '$END'
   QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY saving_time DESC, ingest_seq DESC) = 1
 ),
 e AS (
@@ -247,19 +250,19 @@ out AS (
 SELECT dimension, bucket, CAST(fans AS BIGINT) AS fans,
   dimension = 'cell' AND row_number() OVER (PARTITION BY dimension ORDER BY fans DESC, bucket) = 1 AS is_max
 FROM out
-"""
+""")
 
-LOCATIONS_SQL = """
+LOCATIONS_SQL = bind_sql("""
 WITH lc AS (
   SELECT 'country' AS dimension, page_fans_country AS arr FROM fb_page_insights
   WHERE len(page_fans_country) > 0
-    AND CAST(timezone('America/New_York', created_time) AS DATE) <= DATE '2024-12-31'
+    AND CAST(timezone('$TZ', created_time) AS DATE) <= DATE '$END'
   QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY saving_time DESC, ingest_seq DESC) = 1
 ),
 lt AS (
   SELECT 'city' AS dimension, page_fans_city AS arr FROM fb_page_insights
   WHERE len(page_fans_city) > 0
-    AND CAST(timezone('America/New_York', created_time) AS DATE) <= DATE '2024-12-31'
+    AND CAST(timezone('$TZ', created_time) AS DATE) <= DATE '$END'
   QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY saving_time DESC, ingest_seq DESC) = 1
 ),
 e AS (
@@ -274,4 +277,4 @@ t AS (
 SELECT dimension, name, CAST(fans AS BIGINT) AS fans,
   CAST(row_number() OVER (PARTITION BY dimension ORDER BY fans DESC, name) AS INTEGER) AS rank
 FROM t
-"""
+""")

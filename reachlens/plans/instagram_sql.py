@@ -1,37 +1,40 @@
 """Reference SQL for the Instagram reports, for the standing request.
 
-Every account, 2024-07-01 .. 2024-12-31 in America/New_York, previous
-period 2023-12-31 .. 2024-06-30. Written independently of the DataFrame
+Every account over the range and zone of the standing request (placeholders
+are filled by ``bind_sql``). Written independently of the DataFrame
 plans so tests can compare the two.
 """
 
+from reachlens.plans.requests import bind_sql
+
+
 LATEST_MEDIA = """
 media AS (
-  SELECT *, CAST(timezone('America/New_York', post_created_at) AS DATE) AS day,
+  SELECT *, CAST(timezone('$TZ', post_created_at) AS DATE) AS day,
     upper(coalesce(entity_type, '')) = 'STORY' OR upper(coalesce(media_type, '')) = 'STORY' AS is_story,
     upper(coalesce(entity_type, '')) = 'REELS' OR upper(coalesce(media_type, '')) = 'REELS' AS is_reel,
     coalesce(like_count, 0) + coalesce(comments_count, 0) + coalesce(saved, 0) AS eng
   FROM ig_post_snapshots
   QUALIFY row_number() OVER (PARTITION BY media_id ORDER BY stored_event_at DESC, ingest_seq DESC) = 1
 ),
-cur AS (SELECT * FROM media WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'),
-cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))"""
+cur AS (SELECT * FROM media WHERE day BETWEEN DATE '$START' AND DATE '$END'),
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '$START', DATE '$END_NEXT', INTERVAL 1 DAY) t(d))"""
 
 ACCOUNT_DAYS = """
 acct AS (
-  SELECT *, CAST(timezone('America/New_York', created_time) AS DATE) AS day FROM ig_account_insights
+  SELECT *, CAST(timezone('$TZ', created_time) AS DATE) AS day FROM ig_account_insights
 ),
 acct_days AS (
   SELECT * FROM acct
   QUALIFY row_number() OVER (PARTITION BY instagram_id, day ORDER BY stored_event_at DESC, ingest_seq DESC) = 1
 ),
-cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))"""
+cal AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '$START', DATE '$END_NEXT', INTERVAL 1 DAY) t(d))"""
 
-SUMMARY_SQL = f"""
+SUMMARY_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 lab AS (
-  SELECT *, CASE WHEN day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' THEN 'current'
-                 WHEN day BETWEEN DATE '2023-12-31' AND DATE '2024-06-30' THEN 'previous' END AS period
+  SELECT *, CASE WHEN day BETWEEN DATE '$START' AND DATE '$END' THEN 'current'
+                 WHEN day BETWEEN DATE '$PREV_START' AND DATE '$PREV_END' THEN 'previous' END AS period
   FROM media
 ),
 m AS (
@@ -42,9 +45,9 @@ m AS (
   FROM lab WHERE period IS NOT NULL GROUP BY period
 ),
 a AS (
-  SELECT *, CASE WHEN d BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' THEN 'current'
-                 WHEN d BETWEEN DATE '2023-12-31' AND DATE '2024-06-30' THEN 'previous' END AS period
-  FROM (SELECT *, CAST(timezone('America/New_York', created_time) AS DATE) AS d FROM ig_account_insights
+  SELECT *, CASE WHEN d BETWEEN DATE '$START' AND DATE '$END' THEN 'current'
+                 WHEN d BETWEEN DATE '$PREV_START' AND DATE '$PREV_END' THEN 'previous' END AS period
+  FROM (SELECT *, CAST(timezone('$TZ', created_time) AS DATE) AS d FROM ig_account_insights
         WHERE coalesce(followers_count, 0) <> 0)
 ),
 f AS (
@@ -59,15 +62,15 @@ SELECT p.period, CAST(coalesce(posts, 0) AS BIGINT) AS posts, CAST(coalesce(stor
   CAST(coalesce(followers, 0) AS BIGINT) AS followers
 FROM (VALUES ('current'), ('previous')) p(period) LEFT JOIN m ON m.period = p.period
   LEFT JOIN f ON f.period = p.period
-"""
+""")
 
-AUDIENCE_GROWTH_SQL = f"""
+AUDIENCE_GROWTH_SQL = bind_sql(f"""
 WITH {ACCOUNT_DAYS},
 ids AS (SELECT DISTINCT instagram_id FROM acct_days
-        WHERE day BETWEEN DATE '2024-07-01' - INTERVAL 730 DAY AND DATE '2024-12-31'),
+        WHERE day BETWEEN DATE '$START' - INTERVAL 730 DAY AND DATE '$END'),
 seed AS (
   SELECT instagram_id, arg_max(followers_count, day) AS seed FROM acct_days
-  WHERE day >= DATE '2024-07-01' - INTERVAL 730 DAY AND day < DATE '2024-07-01'
+  WHERE day >= DATE '$START' - INTERVAL 730 DAY AND day < DATE '$START'
     AND coalesce(followers_count, 0) <> 0 GROUP BY instagram_id
 ),
 grid AS (
@@ -87,9 +90,9 @@ SELECT day, CAST(followers AS BIGINT) AS followers,
   CAST(coalesce(followers - lag(followers) OVER (ORDER BY day), 0) AS BIGINT) AS change,
   CAST(max(followers) OVER () - min(followers) OVER () AS BIGINT) AS gained
 FROM series
-"""
+""")
 
-PUBLISHING_SQL = f"""
+PUBLISHING_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 d AS (
   SELECT day, count(*) AS posts, sum(eng) AS engagement, sum(coalesce(like_count,0)) AS likes,
@@ -102,17 +105,17 @@ SELECT c.day, CAST(coalesce(posts,0) AS BIGINT) AS posts, CAST(coalesce(engageme
   CAST(coalesce(saves,0) AS BIGINT) AS saves, CAST(coalesce(reach,0) AS BIGINT) AS reach,
   CAST(coalesce(impressions,0) AS BIGINT) AS impressions
 FROM cal c LEFT JOIN d ON d.day = c.day
-"""
+""")
 
-ENGAGEMENT_SQL = f"""
+ENGAGEMENT_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 d AS (SELECT day, count(*) AS posts, sum(eng) AS engagement FROM cur WHERE NOT is_story GROUP BY day)
 SELECT c.day, CAST(coalesce(posts,0) AS BIGINT) AS posts, CAST(coalesce(engagement,0) AS BIGINT) AS engagement,
   CASE WHEN coalesce(posts,0) = 0 THEN 0.0 ELSE engagement / posts END AS per_post
 FROM cal c LEFT JOIN d ON d.day = c.day
-"""
+""")
 
-STORIES_SQL = f"""
+STORIES_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 d AS (
   SELECT day, count(*) AS stories, sum(coalesce(impressions,0)) AS impressions, sum(coalesce(reach,0)) AS reach,
@@ -125,9 +128,9 @@ SELECT c.day, CAST(coalesce(stories,0) AS BIGINT) AS stories, CAST(coalesce(impr
   CAST(coalesce(exits,0) AS BIGINT) AS exits, CAST(coalesce(taps_forward,0) AS BIGINT) AS taps_forward,
   CAST(coalesce(taps_back,0) AS BIGINT) AS taps_back
 FROM cal c LEFT JOIN d ON d.day = c.day
-"""
+""")
 
-REELS_SQL = f"""
+REELS_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 d AS (
   SELECT day, count(*) AS reels, sum(coalesce(like_count,0)) AS likes, sum(coalesce(comments_count,0)) AS comments,
@@ -140,9 +143,9 @@ SELECT c.day, CAST(coalesce(reels,0) AS BIGINT) AS reels, CAST(coalesce(likes,0)
   CAST(coalesce(shares,0) AS BIGINT) AS shares, CAST(coalesce(views,0) AS BIGINT) AS views,
   CAST(coalesce(total_watch,0) AS BIGINT) AS total_watch_ms, coalesce(avg_watch, 0.0) AS avg_watch_ms
 FROM cal c LEFT JOIN d ON d.day = c.day
-"""
+""")
 
-TOP_POSTS_SQL = f"""
+TOP_POSTS_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 r AS (
   SELECT *, row_number() OVER (ORDER BY eng DESC, post_created_at, media_id) AS rnk FROM cur WHERE NOT is_story
@@ -150,9 +153,9 @@ r AS (
 SELECT CAST(rnk AS INTEGER) AS rank, media_id, instagram_id, post_created_at, media_type,
   CAST(eng AS BIGINT) AS value, CAST(eng AS BIGINT) AS engagement
 FROM r WHERE rnk <= 10
-"""
+""")
 
-HASHTAGS_SQL = f"""
+HASHTAGS_SQL = bind_sql(f"""
 WITH {LATEST_MEDIA},
 t AS (
   SELECT DISTINCT media_id, eng, tag FROM cur, unnest(coalesce(hashtags, [])) u(tag)
@@ -162,26 +165,26 @@ g AS (SELECT tag, count(*) AS posts, sum(eng) AS engagement FROM t GROUP BY tag)
 r AS (SELECT *, row_number() OVER (ORDER BY engagement DESC, posts DESC, tag) AS rnk FROM g)
 SELECT CAST(rnk AS INTEGER) AS rank, tag, CAST(posts AS BIGINT) AS posts, CAST(engagement AS BIGINT) AS engagement
 FROM r WHERE rnk <= 30
-"""
+""")
 
-IMPRESSIONS_SQL = f"""
+IMPRESSIONS_SQL = bind_sql(f"""
 WITH {ACCOUNT_DAYS},
 d AS (SELECT day, sum(coalesce(impressions,0)) AS imp FROM acct_days
-      WHERE day BETWEEN DATE '2024-07-01' AND DATE '2024-12-31' GROUP BY day),
+      WHERE day BETWEEN DATE '$START' AND DATE '$END' GROUP BY day),
 s AS (SELECT c.day, coalesce(d.imp, 0) AS imp, d.day IS NOT NULL AS seen FROM cal c LEFT JOIN d ON d.day = c.day)
 SELECT day, CAST(imp AS BIGINT) AS impressions, CAST(sum(imp) OVER () AS BIGINT) AS total,
   CASE WHEN sum(CAST(seen AS INT)) OVER () = 0 THEN 0.0
        ELSE sum(imp) OVER () / sum(CAST(seen AS INT)) OVER () END AS per_observed_day
 FROM s
-"""
+""")
 
-ACTIVE_TIMES_SQL = """
+ACTIVE_TIMES_SQL = bind_sql("""
 WITH l AS (
-  SELECT instagram_id, CAST(timezone('America/New_York', created_time) AS DATE) AS day, online_followers
+  SELECT instagram_id, CAST(timezone('$TZ', created_time) AS DATE) AS day, online_followers
   FROM ig_account_insights
   WHERE len(online_followers) > 0
-    AND CAST(timezone('America/New_York', created_time) AS DATE) BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
-  QUALIFY row_number() OVER (PARTITION BY instagram_id, CAST(timezone('America/New_York', created_time) AS DATE)
+    AND CAST(timezone('$TZ', created_time) AS DATE) BETWEEN DATE '$START' AND DATE '$END'
+  QUALIFY row_number() OVER (PARTITION BY instagram_id, CAST(timezone('$TZ', created_time) AS DATE)
                              ORDER BY stored_event_at DESC, ingest_seq DESC) = 1
 ),
 n AS (SELECT count(*) AS rows_ FROM l),
@@ -211,9 +214,9 @@ u AS (SELECT * FROM hour_rows UNION ALL SELECT * FROM week_rows)
 SELECT kind, CAST(bucket AS INTEGER) AS bucket, CAST(value AS BIGINT) AS value,
   row_number() OVER (PARTITION BY kind ORDER BY value DESC, bucket) = 1 AS is_peak
 FROM u
-"""
+""")
 
-AUDIENCE_SQL = """
+AUDIENCE_SQL = bind_sql("""
 WITH src AS (
   SELECT 'country' AS dimension, instagram_id, stored_event_at, ingest_seq, audience_country AS arr FROM ig_account_insights
   UNION ALL
@@ -252,4 +255,4 @@ out AS (
 SELECT dimension, bucket, CAST(n AS BIGINT) AS audience_count,
   dimension = 'cell' AND row_number() OVER (PARTITION BY dimension ORDER BY n DESC, bucket) = 1 AS is_max
 FROM out
-"""
+""")

@@ -1,18 +1,18 @@
 """Standing request parameters for the scheduled report runs.
 
 The jobs registered for batch runs use these: every account, the second
-half of 2024 as the current period (so the legacy previous period covers the
-first half), and New York local dates.
+quarter of 2024 as the current period (so the legacy previous period covers
+the first quarter), and New York local dates.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from reachlens.operators.scope import Scope
 
-START = date(2024, 7, 1)
-END = date(2024, 12, 31)
+START = date(2024, 4, 1)
+END = date(2024, 6, 30)
 TZ = "America/New_York"
 # Listening jobs use a clock of their own: the moment the run looks back from.
 AS_OF = datetime(2025, 3, 31, 12, 0, 0)
@@ -20,3 +20,26 @@ AS_OF = datetime(2025, 3, 31, 12, 0, 0)
 
 def standard_scope(accounts=None, tz: str = TZ) -> Scope:
     return Scope(accounts, START, END, tz)
+
+
+def bind_sql(sql: str) -> str:
+    """Fill the standing request into reference SQL.
+
+    Placeholders: $START, $END, $END_NEXT (day after end), $PREV_START,
+    $PREV_END (legacy previous period), $DAYS, $WEEKS (days and started
+    weeks in the range), $TZ and $HOUR_SHIFT (rounded UTC offset at start
+    plus 8, for the fans-online display hour).
+    """
+    scope = standard_scope()
+    prev = scope.previous("legacy")
+    offset = scope.utc_offset_hours()
+    shift = (int(offset + 0.5) if offset >= 0 else -int(-offset + 0.5)) + 8
+    values = {
+        "$PREV_START": prev[0].isoformat(), "$PREV_END": prev[1].isoformat(),
+        "$START": START.isoformat(), "$END_NEXT": (END + timedelta(days=1)).isoformat(),
+        "$END": END.isoformat(), "$DAYS": str(scope.days), "$WEEKS": str(-(-scope.days // 7)),
+        "$TZ": TZ, "$HOUR_SHIFT": str(shift),
+    }
+    for key in sorted(values, key=len, reverse=True):
+        sql = sql.replace(key, values[key])
+    return sql
