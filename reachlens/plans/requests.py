@@ -43,3 +43,8 @@ def bind_sql(sql: str) -> str:
     for key in sorted(values, key=len, reverse=True):
         sql = sql.replace(key, values[key])
     return sql
+
+
+# Competitor drill-downs: the media type and the hashtag a standing run opens.
+COMPETITOR_MEDIA_TYPE = "video"
+COMPETITOR_TAG = "fauxno"

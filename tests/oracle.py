@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["fb_post_snapshots", "fb_page_insights", "ig_post_snapshots", "ig_account_insights",
@@ -35,8 +36,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
+    if v is pd.NA or v is pd.NaT:
+        return None
     if isinstance(v, (list, tuple)):
         return tuple(v)
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:

@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, duck
-from reachlens.plans import (ads, ads_sql, facebook, facebook_sql, instagram, instagram_sql)
+from reachlens.plans import (ads, ads_sql, competitors, competitors_sql, facebook, facebook_sql,
+                             instagram, instagram_sql)
 
 CASES = [
     (facebook.fb_post_summary_job, facebook_sql.POST_SUMMARY_SQL),
@@ -37,6 +38,17 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (competitors.competitor_activity_by_type_job, competitors_sql.ACTIVITY_BY_TYPE_SQL),
+    (competitors.competitor_type_detail_job, competitors_sql.TYPE_DETAIL_SQL),
+    (competitors.competitor_top_and_least_job, competitors_sql.TOP_AND_LEAST_SQL),
+    (competitors.competitor_hashtags_job, competitors_sql.HASHTAGS_SQL),
+    (competitors.competitor_hashtag_detail_job, competitors_sql.HASHTAG_DETAIL_SQL),
+    (competitors.competitor_reactions_job, competitors_sql.REACTIONS_SQL),
+    (competitors.competitor_engagement_series_job, competitors_sql.ENGAGEMENT_SERIES_SQL),
+    (competitors.competitor_leaderboard_job, competitors_sql.LEADERBOARD_SQL),
+    (competitors.competitor_biographies_job, competitors_sql.BIOGRAPHIES_SQL),
+    (competitors.competitor_follower_series_job, competitors_sql.FOLLOWER_SERIES_SQL),
+    (competitors.fill_competitor_followers_job, competitors_sql.FILL_FOLLOWERS_SQL),
 ]
 
 
