@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, duck
-from reachlens.plans import (ads, ads_sql, competitors, competitors_sql, facebook, facebook_sql,
-                             instagram, instagram_sql)
+from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
+                             facebook, facebook_sql, instagram, instagram_sql)
 
 CASES = [
     (facebook.fb_post_summary_job, facebook_sql.POST_SUMMARY_SQL),
@@ -38,6 +38,12 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (campaigns.campaign_members_job, campaigns_sql.MEMBERS_SQL),
+    (campaigns.campaign_summary_job, campaigns_sql.SUMMARY_SQL),
+    (campaigns.campaign_breakdown_job, campaigns_sql.BREAKDOWN_SQL),
+    (campaigns.campaign_series_job, campaigns_sql.SERIES_SQL),
+    (campaigns.unmapped_groups_job, campaigns_sql.UNMAPPED_SQL),
+    (campaigns.post_scorecard_job, campaigns_sql.SCORECARD_SQL),
     (competitors.competitor_activity_by_type_job, competitors_sql.ACTIVITY_BY_TYPE_SQL),
     (competitors.competitor_type_detail_job, competitors_sql.TYPE_DETAIL_SQL),
     (competitors.competitor_top_and_least_job, competitors_sql.TOP_AND_LEAST_SQL),
