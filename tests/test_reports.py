@@ -7,7 +7,8 @@ import pytest
 
 from oracle import assert_same, duck
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
-                             facebook, facebook_sql, instagram, instagram_sql)
+                             facebook, facebook_sql, instagram, instagram_sql, overview,
+                             overview_sql)
 
 CASES = [
     (facebook.fb_post_summary_job, facebook_sql.POST_SUMMARY_SQL),
@@ -38,6 +39,15 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (overview.daily_post_rollup_job, overview_sql.POST_ROLLUP_SQL),
+    (overview.daily_follower_rollup_job, overview_sql.FOLLOWER_ROLLUP_SQL),
+    (overview.overview_summary_job, overview_sql.SUMMARY_SQL),
+    (overview.overview_by_platform_job, overview_sql.BY_PLATFORM_SQL),
+    (overview.overview_by_account_job, overview_sql.BY_ACCOUNT_SQL),
+    (overview.overview_account_change_job, overview_sql.ACCOUNT_CHANGE_SQL),
+    (overview.overview_account_series_job, overview_sql.ACCOUNT_SERIES_SQL),
+    (overview.overview_top_posts_job, overview_sql.TOP_POSTS_SQL),
+    (overview.overview_platform_series_job, overview_sql.PLATFORM_SERIES_SQL),
     (campaigns.campaign_members_job, campaigns_sql.MEMBERS_SQL),
     (campaigns.campaign_summary_job, campaigns_sql.SUMMARY_SQL),
     (campaigns.campaign_breakdown_job, campaigns_sql.BREAKDOWN_SQL),
