@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same, duck
+from reachlens.listening import jobs as listening
+from reachlens.listening import listening_sql
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
                              facebook, facebook_sql, instagram, instagram_sql, overview,
                              overview_sql)
@@ -39,6 +41,20 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (listening.normalize_mentions_job, listening_sql.NORMALIZE_SQL),
+    (listening.match_topics_job, listening_sql.MATCH_SQL),
+    (listening.tag_keywords_job, listening_sql.TAG_SQL),
+    (listening.dedup_mentions_job, listening_sql.DEDUP_SQL),
+    (listening.admit_within_budget_job, listening_sql.ADMIT_SQL),
+    (listening.daily_mention_stats_job, listening_sql.DAILY_STATS_SQL),
+    (listening.enrichment_backlog_job, listening_sql.BACKLOG_SQL),
+    (listening.mention_feed_job, listening_sql.FEED_SQL),
+    (listening.mention_kpis_job, listening_sql.KPIS_SQL),
+    (listening.mention_trends_job, listening_sql.TRENDS_SQL),
+    (listening.mention_distributions_job, listening_sql.DISTRIBUTIONS_SQL),
+    (listening.mark_mentions_read_job, listening_sql.MARK_READ_SQL),
+    (listening.mention_usage_job, listening_sql.USAGE_SQL),
+    (listening.export_mentions_csv_job, listening_sql.EXPORT_SQL),
     (overview.daily_post_rollup_job, overview_sql.POST_ROLLUP_SQL),
     (overview.daily_follower_rollup_job, overview_sql.FOLLOWER_ROLLUP_SQL),
     (overview.overview_summary_job, overview_sql.SUMMARY_SQL),
