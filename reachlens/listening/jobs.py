@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reachlens.listening import payloads as P
 from reachlens.listening import reports as R
 from reachlens.listening import topics as T
+from reachlens.listening.ingest import ingest_mentions
 from reachlens.plans import requests
 from reachlens.sources.tables import read_table
 
@@ -99,3 +100,8 @@ def daily_mention_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_topic_authors_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.approx_topic_authors(_stored(spark, folder))
+
+
+def ingest_mention_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the streaming ingest stores, computed over the whole table."""
+    return ingest_mentions(_payloads(spark, folder), _topics(spark, folder))

@@ -283,3 +283,34 @@ SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day, topic_id, platform, CAST
   CAST(coalesce(sum(total_engagement), 0) AS BIGINT) AS engagement
 FROM b GROUP BY 1, 2, 3
 """
+
+INGEST_SQL = f"""
+WITH RECURSIVE {ITEMS}, {TOPIC_RULES},
+passing AS (
+  SELECT l.*, list_filter(t.kw, lambda k: {_found('k')}) AS matched_keywords
+  FROM mentions l JOIN topics t ON t.topic_id = l.topic_id
+  WHERE t.is_active
+    AND NOT coalesce(list_bool_or(list_transform(t.ex, lambda k: contains(lower(coalesce(l.post_text, '')), lower(k)))), false)
+    AND (len(t.any_) = 0 OR list_bool_or(list_transform(t.any_, lambda k: {_found('k')})))
+    AND coalesce(list_bool_and(list_transform(t.all_, lambda k: {_found('k')})), true)
+    AND (len(t.in_auth) = 0 OR list_bool_or(list_transform(t.in_auth, lambda a: lower(a) = lower(coalesce(l.author_id, '')))))
+    AND NOT coalesce(list_bool_or(list_transform(t.ex_auth, lambda a: lower(a) = lower(coalesce(l.author_id, '')))), false)
+    AND (len(t.langs) = 0 OR coalesce(l.language, '') = ''
+         OR list_bool_or(list_transform(t.langs, lambda x: lower(x) = lower(l.language))))
+),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY content_hash ORDER BY ingested_at, ingest_seq, item_index) AS rn
+  FROM passing
+),
+walk AS (
+  SELECT content_hash, rn, ingested_at AS last_kept, true AS kept, ingest_seq, item_index FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.content_hash, o.rn,
+    CASE WHEN o.ingested_at - w.last_kept >= INTERVAL 48 HOUR THEN o.ingested_at ELSE w.last_kept END,
+    o.ingested_at - w.last_kept >= INTERVAL 48 HOUR, o.ingest_seq, o.item_index
+  FROM walk w JOIN ordered o ON o.content_hash = w.content_hash AND o.rn = w.rn + 1
+)
+SELECT p.ingest_seq, p.item_index, p.topic_id, p.platform, p.mention_id, p.author_id, p.post_text, p.language,
+  p.posted_at, p.total_engagement, p.content_hash, p.matched_keywords
+FROM passing p JOIN walk w ON w.ingest_seq = p.ingest_seq AND w.item_index = p.item_index AND w.kept
+"""

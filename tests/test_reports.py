@@ -41,6 +41,7 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (listening.ingest_mention_stream_job, listening_sql.INGEST_SQL),
     (listening.normalize_mentions_job, listening_sql.NORMALIZE_SQL),
     (listening.match_topics_job, listening_sql.MATCH_SQL),
     (listening.tag_keywords_job, listening_sql.TAG_SQL),
