@@ -7,7 +7,8 @@ Each job takes (spark, folder) where ``folder`` holds the stored tables as
 from __future__ import annotations
 
 from reachlens.listening import jobs as listening
-from reachlens.plans import ads, campaigns, competitors, facebook, instagram, overview
+from reachlens.plans import (ads, campaigns, competitors, facebook, instagram, maintenance,
+                             overview)
 
 JOBS = {
     "fb_post_summary": facebook.fb_post_summary_job,

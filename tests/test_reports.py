@@ -9,8 +9,8 @@ from oracle import assert_same, duck
 from reachlens.listening import jobs as listening
 from reachlens.listening import listening_sql
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
-                             facebook, facebook_sql, instagram, instagram_sql, overview,
-                             overview_sql)
+                             facebook, facebook_sql, instagram, instagram_sql, maintenance,
+                             maintenance_sql, overview, overview_sql)
 
 CASES = [
     (facebook.fb_post_summary_job, facebook_sql.POST_SUMMARY_SQL),
@@ -41,6 +41,8 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (maintenance.compact_snapshots_job, maintenance_sql.COMPACT_SQL),
+    (maintenance.append_snapshots_job, maintenance_sql.APPEND_SQL),
     (listening.ingest_mention_stream_job, listening_sql.INGEST_SQL),
     (listening.normalize_mentions_job, listening_sql.NORMALIZE_SQL),
     (listening.match_topics_job, listening_sql.MATCH_SQL),
