@@ -28,7 +28,12 @@ def sentiment_bucket(label: Column) -> Column:
         .otherwise("neutral")
 
 
-def filtered_mentions(stored: DataFrame, topic_ids, start: date, end: date) -> DataFrame:
+VERSION_COLUMNS = ["updated_at", "sentiment_label", "post_read", "bookmark", "post_irrelevant",
+                   "total_engagement"]
+
+
+def filtered_mentions(stored: DataFrame, topic_ids, start: date, end: date,
+                      columns: list[str] | None = None) -> DataFrame:
     """Latest versions of the topics' mentions posted on UTC dates
     [start, end], irrelevant ones hidden.
 
@@ -37,6 +42,9 @@ def filtered_mentions(stored: DataFrame, topic_ids, start: date, end: date) -> D
     filter the Parquet scan applies, and only their versions are collapsed.
     """
     rows = stored
+    if columns is not None:
+        keep = [*MENTION_KEYS, "posted_at", *VERSION_COLUMNS]
+        rows = rows.select(*keep, *[c for c in columns if c not in keep])
     if topic_ids is not None:
         rows = rows.filter(F.col("topic_id").isin(list(topic_ids)))
     in_range = (F.col("posted_at") >= F.lit(start).cast("timestamp")) & (
@@ -47,7 +55,7 @@ def filtered_mentions(stored: DataFrame, topic_ids, start: date, end: date) -> D
 
 
 def mention_kpis(stored: DataFrame, topic_ids, start: date, end: date) -> DataFrame:
-    rows = filtered_mentions(stored, topic_ids, start, end)
+    rows = filtered_mentions(stored, topic_ids, start, end, columns=[])
     days = (end - start).days + 1
     out = rows.agg(
         F.count(F.lit(1)).alias("total"),
@@ -66,7 +74,7 @@ def mention_kpis(stored: DataFrame, topic_ids, start: date, end: date) -> DataFr
 
 
 def mention_trends(stored: DataFrame, topic_ids, start: date, end: date) -> DataFrame:
-    rows = filtered_mentions(stored, topic_ids, start, end).select(
+    rows = filtered_mentions(stored, topic_ids, start, end, columns=[]).select(
         F.to_date("posted_at").alias("day"), "topic_id",
         sentiment_bucket(F.col("sentiment_label")).alias("sentiment"))
     series = rows.select("day", F.explode(F.array(
@@ -84,7 +92,7 @@ def _tag_entries(tags: Column) -> Column:
 
 def mention_distributions(stored: DataFrame, topic_ids, start: date, end: date,
                           top_tags: int = 15) -> DataFrame:
-    rows = filtered_mentions(stored, topic_ids, start, end)
+    rows = filtered_mentions(stored, topic_ids, start, end, columns=["ai_tags"])
     sentiment = rows.groupBy(sentiment_bucket(F.col("sentiment_label")).alias("value")).agg(
         F.count(F.lit(1)).alias("mentions")).select(F.lit("sentiment").alias("dimension"),
                                                     "value", "mentions")
@@ -123,7 +131,7 @@ def mention_feed(stored: DataFrame, topic_ids, start: date, end: date, sort: str
                  after: tuple | None = None, limit: int = 25) -> DataFrame:
     """One page of a topic feed with keyset paging."""
     order = FEED_ORDERS[sort]
-    rows = filtered_mentions(stored, topic_ids, start, end)
+    rows = filtered_mentions(stored, topic_ids, start, end, columns=[])
     if sentiment:
         rows = rows.filter(sentiment_bucket(F.col("sentiment_label")) == sentiment.lower())
     if read is not None:
@@ -208,7 +216,8 @@ def append_versions(rows: DataFrame, path: str) -> None:
 def enrichment_backlog(stored: DataFrame, as_of: Column) -> DataFrame:
     """Mentions updated 2 minutes to 24 hours before ``as_of`` still lacking a
     sentiment label or tags, oldest first."""
-    latest = latest_mentions(stored)
+    latest = latest_mentions(stored.select(*MENTION_KEYS, "post_text", "ai_tags",
+                                           *VERSION_COLUMNS))
     waiting = latest.filter(
         (F.coalesce(F.trim("post_text"), F.lit("")) != "")
         & ((F.coalesce(F.col("sentiment_label"), F.lit("")) == "")
@@ -222,7 +231,7 @@ def enrichment_backlog(stored: DataFrame, as_of: Column) -> DataFrame:
 
 def daily_mention_stats(stored: DataFrame) -> DataFrame:
     """Mentions, sentiment counts and engagement per UTC day, topic and platform."""
-    latest = latest_mentions(stored)
+    latest = latest_mentions(stored.select(*MENTION_KEYS, "posted_at", *VERSION_COLUMNS))
     s = sentiment_bucket(F.col("sentiment_label"))
     return latest.groupBy(F.to_date("posted_at").alias("day"), "topic_id", "platform").agg(
         F.count(F.lit(1)).cast("bigint").alias("mentions"),

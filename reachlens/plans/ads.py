@@ -57,6 +57,8 @@ def ad_days(insights: DataFrame, scope: Scope, start: date, end: date) -> DataFr
     """Latest row of every ad-day of the scope's accounts in [start, end]."""
     rows = insights.filter(account_filter("account_id", scope.accounts)
                            & F.col("insights_date").between(F.lit(start), F.lit(end)))
+    rows = rows.select("campaign_id", "adset_id", "ad_id", "insights_date", *AD_DAY_VERSION,
+                       "ad_name", *_SUMMED)
     return latest_rows(rows, ["ad_id", "insights_date"], AD_DAY_VERSION)
 
 

@@ -98,8 +98,9 @@ def _period(day: Column, start: date, end: date) -> Column:
 def _member_posts(postings, fb_posts, ig_media, groups, start, end, platforms):
     n = (end - start).days + 1
     posts = canonical_posts(fb_posts, ig_media, start - timedelta(days=n), end, platforms)
-    all_posts = canonical_posts(fb_posts, ig_media, platforms=platforms)
-    members = _selected(campaign_members(postings, all_posts), groups)
+    # Only posts created in either period can count, so postings are resolved
+    # against those alone.
+    members = _selected(campaign_members(postings, posts), groups)
     dated = posts.select("platform", "post_id", "engagement", "impressions",
                          _period(F.to_date("created_at"), start, end).alias("period"),
                          F.to_date("created_at").alias("date"))

@@ -30,13 +30,15 @@ POST_VERSION = ["inserted_at", "ingest_seq"]
 PROFILE_VERSION = ["inserted_at", "ingest_seq"]
 COUNTERS = FB_REACTIONS + ["thankful", "comments", "shares"]
 _POST_COLS = ["facebook_id", "post_id", "created_at", "inserted_at", "ingest_seq", "media_type",
-              "hashtags", "followers_count", *COUNTERS]
+              "followers_count", *COUNTERS]
 
 
-def latest_competitor_posts(posts: DataFrame, scope: Scope) -> DataFrame:
+def latest_competitor_posts(posts: DataFrame, scope: Scope, tags: bool = False) -> DataFrame:
     """Latest version of every post of the scope's pages created in range,
-    with engagement, a normalised media type and the local ``day``."""
-    rows = restrict(posts.select(*[F.col(f"`{c}`") for c in _POST_COLS]), scope, "facebook_id",
+    with engagement, a normalised media type and the local ``day`` (and the
+    hashtags when ``tags``)."""
+    cols = _POST_COLS + (["hashtags"] if tags else [])
+    rows = restrict(posts.select(*[F.col(f"`{c}`") for c in cols]), scope, "facebook_id",
                     "created_at")
     latest = latest_rows(rows, ["post_id"], POST_VERSION)
     return latest.select(
@@ -120,7 +122,7 @@ def _tags(column: str = "hashtags") -> Column:
 
 def competitor_hashtags(posts: DataFrame, scope: Scope, k: int = 10) -> DataFrame:
     """The k most used tags with their pages and summed per-page engagement ratio."""
-    latest = latest_competitor_posts(posts, scope)
+    latest = latest_competitor_posts(posts, scope, tags=True)
     uses = latest.select("facebook_id", "post_id", "engagement", F.explode(_tags()).alias("tag"))
     per_post = uses.groupBy("tag", "facebook_id", "post_id").agg(
         F.count(F.lit(1)).alias("uses"), F.first("engagement").alias("engagement"))
@@ -141,7 +143,7 @@ def competitor_hashtag_detail(posts: DataFrame, scope: Scope, tag: str) -> DataF
     """One tag: per page the posts carrying it and their engagement ratios."""
     wanted = tag.lower()
     wanted = wanted[1:] if wanted.startswith("#") else wanted
-    latest = latest_competitor_posts(posts, scope).filter(
+    latest = latest_competitor_posts(posts, scope, tags=True).filter(
         F.array_contains(_tags(), F.lit(wanted)))
     per_page = latest.groupBy(F.col("facebook_id").alias("page_id")).agg(
         F.count(F.lit(1)).alias("posts"), F.sum("engagement").alias("engagement"),

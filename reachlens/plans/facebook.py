@@ -49,10 +49,14 @@ PAGE_FLOWS = ["page_fan_adds_unique", "page_fan_removes_unique", "page_impressio
               "page_positive_feedback", "page_negative_feedback", "page_views"]
 PAGE_GAUGES = ["page_fans", "page_follows"]
 
-_POST_COLS = ["page_id", "post_id", "created_time", "saving_time", "ingest_seq", "media_type",
-              "like", "love", "haha", "wow", "sad", "angry", "comments", "shares",
-              "post_clicks", "post_impressions", "post_impressions_unique",
-              "post_impressions_paid", "post_impressions_organic", "post_impressions_viral"]
+_POST_KEYS = ["page_id", "post_id", "created_time", "saving_time", "ingest_seq"]
+_ENGAGEMENT = ["like", "love", "haha", "wow", "sad", "angry", "comments", "shares", "post_clicks"]
+_POST_COLS = [*_POST_KEYS, "media_type", *_ENGAGEMENT, "post_impressions",
+              "post_impressions_unique", "post_impressions_paid", "post_impressions_organic",
+              "post_impressions_viral"]
+# Columns each post report reads: the collapse carries only these.
+SUMMARY_COLS = [*_POST_KEYS, *_ENGAGEMENT, "post_impressions", "post_impressions_unique"]
+TOP_COLS = [*SUMMARY_COLS, "media_type"]
 
 
 # ---------------------------------------------------------------- posts
@@ -81,7 +85,8 @@ def media_filter(media_types) -> Column:
 
 def fb_post_summary(posts: DataFrame, scope: Scope) -> DataFrame:
     """Post totals for the current and the previous period."""
-    latest = latest_posts(posts, scope).withColumn("period", period_label(F.col("day"), scope))
+    latest = latest_posts(posts, scope, columns=SUMMARY_COLS).withColumn(
+        "period", period_label(F.col("day"), scope))
     return sums_by_period(latest, {
         "posts": F.lit(1),
         "engagement": fb_engagement(),
@@ -117,7 +122,8 @@ def fb_top_posts(posts: DataFrame, scope: Scope, metric: str = "engagement", k:
     """The k best posts of every page by ``metric``; earlier posts win ties."""
     if metric not in POST_METRICS:
         raise ValueError(f"unknown metric {metric!r}")
-    latest = latest_posts(posts, scope, periods=False).filter(media_filter(media_types))
+    latest = latest_posts(posts, scope, periods=False, columns=TOP_COLS).filter(
+        media_filter(media_types))
     scored = latest.select("page_id", "post_id", "created_time", "media_type",
                            POST_METRICS[metric]().alias("value"),
                            fb_engagement().alias("engagement"),
@@ -237,12 +243,22 @@ def fb_active_days(insights: DataFrame, scope: Scope) -> DataFrame:
     return out.withColumn("is_peak", is_first([F.col("records").desc(), F.col("weekday_no").asc()]))
 
 
-def _hour_vector(entries: Column, buckets: int) -> Column:
-    """Counts per bucket 0..buckets-1 (repeats summed, missing 0)."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(buckets - 1)),
-        lambda h: F.aggregate(F.filter(entries, lambda e: e.getField("key").cast("int") == h),
-                              F.lit(0).cast("bigint"), lambda acc, e: acc + e.getField("count")))
+def hourly_means(latest: DataFrame, entries: Column, key: str = "bucket") -> DataFrame:
+    """Per hour 0..23: integer part of the mean, over the rows of ``latest``,
+    of each row's count for that hour (repeats summed, missing hours 0).
+
+    Entries are exploded and summed per hour (at most 24 groups); the row
+    count is a separate global count. Both are one-row or 24-row results.
+    """
+    spark = latest.sparkSession
+    per_hour = (latest.select(F.inline(entries))
+                .groupBy(F.col("key").cast("int").alias(key))
+                .agg(F.sum("count").alias("s")))
+    rows = latest.agg(F.count(F.lit(1)).alias("n")).withColumn("one", F.lit(1))
+    hours = spark.range(24).select(F.col("id").cast("int").alias(key), F.lit(1).alias("one"))
+    out = hours.join(rows, "one").join(per_hour, key, "left")
+    mean = F.when(F.col("n") > 0, (F.coalesce("s", F.lit(0)) / F.col("n")).cast("bigint"))
+    return out.select(key, F.coalesce(mean, F.lit(0)).cast("bigint").alias("value"))
 
 
 HOUR_KEY = r"^([0-9]|1[0-9]|2[0-3])$"
@@ -260,16 +276,10 @@ def fb_active_hours(insights: DataFrame, scope: Scope) -> DataFrame:
     latest = latest_non_empty(rows, ["page_id", "day"], PAGE_VERSION,
                               non_empty_array("page_fans_online"))
     entries = parse_entries(F.col("page_fans_online"), "$:", key_pattern=HOUR_KEY)
-    vec = latest.select(_hour_vector(entries, 24).alias("v"))
-    sums = vec.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.sum(F.col("v")[h]).alias(f"h{h}") for h in range(24)])
+    means = hourly_means(latest, entries, "h")
     shift = half_away_round(scope.utc_offset_hours()) + 8
-    per_hour = F.array(*[
-        F.struct(F.lit((h + shift) % 24).cast("int").alias("hour"),
-                 F.when(F.col("n") > 0, F.floor(F.col(f"h{h}") / F.col("n")))
-                 .otherwise(F.lit(0)).cast("bigint").alias("fans"))
-        for h in range(24)])
-    out = sums.select(F.inline(per_hour))
+    out = means.select(F.pmod(F.col("h") + F.lit(shift), F.lit(24)).cast("int").alias("hour"),
+                       F.col("value").alias("fans"))
     return out.withColumn("is_peak", is_first([F.col("fans").desc(), F.col("hour").asc()]))
 
 

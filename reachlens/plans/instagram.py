@@ -24,7 +24,7 @@ from reachlens.operators.scope import (Scope, account_filter, period_label, rest
 from reachlens.operators.series import carry_forward, delta, fill_days
 from reachlens.operators.snapshots import latest_non_empty, latest_rows
 from reachlens.plans import requests
-from reachlens.plans.facebook import GENDER_AGE_KEY, HOUR_KEY, _hour_vector
+from reachlens.plans.facebook import GENDER_AGE_KEY, HOUR_KEY, hourly_means
 from reachlens.sources.tables import read_table
 
 MEDIA_VERSION = ["stored_event_at", "ingest_seq"]
@@ -41,9 +41,17 @@ MEDIA_METRICS = {
 }
 
 
-def latest_media(media: DataFrame, scope: Scope, periods: bool = False) -> DataFrame:
+MEDIA_KEYS = ["instagram_id", "media_id", "post_created_at", "stored_event_at", "ingest_seq",
+              "media_type", "entity_type"]
+ENGAGEMENT_COLS = ["like_count", "comments_count", "saved"]
+
+
+def latest_media(media: DataFrame, scope: Scope, periods: bool = False,
+                 metrics: list[str] = ENGAGEMENT_COLS) -> DataFrame:
     """Latest version of every media item created in the scope, with its
-    local creation ``day``."""
+    local creation ``day``; the collapse carries only the keys, media and
+    entity type and ``metrics``."""
+    media = media.select(*MEDIA_KEYS, *[c for c in metrics if c not in MEDIA_KEYS])
     if periods:
         rows = restrict_periods(media, scope, "instagram_id", "post_created_at")
     else:
@@ -67,7 +75,8 @@ def _daily(spark: SparkSession, df: DataFrame, scope: Scope, measures: dict) ->
 
 def ig_summary(media: DataFrame, accounts: DataFrame, scope: Scope) -> DataFrame:
     """Media totals and latest followers for the current and previous period."""
-    latest = latest_media(media, scope, periods=True).withColumn(
+    latest = latest_media(media, scope, periods=True,
+                          metrics=[*ENGAGEMENT_COLS, "reach", "impressions"]).withColumn(
         "period", period_label(F.col("day"), scope))
     story = ig_is_story()
     totals = sums_by_period(latest, {
@@ -127,7 +136,8 @@ def ig_audience_growth(spark: SparkSession, accounts: DataFrame, scope: Scope) -
 def ig_publishing(spark: SparkSession, media: DataFrame, scope: Scope,
                   media_types=None) -> DataFrame:
     """Daily non-story posts and their metrics."""
-    posts = latest_media(media, scope).filter(~ig_is_story() & _media_filter(media_types))
+    posts = latest_media(media, scope, metrics=[*ENGAGEMENT_COLS, "reach", "impressions"]).filter(
+        ~ig_is_story() & _media_filter(media_types))
     return _daily(spark, posts, scope, {
         "posts": F.count(F.lit(1)),
         "engagement": F.sum(ig_engagement()),
@@ -149,7 +159,8 @@ def ig_engagement_series(spark: SparkSession, media: DataFrame, scope: Scope) ->
 
 def ig_stories(spark: SparkSession, media: DataFrame, scope: Scope) -> DataFrame:
     """Daily story performance."""
-    stories = latest_media(media, scope).filter(ig_is_story())
+    stories = latest_media(media, scope, metrics=["impressions", "reach", "replies", "exits",
+                                                  "taps_forward", "taps_back"]).filter(ig_is_story())
     return _daily(spark, stories, scope, {
         "stories": F.count(F.lit(1)),
         **{c: F.sum(z(c)) for c in ["impressions", "reach", "replies", "exits", "taps_forward",
@@ -159,7 +170,9 @@ def ig_stories(spark: SparkSession, media: DataFrame, scope: Scope) -> DataFrame
 
 def ig_reels(spark: SparkSession, media: DataFrame, scope: Scope) -> DataFrame:
     """Daily reels interactions and watch time with an unweighted mean."""
-    reels = latest_media(media, scope).filter(ig_is_reel())
+    reels = latest_media(media, scope, metrics=[
+        *ENGAGEMENT_COLS, "shares", "views", "reels_total_watch_time", "reels_avg_watch_time"]
+    ).filter(ig_is_reel())
     daily = reels.groupBy("day").agg(
         F.count(F.lit(1)).alias("reels"),
         F.sum(z("like_count")).alias("likes"),
@@ -180,7 +193,8 @@ def ig_top_posts(media: DataFrame, scope: Scope, metric: str = "engagement", k:
     """The k best non-story posts of the current period by ``metric``."""
     if metric not in MEDIA_METRICS:
         raise ValueError(f"unknown metric {metric!r}")
-    posts = latest_media(media, scope).filter(~ig_is_story())
+    posts = latest_media(media, scope, metrics=[*ENGAGEMENT_COLS, "reach", "impressions", "views",
+                                                "hashtags"]).filter(~ig_is_story())
     if hashtags:
         wanted = sorted({h.lower().lstrip("#") for h in hashtags})
         norm = F.transform(F.coalesce(F.col("hashtags"), F.array().cast("array<string>")),
@@ -198,7 +212,8 @@ def ig_top_posts(media: DataFrame, scope: Scope, metric: str = "engagement", k:
 
 def ig_hashtags(media: DataFrame, scope: Scope, k: int = 30) -> DataFrame:
     """Tags ranked by the engagement of the non-story posts carrying them."""
-    posts = latest_media(media, scope).filter(~ig_is_story())
+    posts = latest_media(media, scope, metrics=[*ENGAGEMENT_COLS, "hashtags"]).filter(
+        ~ig_is_story())
     tagged = posts.select("media_id", ig_engagement().alias("engagement"),
                           F.explode(F.array_distinct(F.filter(
                               F.coalesce(F.col("hashtags"), F.array().cast("array<string>")),
@@ -235,16 +250,12 @@ def ig_active_times(accounts: DataFrame, scope: Scope) -> DataFrame:
     latest = latest_non_empty(rows, ["instagram_id", "day"], ACCOUNT_VERSION,
                               non_empty_array("online_followers"))
     entries = parse_entries(F.col("online_followers"), ":", key_pattern=HOUR_KEY)
-    vec = latest.select("day", _hour_vector(entries, 24).alias("v"))
-    hours = vec.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.sum(F.col("v")[h]).alias(f"h{h}") for h in range(24)])
-    hour_rows = hours.select(F.inline(F.array(*[
-        F.struct(F.lit("hour").alias("kind"), F.lit(h).cast("int").alias("bucket"),
-                 F.when(F.col("n") > 0, (F.col(f"h{h}") / F.col("n")).cast("bigint"))
-                 .otherwise(F.lit(0)).cast("bigint").alias("value"))
-        for h in range(24)])))
-    per_day = vec.groupBy("day").agg(
-        F.sum(F.aggregate("v", F.lit(0).cast("bigint"), lambda a, x: a + x)).alias("s"))
+    hour_rows = hourly_means(latest, entries).select(F.lit("hour").alias("kind"), "bucket",
+                                                     "value")
+    per_day = (latest.select("day", F.inline(entries)).groupBy("day")
+               .agg(F.sum("count").alias("s")))
+    observed = latest.select("day").distinct()
+    per_day = observed.join(per_day, "day", "left").fillna(0, ["s"])
     wd = iso_weekday(F.col("day"))
     week = per_day.agg(*[F.max(F.when(wd == i, F.col("s"))).alias(f"w{i}") for i in range(1, 8)])
     week_rows = week.select(F.inline(F.array(*[
