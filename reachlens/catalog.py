@@ -7,8 +7,8 @@ Each job takes (spark, folder) where ``folder`` holds the stored tables as
 from __future__ import annotations
 
 from reachlens.listening import jobs as listening
-from reachlens.plans import (ads, campaigns, competitors, facebook, instagram, maintenance,
-                             overview)
+from reachlens.plans import (ads, campaigns, competitors, export, facebook, instagram,
+                             maintenance, media, overview)
 
 JOBS = {
     "fb_post_summary": facebook.fb_post_summary_job,
@@ -86,4 +86,6 @@ JOBS = {
     "ingest_mention_stream": listening.ingest_mention_stream_job,
     "compact_snapshots": maintenance.compact_snapshots_job,
     "append_snapshots": maintenance.append_snapshots_job,
+    "stale_media": media.stale_media_job,
+    "flatten_series": export.flatten_series_job,
 }

@@ -10,7 +10,7 @@ from reachlens.listening import jobs as listening
 from reachlens.listening import listening_sql
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
                              facebook, facebook_sql, instagram, instagram_sql, maintenance,
-                             maintenance_sql, overview, overview_sql)
+                             maintenance_sql, media, media_sql, overview, overview_sql)
 
 CASES = [
     (facebook.fb_post_summary_job, facebook_sql.POST_SUMMARY_SQL),
@@ -41,6 +41,7 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (media.stale_media_job, media_sql.STALE_MEDIA_SQL),
     (maintenance.compact_snapshots_job, maintenance_sql.COMPACT_SQL),
     (maintenance.append_snapshots_job, maintenance_sql.APPEND_SQL),
     (listening.ingest_mention_stream_job, listening_sql.INGEST_SQL),
