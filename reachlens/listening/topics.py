@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.functions.text import non_blank, term_found
 from reachlens.operators.joins import broadcast_if_small
 from reachlens.operators.ranking import top_k_per_group
 from reachlens.operators.snapshots import latest_rows
+from reachlens.operators.spacing import keep_spaced
 
 DEDUP_WINDOW = timedelta(hours=48)
 # Version order of a stored mention: newest update first; on equal update
@@ -105,41 +105,10 @@ def tag_keywords(stored: DataFrame, topics: DataFrame) -> DataFrame:
 ARRIVAL = ["ingested_at", "ingest_seq", "item_index"]
 
 
-def _keep_first_per_window(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one content hash in arrival order; keep an item unless a kept
-    item arrived less than 48 hours before it."""
-    pdf = pdf.sort_values(ARRIVAL, kind="mergesort")
-    times = pdf["ingested_at"].to_numpy()
-    window = pd.Timedelta(DEDUP_WINDOW).to_timedelta64()
-    keep = []
-    last = None
-    for t in times:
-        ok = last is None or t - last >= window
-        keep.append(ok)
-        if ok:
-            last = t
-    return pdf[keep]
-
-
-def dedup_items(items: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Keep the first copy of each content hash per 48-hour window.
-
-    Hashes seen once are kept without further work; only repeated hashes are
-    walked in arrival order, one group per hash, carrying just the arrival
-    keys. ``prior`` (content_hash, ingested_at) holds the last kept arrival of
-    hashes from earlier batches and seeds the walk.
-    """
-    keys = items.select("content_hash", *ARRIVAL)
-    if prior is not None:
-        seeds = prior.select("content_hash", "ingested_at",
-                             F.lit(-1).cast("bigint").alias("ingest_seq"),
-                             F.lit(-1).alias("item_index"))
-        keys = keys.unionByName(seeds.withColumn("item_index", F.col("item_index").cast("int")))
-    counts = keys.groupBy("content_hash").agg(F.count(F.lit(1)).alias("n"))
-    single = keys.join(counts.filter("n = 1"), "content_hash", "left_semi")
-    repeated = keys.join(counts.filter("n > 1"), "content_hash", "left_semi")
-    walked = repeated.groupBy("content_hash").applyInPandas(_keep_first_per_window, keys.schema)
-    kept = single.unionByName(walked).filter(F.col("ingest_seq") >= 0)
+def dedup_items(items: DataFrame) -> DataFrame:
+    """Keep the first copy of each content hash per 48-hour window, walking
+    each hash in arrival order (see ``operators.spacing``)."""
+    kept = keep_spaced(items, "content_hash", ARRIVAL, "ingested_at", DEDUP_WINDOW)
     return items.join(kept, ["content_hash", *ARRIVAL], "left_semi")
 
 

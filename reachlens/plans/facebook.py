@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.columns import (WEEKDAY_NAMES, fb_engagement, fb_interactions,
-                                         fb_reactions, iso_weekday, local_date, non_empty_array,
-                                         safe_div, z)
+                                         fb_reactions, iso_weekday, local_date, non_empty_array, z)
 from reachlens.functions.histograms import parse_entries
 from reachlens.operators.periods import sums_by_period
 from reachlens.operators.ranking import is_first, top_k_per_group
 from reachlens.operators.scope import (Scope, account_filter, local_range_filter, period_label,
                                        restrict, restrict_periods)
-from reachlens.operators.series import calendar, carry_forward, delta, fill_days
+from reachlens.operators.series import carry_forward, delta, fill_days
 from reachlens.operators.snapshots import collapse_daily, latest_non_empty, latest_rows
 from reachlens.plans import requests
 from reachlens.sources.tables import read_table

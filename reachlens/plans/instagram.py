@@ -18,7 +18,7 @@ from reachlens.functions.columns import (ig_engagement, ig_is_reel, ig_is_story,
                                          local_date, non_empty_array, safe_div, z)
 from reachlens.functions.histograms import parse_entries
 from reachlens.operators.periods import sums_by_period
-from reachlens.operators.ranking import is_first, number_rows, top_k
+from reachlens.operators.ranking import is_first, top_k
 from reachlens.operators.scope import (Scope, account_filter, period_label, restrict,
                                        restrict_periods)
 from reachlens.operators.series import carry_forward, delta, fill_days
