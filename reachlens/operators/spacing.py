@@ -22,6 +22,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +115,10 @@ def keep_spaced(items: DataFrame, key: str, order: list[str], time_col: str, gap
     only ``key`` and ``order`` columns are used and returned.
     """
     keys = items.select(key, *order)
-    sizes = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per group; kept in memory (spilling to disk) because the
+    # choice of path below looks at it before the plan runs.
+    sizes = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     single = keys.join(sizes.filter("_n = 1"), key, "left_semi")
     small = keys.join(sizes.filter((F.col("_n") > 1) & (F.col("_n") <= big_group)), key,
                       "left_semi")
