@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachlens.functions.histograms import parse_entries
+
 _COUNT = "struct<summary: struct<total_count: bigint>>"
 _ATTACHMENT = ("struct<media_type: string, type: string, url: string, description: string, "
                "target: struct<id: string>, media: struct<source: string, "
@@ -136,3 +138,69 @@ def parse_assets(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.col("s.media_type"), F.col("s.type")).alias("asset_type"),
         *_asset_fields(F.col("s")), "ingested_at")
     return children.unionByName(top).unionByName(subs)
+
+
+# ---------------------------------------------------------------- page insights
+
+INSIGHTS_SCHEMA = ("struct<data: array<struct<name: string, period: string, "
+                   "values: array<struct<value: string, end_time: string>>>>>")
+PAGE_NUMBERS = ["page_fans", "page_follows", "page_fan_adds_unique", "page_fan_removes_unique",
+                "page_impressions", "page_impressions_unique", "page_post_engagements",
+                "talking_about_count", "page_positive_feedback", "page_negative_feedback",
+                "page_views"]
+PAGE_BREAKDOWNS = ["page_fans_country", "page_fans_city", "page_fans_gender_age",
+                   "page_fans_online"]
+
+
+def _entries_from_object(obj_json: Column) -> Column:
+    """A JSON object of counts as ``key:count`` strings (object order kept)."""
+    m = F.from_json(obj_json, "map<string,string>")
+    entries = F.transform(F.map_entries(m), lambda e: F.concat(
+        e.getField("key"), F.lit(":"), F.coalesce(e.getField("value"), F.lit(""))))
+    return F.coalesce(entries, F.array().cast("array<string>"))
+
+
+def parse_page_insights(payloads: DataFrame) -> DataFrame:
+    """One row per page and day from metric-by-date payloads.
+
+    Input rows: (page_id, payload, ingested_at, ingest_seq). A daily value's
+    ``end_time`` closes its day, so the day starts one day earlier. Numbers
+    become the page insight columns, breakdown objects become ``key:count``
+    arrays; derived columns: fans by gender (from the gender-age cells), the
+    plain mean of fans online over the hours present, and the peak hour.
+    """
+    rows = payloads.select("page_id", "ingested_at", "ingest_seq", F.explode(
+        F.from_json("payload", INSIGHTS_SCHEMA).getField("data")).alias("m"))
+    values = rows.select("page_id", "ingested_at", "ingest_seq",
+                         F.col("m.name").alias("name"),
+                         F.explode(F.col("m.values")).alias("v"))
+    values = values.select(
+        "page_id", "ingested_at", "ingest_seq", "name", F.col("v.value").alias("value"),
+        (F.try_to_timestamp(F.col("v.end_time")) - F.expr("INTERVAL 1 DAY")).alias("day_start"))
+    aggs = [F.max(F.when(F.col("name") == m, F.col("value").try_cast("double")))
+            .cast("bigint").alias(m) for m in PAGE_NUMBERS]
+    aggs += [F.max(F.when(F.col("name") == m, F.col("value"))).alias(f"_{m}")
+             for m in PAGE_BREAKDOWNS]
+    wide = values.filter(F.col("day_start").isNotNull()).groupBy(
+        "page_id", "day_start", "ingested_at", "ingest_seq").agg(*aggs)
+    out = wide.select(
+        "page_id", F.col("day_start").alias("created_time"),
+        F.col("ingested_at").alias("saving_time"), "ingest_seq", *PAGE_NUMBERS,
+        *[_entries_from_object(F.col(f"_{m}")).alias(m) for m in PAGE_BREAKDOWNS])
+    cells = parse_entries(F.col("page_fans_gender_age"), ":")
+    online = parse_entries(F.col("page_fans_online"), ":",
+                           key_pattern=r"^([0-9]|1[0-9]|2[0-3])$")
+
+    def gender_total(g: str) -> Column:
+        return F.aggregate(F.filter(cells, lambda e: F.startswith(e.getField("key"),
+                                                                  F.lit(f"{g}."))),
+                           F.lit(0).cast("bigint"), lambda a, e: a + e.getField("count"))
+
+    online_sum = F.aggregate(online, F.lit(0).cast("bigint"), lambda a, e: a + e.getField("count"))
+    peak = F.array_max(F.transform(online, lambda e: F.struct(
+        e.getField("count").alias("c"), (-e.getField("key").cast("int")).alias("neg_hour"))))
+    return out.select(
+        "*", gender_total("F").alias("fans_female"), gender_total("M").alias("fans_male"),
+        gender_total("U").alias("fans_unknown"),
+        F.when(F.size(online) > 0, online_sum / F.size(online)).alias("fans_online_mean"),
+        (-peak.getField("neg_hour")).alias("peak_hour"))
