@@ -256,3 +256,35 @@ def approx_topic_authors(stored: DataFrame, lg_k: int = 14) -> DataFrame:
     out = monthly.unionByName(whole)
     return out.select("topic_id", "month", F.col("mentions").cast("bigint"),
                       F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_authors"))
+
+
+def saved_view_counts(stored: DataFrame, views: DataFrame) -> DataFrame:
+    """Matching mentions for every saved view.
+
+    ``views``: workspace_id, view_id, topic_ids, platforms, sentiments
+    (empty = any), date_from, date_to (null = open; UTC posting dates) and
+    read (null = any). Latest versions are first counted per (topic,
+    platform, sentiment, day, read) cell; views then sum the cells they
+    select, so the join carries cells, not mentions.
+    """
+    latest = latest_mentions(stored.select(*MENTION_KEYS, "posted_at", *VERSION_COLUMNS))
+    cells = latest.filter(~F.coalesce(F.col("post_irrelevant"), F.lit(False))).groupBy(
+        "topic_id", "platform", sentiment_bucket(F.col("sentiment_label")).alias("sentiment"),
+        F.to_date("posted_at").alias("day"), F.col("post_read").alias("read_flag")).agg(
+        F.count(F.lit(1)).alias("n"))
+    per_topic = views.select("workspace_id", "view_id", "platforms", "sentiments", "date_from",
+                             "date_to", "read", F.explode("topic_ids").alias("topic_id"))
+    joined = per_topic.join(cells, "topic_id")
+    lower = F.transform(F.coalesce("sentiments", F.array().cast("array<string>")), F.lower)
+    match = ((F.coalesce(F.size("platforms"), F.lit(0)) <= 0)
+             | F.array_contains("platforms", F.col("platform"))) \
+        & ((F.size(lower) == 0) | F.array_contains(lower, F.col("sentiment"))) \
+        & (F.col("date_from").isNull() | (F.col("day") >= F.col("date_from"))) \
+        & (F.col("date_to").isNull() | (F.col("day") <= F.col("date_to"))) \
+        & (F.col("read").isNull() | (F.col("read_flag") == F.col("read")))
+    counts = joined.filter(F.coalesce(match, F.lit(False))).groupBy("workspace_id", "view_id") \
+        .agg(F.sum("n").alias("mentions"))
+    return views.select("workspace_id", "view_id").join(
+        counts, ["workspace_id", "view_id"], "left").select(
+        "workspace_id", "view_id", F.coalesce("mentions", F.lit(0)).cast("bigint")
+        .alias("mentions"))
