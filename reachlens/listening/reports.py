@@ -212,16 +212,21 @@ def append_versions(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def enrichment_backlog(stored: DataFrame, as_of: Column) -> DataFrame:
-    """Mentions updated 2 minutes to 24 hours before ``as_of`` still lacking a
-    sentiment label or tags, oldest first."""
+def waiting_for_enrichment(stored: DataFrame) -> DataFrame:
+    """Latest versions with text but without a sentiment label or tags."""
     latest = latest_mentions(stored.select(*MENTION_KEYS, "post_text", "ai_tags",
                                            *VERSION_COLUMNS))
-    waiting = latest.filter(
+    return latest.filter(
         (F.coalesce(F.trim("post_text"), F.lit("")) != "")
         & ((F.coalesce(F.col("sentiment_label"), F.lit("")) == "")
-           | (F.coalesce(F.size("ai_tags"), F.lit(0)) <= 0))
-        & (F.col("updated_at") >= as_of - F.expr("INTERVAL 24 HOURS"))
+           | (F.coalesce(F.size("ai_tags"), F.lit(0)) <= 0)))
+
+
+def enrichment_backlog(stored: DataFrame, as_of: Column) -> DataFrame:
+    """Mentions updated 2 minutes to 24 hours before ``as_of`` still lacking a
+    sentiment label or tags, oldest first."""
+    waiting = waiting_for_enrichment(stored).filter(
+        (F.col("updated_at") >= as_of - F.expr("INTERVAL 24 HOURS"))
         & (F.col("updated_at") <= as_of - F.expr("INTERVAL 2 MINUTES")))
     w = Window.orderBy(*[F.col(c).asc() for c in ["updated_at", *MENTION_KEYS]])
     return waiting.select(F.row_number().over(w).cast("bigint").alias("position"), *MENTION_KEYS,
@@ -288,3 +293,24 @@ def saved_view_counts(stored: DataFrame, views: DataFrame) -> DataFrame:
         counts, ["workspace_id", "view_id"], "left").select(
         "workspace_id", "view_id", F.coalesce("mentions", F.lit(0)).cast("bigint")
         .alias("mentions"))
+
+
+def apply_enrichment(stored: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
+    """New mention versions carrying model scores.
+
+    ``scores`` holds (topic_id, platform, mention_id, sentiment_label,
+    sentiment_score, ai_tags) from the scoring service. Each score is joined
+    onto the mention's latest version, so flags a user changed after the
+    mention was queued (read, bookmark, irrelevant, override) are kept, and
+    the new version is stamped ``as_of``. Scores for unknown mentions are
+    ignored; a mention scored twice takes one of its scores (the greatest).
+    """
+    one = scores.groupBy(*MENTION_KEYS).agg(F.max(F.struct(
+        "sentiment_label", "sentiment_score", "ai_tags")).alias("s"))
+    latest = latest_mentions(stored)
+    out = (latest.join(one, MENTION_KEYS)
+           .withColumn("sentiment_label", F.col("s.sentiment_label"))
+           .withColumn("sentiment_score", F.col("s.sentiment_score"))
+           .withColumn("ai_tags", F.col("s.ai_tags"))
+           .withColumn("updated_at", F.lit(as_of).cast("timestamp")))
+    return out.select(*stored.columns)
