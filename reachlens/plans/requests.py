@@ -1,8 +1,8 @@
 """Standing request parameters for the scheduled report runs.
 
-The jobs registered for batch runs use these: every account, the second
-quarter of 2024 as the current period (so the legacy previous period covers
-the first quarter), and New York local dates.
+The jobs registered for batch runs use these: every account, January 2024 to
+March 2025 as the current period (the whole span the stored tables cover),
+and New York local dates.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from datetime import date, datetime, timedelta
 
 from reachlens.operators.scope import Scope
 
-START = date(2024, 4, 1)
-END = date(2024, 6, 30)
+START = date(2024, 1, 1)
+END = date(2025, 3, 31)
 TZ = "America/New_York"
 # Listening jobs use a clock of their own: the moment the run looks back from.
 AS_OF = datetime(2025, 3, 31, 12, 0, 0)
