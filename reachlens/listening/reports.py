@@ -9,6 +9,7 @@ versions (topic, posting time) are filtered before the collapse.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,50 @@ from reachlens.operators.ranking import top_k
 SENTIMENTS = ["positive", "negative", "neutral"]
 
 
+@dataclass(frozen=True)
+class MentionFilter:
+    """Feed filters applied to latest versions; empty tuples and None mean any.
+
+    Tags compare case-folded with a leading '#' removed; ``search`` is a
+    case-insensitive substring of the text.
+    """
+
+    platforms: tuple = ()
+    sentiments: tuple = ()
+    any_tags: tuple = ()
+    no_tags: tuple = ()
+    languages: tuple = ()
+    read: bool | None = None
+    bookmarked: bool | None = None
+    search: str | None = None
+
+    def column(self) -> Column:
+        cond = F.lit(True)
+        if self.platforms:
+            cond = cond & F.col("platform").isin(list(self.platforms))
+        if self.sentiments:
+            cond = cond & sentiment_bucket(F.col("sentiment_label")).isin(
+                [x.lower() for x in self.sentiments])
+        tags = _tag_entries(F.col("ai_tags"))
+        norm = [t.strip().lower().lstrip("#") for t in self.any_tags]
+        if norm:
+            cond = cond & F.arrays_overlap(tags, F.array(*[F.lit(t) for t in norm]))
+        bad = [t.strip().lower().lstrip("#") for t in self.no_tags]
+        if bad:
+            cond = cond & ~F.arrays_overlap(tags, F.array(*[F.lit(t) for t in bad]))
+        if self.languages:
+            cond = cond & F.lower(F.coalesce("language", F.lit(""))).isin(
+                [x.lower() for x in self.languages])
+        if self.read is not None:
+            cond = cond & (F.col("post_read") == F.lit(self.read))
+        if self.bookmarked is not None:
+            cond = cond & (F.col("bookmark") == F.lit(self.bookmarked))
+        if self.search:
+            cond = cond & F.contains(F.lower(F.coalesce("post_text", F.lit(""))),
+                                     F.lit(self.search.lower()))
+        return F.coalesce(cond, F.lit(False))
+
+
 def sentiment_bucket(label: Column) -> Column:
     """positive / negative, everything else (empty, null, other) neutral."""
     low = F.lower(F.coalesce(label, F.lit("")))
@@ -263,7 +308,19 @@ def approx_topic_authors(stored: DataFrame, lg_k: int = 14) -> DataFrame:
                       F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_authors"))
 
 
-def saved_view_counts(stored: DataFrame, views: DataFrame) -> DataFrame:
+def visible_topics(views: DataFrame, topics: DataFrame) -> DataFrame:
+    """Each view's topics that belong to its workspace; a view listing no
+    topics sees every topic of its workspace. One row per (view, topic)."""
+    ws_topics = topics.select("workspace_id", "topic_id")
+    listed = views.select("workspace_id", "view_id", F.explode("topic_ids").alias("topic_id"))
+    listed = listed.join(ws_topics, ["workspace_id", "topic_id"], "left_semi")
+    open_views = views.filter(F.coalesce(F.size("topic_ids"), F.lit(0)) <= 0).select(
+        "workspace_id", "view_id").join(ws_topics, "workspace_id")
+    return listed.unionByName(open_views.select("workspace_id", "view_id", "topic_id"))
+
+
+def saved_view_counts(stored: DataFrame, views: DataFrame,
+                      topics: DataFrame | None = None) -> DataFrame:
     """Matching mentions for every saved view.
 
     ``views``: workspace_id, view_id, topic_ids, platforms, sentiments
@@ -277,8 +334,14 @@ def saved_view_counts(stored: DataFrame, views: DataFrame) -> DataFrame:
         "topic_id", "platform", sentiment_bucket(F.col("sentiment_label")).alias("sentiment"),
         F.to_date("posted_at").alias("day"), F.col("post_read").alias("read_flag")).agg(
         F.count(F.lit(1)).alias("n"))
-    per_topic = views.select("workspace_id", "view_id", "platforms", "sentiments", "date_from",
-                             "date_to", "read", F.explode("topic_ids").alias("topic_id"))
+    filters = views.select("workspace_id", "view_id", "platforms", "sentiments", "date_from",
+                           "date_to", "read")
+    if topics is not None:
+        per_topic = visible_topics(views, topics).join(filters, ["workspace_id", "view_id"])
+    else:
+        per_topic = views.select("workspace_id", "view_id", "platforms", "sentiments",
+                                 "date_from", "date_to", "read",
+                                 F.explode("topic_ids").alias("topic_id"))
     joined = per_topic.join(cells, "topic_id")
     lower = F.transform(F.coalesce("sentiments", F.array().cast("array<string>")), F.lower)
     match = ((F.coalesce(F.size("platforms"), F.lit(0)) <= 0)

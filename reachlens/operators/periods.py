@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.columns import pct_change
@@ -53,3 +53,25 @@ def metric_rows(wide: DataFrame, metrics: Sequence[str], on_zero: str = "hundred
         fields.append(pct_change(cur, prev, on_zero).cast("double").alias("change_pct"))
         structs.append(F.struct(*fields))
     return one.select(F.inline(F.array(*structs)))
+
+
+def with_total(df: DataFrame, key: str, measures: Sequence[str], label: str = "total") -> DataFrame:
+    """Category rows plus one ``total`` row summing every measure."""
+    total = df.agg(*[F.sum(m).alias(m) for m in measures]).select(
+        F.lit(label).alias(key), *measures)
+    return df.select(key, *measures).unionByName(total)
+
+
+def share_of_total(df: DataFrame, name_col: str, value_col: str,
+                   known_total: Column | None = None, remainder: str = "other") -> DataFrame:
+    """``(name, value, percent)`` rows; with a known total larger than the
+    listed values, the positive remainder is added as ``remainder``."""
+    rows = df.select(F.col(name_col).alias("name"), F.col(value_col).alias("value"))
+    if known_total is not None:
+        listed = rows.agg(F.sum("value").alias("s"), known_total.alias("t"))
+        rest = listed.filter(F.col("t") > F.coalesce("s", F.lit(0))).select(
+            F.lit(remainder).alias("name"), (F.col("t") - F.coalesce("s", F.lit(0))).alias("value"))
+        rows = rows.unionByName(rest)
+    total = F.sum("value").over(Window.partitionBy())
+    return rows.withColumn("percent", F.when(total != 0, F.lit(100.0) * F.col("value") / total)
+                           .otherwise(F.lit(0.0)))

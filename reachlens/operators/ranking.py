@@ -61,3 +61,14 @@ def is_first(order: Sequence[Column], group: Sequence[str] = ()) -> Column:
     """True on the first row of each group by ``order`` (for peak flags)."""
     w = (Window.partitionBy(*group) if group else Window).orderBy(*order)
     return F.row_number().over(w) == 1
+
+
+def pack_series(df: DataFrame, keys: Sequence[str], order: str,
+                cols: Sequence[str]) -> DataFrame:
+    """Per key, parallel arrays of ``cols`` ordered by ``order`` (a report's
+    result arrays). Meant for aggregated series: one key's rows must fit in a
+    row."""
+    packed = df.groupBy(*keys).agg(F.sort_array(F.collect_list(
+        F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols]))).alias("_rows"))
+    return packed.select(*keys, F.col("_rows._o").alias(order),
+                         *[F.col(f"_rows.{c}").alias(c) for c in cols])

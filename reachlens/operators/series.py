@@ -55,3 +55,39 @@ def running_total(value: Column, keys: Sequence[str], order: str) -> Column:
     w = ((Window.partitionBy(*keys) if keys else Window).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return F.sum(value).over(w)
+
+
+def bucket_time(ts: Column, grain: str, tz: str = "UTC") -> Column:
+    """The local day, Sunday-based week start or month start of ``ts``."""
+    day = F.to_date(F.from_utc_timestamp(ts, tz)) if tz.upper() != "UTC" else F.to_date(ts)
+    if grain == "day":
+        return day
+    if grain == "week":
+        return F.date_sub(day, F.dayofweek(day) - 1)
+    if grain == "month":
+        return F.trunc(day, "month")
+    raise ValueError(f"unknown grain {grain!r}")
+
+
+def auto_grain(start: date, end: date) -> str:
+    """Daily buckets up to 180 days, monthly beyond."""
+    return "day" if (end - start).days + 1 <= 180 else "month"
+
+
+def trim_leading_gaps(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Drop each key's rows before its first positive ``value``, then carry the
+    last positive value forward over non-positive ones."""
+    w = (Window.partitionBy(*keys).orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    positive = F.when(F.col(value) > 0, F.col(value))
+    seen = F.max(F.when(F.col(value) > 0, F.lit(1)).otherwise(F.lit(0))).over(w)
+    out = df.withColumn("_seen", seen).filter(F.col("_seen") == 1).drop("_seen")
+    return out.withColumn(value, F.last(positive, ignorenulls=True).over(w))
+
+
+def merge_rollups(daily: DataFrame, keys: Sequence[str], sums: Sequence[str],
+                  date_col: str = "date", grain: str = "month") -> DataFrame:
+    """Re-aggregate stored daily sums to weeks or months."""
+    bucket = (F.trunc(date_col, "month") if grain == "month"
+              else F.date_sub(F.col(date_col), F.dayofweek(date_col) - 1))
+    return daily.groupBy(bucket.alias(date_col), *keys).agg(*[F.sum(c).alias(c) for c in sums])

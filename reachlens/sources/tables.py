@@ -8,6 +8,7 @@ the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _FB_REACTIONS = "`like` bigint, love bigint, haha bigint, wow bigint, sad bigint, angry bigint, thankful bigint"
 
@@ -98,3 +99,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def keyed_json(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Rows as (key, value) JSON records for a message sink: the key joins the
+    key columns with ``_``, the value is the whole row."""
+    return df.select(F.concat_ws("_", *[F.col(c).cast("string") for c in key_cols]).alias("key"),
+                     F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("value"))
