@@ -252,6 +252,30 @@ def mark_mentions_read(stored: DataFrame, topic_ids, start: date, end: date,
         "updated_at", F.lit(as_of).cast("timestamp")).select(*stored.columns)
 
 
+PATCHABLE = ["post_read", "bookmark", "post_irrelevant", "sentiment_override"]
+
+
+def patch_mentions(stored: DataFrame, patches: DataFrame, as_of: datetime) -> DataFrame:
+    """New versions applying user patches to the latest versions.
+
+    ``patches`` holds the mention key and any of read, bookmark, irrelevant
+    and sentiment override; a null field leaves the value as it is. Patches
+    that change nothing and patches for unknown mentions give no row.
+    """
+    given = [c for c in PATCHABLE if c in patches.columns]
+    p = patches.select(*MENTION_KEYS, *[F.col(c).alias(f"_new_{c}") for c in given])
+    joined = latest_mentions(stored).join(p, MENTION_KEYS)
+    changed = F.lit(False)
+    for c in given:
+        new = F.col(f"_new_{c}")
+        changed = changed | (new.isNotNull() & ~new.eqNullSafe(F.col(c)))
+    joined = joined.withColumn("_changed", changed)
+    for c in given:
+        joined = joined.withColumn(c, F.coalesce(F.col(f"_new_{c}"), F.col(c)))
+    out = joined.filter("_changed").withColumn("updated_at", F.lit(as_of).cast("timestamp"))
+    return out.select(*stored.columns)
+
+
 def append_versions(rows: DataFrame, path: str) -> None:
     """Append new mention versions to the stored mention table."""
     rows.write.mode("append").parquet(path)

@@ -95,6 +95,17 @@ def competitor_type_detail(posts: DataFrame, scope: Scope, media_type: str) -> D
         safe_div(F.col("posts"), F.lit(weeks)).alias("posts_per_week"))
 
 
+def competitor_type_mix(posts: DataFrame, scope: Scope) -> DataFrame:
+    """Per page and media type: posts, engagement and whole posts per week."""
+    latest = latest_competitor_posts(posts, scope)
+    weeks = -(-scope.days // 7)
+    per = latest.groupBy(F.col("facebook_id").alias("page_id"), F.col("kind").alias("media_type")) \
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum("engagement").alias("engagement"))
+    return per.select("page_id", "media_type", F.col("posts").cast("bigint"),
+                      F.col("engagement").cast("bigint"),
+                      F.floor(F.col("posts") / F.lit(weeks)).cast("bigint").alias("posts_per_week"))
+
+
 def competitor_top_and_least(posts: DataFrame, scope: Scope, k: int = 5) -> DataFrame:
     """The k best posts of each page, and the k worst of the others."""
     latest = latest_competitor_posts(posts, scope).select(
@@ -352,6 +363,10 @@ def competitor_type_detail_job(spark: SparkSession, folder: str) -> DataFrame:
                                   requests.COMPETITOR_MEDIA_TYPE)
 
 
+def competitor_type_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return competitor_type_mix(_posts(spark, folder), requests.standard_scope())
+
+
 def competitor_top_and_least_job(spark: SparkSession, folder: str) -> DataFrame:
     return competitor_top_and_least(_posts(spark, folder), requests.standard_scope())
 

@@ -180,3 +180,10 @@ SELECT p.page_id, c.day, CAST(coalesce(f.followers_count, 0) AS BIGINT) AS follo
   coalesce(f.synthetic, false) AS synthetic
 FROM pages p CROSS JOIN cal c LEFT JOIN fills f ON f.page_id = p.page_id AND f.day = c.day
 """)
+
+TYPE_MIX_SQL = bind_sql(f"""
+WITH {LATEST}
+SELECT facebook_id AS page_id, kind AS media_type, CAST(count(*) AS BIGINT) AS posts,
+  CAST(sum(eng) AS BIGINT) AS engagement, CAST(floor(count(*) / $WEEKS.0) AS BIGINT) AS posts_per_week
+FROM cp GROUP BY 1, 2
+""")

@@ -64,3 +64,56 @@ def parse_media(payloads: DataFrame) -> DataFrame:
         p.getField("like_count").alias("like_count"),
         p.getField("comments_count").alias("comments_count"),
         *[_metric(p, raw).alias(col) for raw, col in MEDIA_INSIGHTS.items()])
+
+
+# ---------------------------------------------------------------- account insights
+
+ACCOUNT_SCHEMA = (
+    "struct<id: string, followers_count: bigint, follows_count: bigint, media_count: bigint, "
+    "data: array<struct<name: string, period: string, "
+    "values: array<struct<value: string, end_time: string>>>>>")
+ACCOUNT_NUMBERS = ["impressions", "reach", "profile_views", "accounts_engaged", "views"]
+ACCOUNT_BREAKDOWNS = ["online_followers", "audience_country", "audience_city",
+                     "audience_gender_age"]
+PROFILE_COUNTS = ["followers_count", "follows_count", "media_count"]
+
+
+def parse_account_insights(payloads: DataFrame) -> DataFrame:
+    """Rows (payload, ingested_at, ingest_seq) to account-day rows.
+
+    Daily values close their day at ``end_time``, so the day starts one day
+    earlier; profile counts (followers, follows, media) are copied onto every
+    day of the payload; breakdown objects become ``key:count`` arrays.
+    """
+    rows = payloads.select("ingested_at", "ingest_seq",
+                           F.from_json("payload", ACCOUNT_SCHEMA).alias("p")).filter(
+        F.coalesce(F.col("p.id"), F.lit("")) != "")
+    values = rows.select("ingested_at", "ingest_seq",
+                         F.col("p.id").alias("instagram_id"),
+                         *[F.col(f"p.{c}").alias(c) for c in PROFILE_COUNTS],
+                         F.explode("p.data").alias("m")).select(
+        "*", F.col("m.name").alias("name"), F.explode("m.values").alias("v")).select(
+        "instagram_id", "ingested_at", "ingest_seq", *PROFILE_COUNTS, "name",
+        F.col("v.value").alias("value"),
+        (F.try_to_timestamp(F.col("v.end_time")) - F.expr("INTERVAL 1 DAY")).alias("day_start"))
+    keys = ["instagram_id", "day_start", "ingested_at", "ingest_seq", *PROFILE_COUNTS]
+    wide = values.filter(F.col("day_start").isNotNull()).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("name") == m, F.col("value").try_cast("double"))).cast("bigint")
+          .alias(m) for m in ACCOUNT_NUMBERS],
+        *[F.max(F.when(F.col("name") == m, F.col("value"))).alias(f"_{m}")
+          for m in ACCOUNT_BREAKDOWNS])
+
+    def entries(c: str) -> Column:
+        m = F.from_json(F.col(f"_{c}"), "map<string,string>")
+        arr = F.transform(F.map_entries(m), lambda e: F.concat(e.getField("key"), F.lit(":"),
+                                                                 F.coalesce(e.getField("value"),
+                                                                            F.lit(""))))
+        return F.coalesce(arr, F.array().cast("array<string>"))
+
+    return wide.select(
+        "instagram_id",
+        F.md5(F.concat_ws("_", "instagram_id", F.to_date("day_start").cast("string")))
+        .alias("record_id"),
+        F.col("day_start").alias("created_time"), F.col("ingested_at").alias("stored_event_at"),
+        "ingest_seq", *PROFILE_COUNTS, *ACCOUNT_NUMBERS,
+        *[entries(c).alias(c) for c in ACCOUNT_BREAKDOWNS])

@@ -41,6 +41,7 @@ CASES = [
     (ads.ads_ranked_job, ads_sql.RANKED_SQL),
     (ads.ads_entity_table_job, ads_sql.ENTITY_TABLE_SQL),
     (ads.ads_facets_job, ads_sql.FACETS_SQL),
+    (competitors.competitor_type_mix_job, competitors_sql.TYPE_MIX_SQL),
     (media.stale_media_job, media_sql.STALE_MEDIA_SQL),
     (maintenance.compact_snapshots_job, maintenance_sql.COMPACT_SQL),
     (maintenance.append_snapshots_job, maintenance_sql.APPEND_SQL),

@@ -135,3 +135,21 @@ def test_mark_read_appends_once(spark, mid_dir, scratch_dir):
     again = R.mark_mentions_read(spark.read.parquet(path), None, requests.START, requests.END,
                                  requests.AS_OF)
     assert again.count() == 0
+
+
+def test_patches_make_new_versions_once(spark, odd_dir):
+    stored = read_table(spark, odd_dir, "stored_mentions")
+    some = R.latest_mentions(stored).limit(5).select("topic_id", "platform", "mention_id",
+                                                     "post_read", "bookmark")
+    patches = some.select("topic_id", "platform", "mention_id",
+                          (~F.coalesce("bookmark", F.lit(False))).alias("bookmark"),
+                          F.lit(None).cast("boolean").alias("post_read"))
+    new = R.patch_mentions(stored, patches, requests.AS_OF)
+    assert new.count() == 5
+    after = stored.unionByName(new)
+    again = R.patch_mentions(after, patches, requests.AS_OF)
+    assert again.count() == 0
+    flipped = R.latest_mentions(after).join(some.select("topic_id", "platform", "mention_id",
+                                                        F.col("bookmark").alias("old")),
+                                            ["topic_id", "platform", "mention_id"])
+    assert flipped.filter(F.col("bookmark") == F.coalesce("old", F.lit(False))).count() == 0
