@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.text import non_blank, term_found
 from reachlens.operators.joins import broadcast_if_small
-from reachlens.operators.ranking import top_k_per_group
 from reachlens.operators.snapshots import latest_rows
 from reachlens.operators.spacing import keep_spaced
 
@@ -124,20 +123,31 @@ def admit_within_budget(items: DataFrame, topics: DataFrame) -> DataFrame:
 
     With every admitted item using one unit, an item of an active topic is
     admitted exactly when fewer than ``mentions_limit`` earlier items of the
-    topic exist. The cut-off is the limit-th item per topic, found with a
-    group-limited window (at most ``limit`` rows per topic and partition reach
-    the shuffle), then compared against every item.
+    topic exist, so only the limit-th arrival of each topic (the cut-off)
+    has to be found. Arrivals are counted per topic and minute; a running
+    count over the minutes (one row per minute) finds the minute holding the
+    cut-off, and only that minute's items are ranked. No topic is ever
+    gathered whole.
     """
     t = _topics(topics).select("topic_id", "is_active", "mentions_limit")
     rows = items.select("ingest_seq", "item_index", "topic_id", "mention_id", "ingested_at")
     limited = rows.join(t.filter("is_active AND mentions_limit > 0"), "topic_id")
+    minute = F.date_trunc("minute", "ingested_at")
+    per_minute = limited.groupBy("topic_id", "mentions_limit", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"))
+    w = (Window.partitionBy("topic_id").orderBy("minute")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = per_minute.withColumn("through", F.sum("n").over(w))
+    crossing = running.filter((F.col("through") - F.col("n") < F.col("mentions_limit"))
+                              & (F.col("through") >= F.col("mentions_limit"))).select(
+        "topic_id", "minute", (F.col("mentions_limit") - (F.col("through") - F.col("n")))
+        .alias("nth"))
+    in_minute = limited.withColumn("minute", minute).join(crossing, ["topic_id", "minute"])
     order = [F.col(c).asc() for c in ARRIVAL]
-    # Limits differ per topic; rank within the largest limit, then cut per topic.
-    max_limit = t.agg(F.max("mentions_limit")).first()[0] or 0
-    ranked = top_k_per_group(limited, ["topic_id"], order, int(max_limit)) if max_limit else \
-        limited.withColumn("rank", F.lit(None).cast("int"))
-    cutoff = (ranked.filter(F.col("rank") == F.col("mentions_limit"))
-              .select("topic_id", F.struct(*ARRIVAL).alias("cut")))
+    ranked = in_minute.withColumn(
+        "r", F.row_number().over(Window.partitionBy("topic_id", "minute").orderBy(*order)))
+    cutoff = ranked.filter(F.col("r") == F.col("nth")).select(
+        "topic_id", F.struct(*ARRIVAL).alias("cut"))
     out = rows.join(t, "topic_id", "left").join(cutoff, "topic_id", "left")
     admitted = (F.coalesce(F.col("is_active"), F.lit(False))
                 & (F.col("cut").isNull() | (F.struct(*ARRIVAL) <= F.col("cut"))))

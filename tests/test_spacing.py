@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from reachlens.operators.spacing import keep_spaced
 
 GAP = dt.timedelta(hours=48)
@@ -57,3 +59,25 @@ def test_large_path_matches_walk(spark):
                                              big_group=2).collect()}
     assert walked == want
     assert doubled == want
+
+
+def test_budget_cutoff_inside_a_busy_minute(spark):
+    from reachlens.listening.topics import admit_within_budget
+    t0 = dt.datetime(2024, 1, 1, 10, 0)
+    # Made-up items: topic a has limit 3 with five items in one minute and two later.
+    items = [("a", t0 + dt.timedelta(seconds=s), i, 0, f"m{i}") for i, s in
+             enumerate([5, 1, 1, 30, 59, 70, 3600])]
+    items.append(("b", t0, 100, 0, "x"))
+    df = spark.createDataFrame(items, "topic_id string, ingested_at timestamp, ingest_seq bigint, "
+                                      "item_index int, mention_id string")
+    topics = spark.createDataFrame(
+        [("a", "w", "A", True, False, False, 3), ("b", "w", "B", False, False, False, 0)],
+        "topic_id string, workspace_id string, name string, is_active boolean, "
+        "exact_match boolean, case_sensitive boolean, mentions_limit bigint")
+    for c in ["include_keywords", "exclude_keywords", "include_any", "include_all",
+              "include_authors", "exclude_authors", "languages", "excluded_subreddits"]:
+        topics = topics.withColumn(c, F.array().cast("array<string>"))
+    got = {r.ingest_seq: r.admitted for r in admit_within_budget(df, topics).collect()}
+    # Arrival order: seq 1 and 2 at 10:00:01, seq 0 at :05, seq 3 at :30 ...
+    assert got == {1: True, 2: True, 0: True, 3: False, 4: False, 5: False, 6: False,
+                   100: False}
