@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.histograms import parse_entries
 
 _COUNT = "struct<summary: struct<total_count: bigint>>"
 _ATTACHMENT = ("struct<media_type: string, type: string, url: string, description: string, "
@@ -183,24 +182,26 @@ def parse_page_insights(payloads: DataFrame) -> DataFrame:
              for m in PAGE_BREAKDOWNS]
     wide = values.filter(F.col("day_start").isNotNull()).groupBy(
         "page_id", "day_start", "ingested_at", "ingest_seq").agg(*aggs)
-    out = wide.select(
-        "page_id", F.col("day_start").alias("created_time"),
-        F.col("ingested_at").alias("saving_time"), "ingest_seq", *PAGE_NUMBERS,
-        *[_entries_from_object(F.col(f"_{m}")).alias(m) for m in PAGE_BREAKDOWNS])
-    cells = parse_entries(F.col("page_fans_gender_age"), ":")
-    online = parse_entries(F.col("page_fans_online"), ":",
-                           key_pattern=r"^([0-9]|1[0-9]|2[0-3])$")
+    maps = {m: F.from_json(F.col(f"_{m}"), "map<string,string>") for m in PAGE_BREAKDOWNS}
+    cells = F.map_entries(maps["page_fans_gender_age"])
 
     def gender_total(g: str) -> Column:
-        return F.aggregate(F.filter(cells, lambda e: F.startswith(e.getField("key"),
-                                                                  F.lit(f"{g}."))),
-                           F.lit(0).cast("bigint"), lambda a, e: a + e.getField("count"))
-
-    online_sum = F.aggregate(online, F.lit(0).cast("bigint"), lambda a, e: a + e.getField("count"))
-    peak = F.array_max(F.transform(online, lambda e: F.struct(
-        e.getField("count").alias("c"), (-e.getField("key").cast("int")).alias("neg_hour"))))
-    return out.select(
-        "*", gender_total("F").alias("fans_female"), gender_total("M").alias("fans_male"),
+        return F.aggregate(cells, F.lit(0).cast("bigint"), lambda a, e: a + F.when(
+            F.startswith(e.getField("key"), F.lit(f"{g}.")),
+            F.coalesce(e.getField("value").try_cast("bigint"), F.lit(0))).otherwise(0))
+
+    hours = F.filter(F.transform(F.map_entries(maps["page_fans_online"]), lambda e: F.struct(
+        e.getField("value").try_cast("bigint").alias("c"),
+        e.getField("key").try_cast("int").alias("h"))),
+        lambda x: x.getField("c").isNotNull() & x.getField("h").between(0, 23))
+    online_sum = F.aggregate(hours, F.lit(0).cast("bigint"), lambda a, x: a + x.getField("c"))
+    peak = F.array_max(F.transform(hours, lambda x: F.struct(
+        x.getField("c").alias("c"), (-x.getField("h")).alias("neg_hour"))))
+    return wide.select(
+        "page_id", F.col("day_start").alias("created_time"),
+        F.col("ingested_at").alias("saving_time"), "ingest_seq", *PAGE_NUMBERS,
+        *[_entries_from_object(F.col(f"_{m}")).alias(m) for m in PAGE_BREAKDOWNS],
+        gender_total("F").alias("fans_female"), gender_total("M").alias("fans_male"),
         gender_total("U").alias("fans_unknown"),
-        F.when(F.size(online) > 0, online_sum / F.size(online)).alias("fans_online_mean"),
+        F.when(F.size(hours) > 0, online_sum / F.size(hours)).alias("fans_online_mean"),
         (-peak.getField("neg_hour")).alias("peak_hour"))
