@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 _COUNT = "struct<summary: struct<total_count: bigint>>"
 _ATTACHMENT = ("struct<media_type: string, type: string, url: string, description: string, "
                "target: struct<id: string>, media: struct<source: string, "
