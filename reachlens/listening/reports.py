@@ -319,12 +319,15 @@ def approx_topic_authors(stored: DataFrame, lg_k: int = 14) -> DataFrame:
     plus a whole-range row per topic merged from the monthly sketches."""
     rows = stored.select("topic_id", "platform", "mention_id", "author_id",
                          F.trunc(F.to_date("posted_at"), "month").alias("month"))
-    monthly = rows.groupBy("topic_id", "month").agg(
+    # A version without a posting time has no month: it counts only in the
+    # whole-range row, whose month is null.
+    by_month = rows.groupBy("topic_id", "month").agg(
         F.count_distinct("platform", "mention_id").alias("mentions"),
         F.hll_sketch_agg("author_id", lg_k).alias("sketch"))
+    monthly = by_month.filter(F.col("month").isNotNull())
     mentions_all = rows.select("topic_id", "platform", "mention_id").distinct().groupBy(
         "topic_id").agg(F.count(F.lit(1)).alias("mentions"))
-    merged = monthly.groupBy("topic_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+    merged = by_month.groupBy("topic_id").agg(F.hll_union_agg("sketch").alias("sketch"))
     whole = merged.join(mentions_all, "topic_id").select(
         "topic_id", F.lit(None).cast("date").alias("month"), "mentions", "sketch")
     out = monthly.unionByName(whole)

@@ -336,6 +336,7 @@ def competitor_table(posts: DataFrame, profiles: DataFrame, scope: Scope) -> Dat
         F.coalesce("engagement", F.lit(0)).cast("bigint").alias("engagement"),
         safe_div(F.coalesce("engagement", F.lit(0)), F.lit(weeks)).alias("weekly_engagement"),
         safe_div(F.coalesce("posts", F.lit(0)), F.lit(weeks)).alias("posts_per_week"),
+        safe_div(F.coalesce("posts", F.lit(0)), F.lit(n)).alias("posts_per_day"),
         _rate(F.coalesce("engagement", F.lit(0)), F.coalesce("posts", F.lit(0)), followers)
         .alias("engagement_rate"),
         F.col("busiest_weekday").cast("int"), F.col("busiest_hour").cast("int"),
