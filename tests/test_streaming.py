@@ -68,10 +68,13 @@ def test_budget_stream_matches_batch(spark, mid_dir, scratch_dir):
     # Small budgets so that admission is actually decided by order.
     small = topics.withColumn("mentions_limit", (topics["mentions_limit"] % 7))
     payload_dir = f"{scratch_dir}/payloads"
-    _split(src, payload_dir, 4, ["ingested_at", "ingest_seq"])
-    q = start_budget_stream(spark, payload_dir, small, f"{scratch_dir}/admit",
-                            f"{scratch_dir}/ckpt", files_per_trigger=1)
-    q.awaitTermination()
+    _split(src, payload_dir, 4, ["ingested_at", "ingest_seq"], 0, 2)
+    start_budget_stream(spark, payload_dir, small, f"{scratch_dir}/admit",
+                        f"{scratch_dir}/ckpt", files_per_trigger=1).awaitTermination()
+    # Restart from the checkpoint with the rest of the payloads.
+    _split(src, payload_dir, 4, ["ingested_at", "ingest_seq"], 2, 4)
+    start_budget_stream(spark, payload_dir, small, f"{scratch_dir}/admit",
+                        f"{scratch_dir}/ckpt", files_per_trigger=1).awaitTermination()
     want = admit_within_budget(normalize_mentions(read_table(spark, mid_dir, "mention_payloads")),
                                small)
     got = spark.read.parquet(f"{scratch_dir}/admit")
