@@ -96,3 +96,20 @@ def test_daily_stats_stream_matches_batch(spark, mid_dir, scratch_dir):
     cols = ["day", "topic_id", "platform", "mentions", "positive", "negative", "neutral",
             "engagement"]
     assert _keys(got, cols) == _keys(want, cols)
+
+
+def test_post_rollup_stream_matches_batch(spark, mid_dir, scratch_dir):
+    from reachlens.plans.overview import daily_post_rollup, write_dated
+    from reachlens.streaming.rollups import start_post_rollup
+    fb_src = f"{mid_dir}/fb_post_snapshots.parquet"
+    fb_dir = f"{scratch_dir}/fb"
+    ig = read_table(spark, mid_dir, "ig_post_snapshots")
+    rollup, ckpt = f"{scratch_dir}/rollup", f"{scratch_dir}/ckpt"
+    _split(fb_src, fb_dir, 3, ["saving_time", "ingest_seq"], 0, 1)
+    write_dated(daily_post_rollup(spark.read.parquet(fb_dir), ig), rollup)
+    _split(fb_src, fb_dir, 3, ["saving_time", "ingest_seq"], 1, 3)
+    start_post_rollup(spark, fb_dir, f"{mid_dir}/ig_post_snapshots.parquet", rollup, ckpt,
+                      files_per_trigger=1).awaitTermination()
+    want = daily_post_rollup(read_table(spark, mid_dir, "fb_post_snapshots"), ig)
+    cols = ["date", "platform", "account_id", "posts", "engagement", "impressions", "reach"]
+    assert _keys(spark.read.parquet(rollup), cols) == _keys(want, cols)
