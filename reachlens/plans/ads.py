@@ -53,12 +53,17 @@ def folded_objective(objective: Column) -> Column:
     return out
 
 
-def ad_days(insights: DataFrame, scope: Scope, start: date, end: date) -> DataFrame:
-    """Latest row of every ad-day of the scope's accounts in [start, end]."""
+DELIVERY = ["spend", "impressions", "reach", "clicks"]
+
+
+def ad_days(insights: DataFrame, scope: Scope, start: date, end: date,
+            measures: list[str] | None = None) -> DataFrame:
+    """Latest row of every ad-day of the scope's accounts in [start, end],
+    carrying ``measures`` (default: every summed column and the ad name)."""
     rows = insights.filter(account_filter("account_id", scope.accounts)
                            & F.col("insights_date").between(F.lit(start), F.lit(end)))
     rows = rows.select("campaign_id", "adset_id", "ad_id", "insights_date", *AD_DAY_VERSION,
-                       "ad_name", *_SUMMED)
+                       *(measures if measures is not None else ["ad_name", *_SUMMED]))
     return latest_rows(rows, ["ad_id", "insights_date"], AD_DAY_VERSION)
 
 
@@ -99,7 +104,7 @@ def ads_summary(insights: DataFrame, scope: Scope) -> DataFrame:
     """Headline metrics for the current and previous period with change."""
     prev = scope.previous("legacy")
     lo = prev[0] if prev else scope.start
-    days = ad_days(insights, scope, lo, scope.end)
+    days = ad_days(insights, scope, lo, scope.end, DELIVERY)
     period = F.when(F.col("insights_date") >= F.lit(scope.start), F.lit("current"))
     if prev:
         period = period.otherwise(F.lit("previous"))
@@ -114,7 +119,7 @@ def ads_summary(insights: DataFrame, scope: Scope) -> DataFrame:
 
 def ads_trend(spark: SparkSession, insights: DataFrame, scope: Scope) -> DataFrame:
     """Daily spend, delivery and ratios, every day of the range present."""
-    days = ad_days(insights, scope, scope.start, scope.end)
+    days = ad_days(insights, scope, scope.start, scope.end, DELIVERY)
     daily = days.groupBy(F.col("insights_date").alias("day")).agg(
         F.sum(z("spend")).alias("spend"), F.sum(z("impressions")).alias("impressions"),
         F.sum(z("reach")).alias("reach"), F.sum(z("clicks")).alias("clicks"))

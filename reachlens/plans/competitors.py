@@ -33,18 +33,21 @@ _POST_COLS = ["facebook_id", "post_id", "created_at", "inserted_at", "ingest_seq
               "followers_count", *COUNTERS]
 
 
-def latest_competitor_posts(posts: DataFrame, scope: Scope, tags: bool = False) -> DataFrame:
+def latest_competitor_posts(posts: DataFrame, scope: Scope, tags: bool = False,
+                            lean: bool = False) -> DataFrame:
     """Latest version of every post of the scope's pages created in range,
     with engagement, a normalised media type and the local ``day`` (and the
-    hashtags when ``tags``)."""
-    cols = _POST_COLS + (["hashtags"] if tags else [])
+    hashtags when ``tags``; ``lean`` leaves out media type and followers)."""
+    cols = [c for c in _POST_COLS if not (lean and c in ("media_type", "followers_count"))]
+    cols += ["hashtags"] if tags else []
     rows = restrict(posts.select(*[F.col(f"`{c}`") for c in cols]), scope, "facebook_id",
                     "created_at")
     latest = latest_rows(rows, ["post_id"], POST_VERSION)
+    kind = F.lit(None).cast("string") if lean else F.when(
+        F.coalesce(F.trim("media_type"), F.lit("")) == "", F.lit("unknown")).otherwise(
+        F.lower("media_type"))
     return latest.select(
-        "*", competitor_engagement().alias("engagement"),
-        F.when(F.coalesce(F.trim("media_type"), F.lit("")) == "", F.lit("unknown"))
-        .otherwise(F.lower("media_type")).alias("kind"),
+        "*", competitor_engagement().alias("engagement"), kind.alias("kind"),
         local_date("created_at", scope.tz).alias("day"))
 
 
@@ -168,7 +171,7 @@ def competitor_hashtag_detail(posts: DataFrame, scope: Scope, tag: str) -> DataF
 
 def competitor_reactions(posts: DataFrame, scope: Scope) -> DataFrame:
     """Per listed page: posts and totals of every reaction, comments and shares."""
-    latest = latest_competitor_posts(posts, scope)
+    latest = latest_competitor_posts(posts, scope, lean=True)
     per_page = latest.groupBy(F.col("facebook_id").alias("page_id")).agg(
         F.count(F.lit(1)).alias("posts"), *[F.sum(z(c)).alias(c) for c in COUNTERS],
         F.sum("engagement").alias("engagement"))
@@ -180,7 +183,7 @@ def competitor_reactions(posts: DataFrame, scope: Scope) -> DataFrame:
 
 def competitor_engagement_series(posts: DataFrame, scope: Scope) -> DataFrame:
     """Per listed page and day of the range: posts and engagement."""
-    latest = latest_competitor_posts(posts, scope)
+    latest = latest_competitor_posts(posts, scope, lean=True)
     daily = latest.groupBy(F.col("facebook_id").alias("page_id"), "day").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("engagement").alias("engagement"))
     grid = listed_pages(posts, scope).select(
