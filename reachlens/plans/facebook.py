@@ -247,16 +247,16 @@ def hourly_means(latest: DataFrame, entries: Column, key: str = "bucket") -> Dat
     of each row's count for that hour (repeats summed, missing hours 0).
 
     Entries are exploded and summed per hour (at most 24 groups); the row
-    count is a separate global count. Both are one-row or 24-row results.
+    count is a scalar subquery over the same rows.
     """
     spark = latest.sparkSession
     per_hour = (latest.select(F.inline(entries))
                 .groupBy(F.col("key").cast("int").alias(key))
                 .agg(F.sum("count").alias("s")))
-    rows = latest.agg(F.count(F.lit(1)).alias("n")).withColumn("one", F.lit(1))
-    hours = spark.range(24).select(F.col("id").cast("int").alias(key), F.lit(1).alias("one"))
-    out = hours.join(rows, "one").join(per_hour, key, "left")
-    mean = F.when(F.col("n") > 0, (F.coalesce("s", F.lit(0)) / F.col("n")).cast("bigint"))
+    n = latest.select(F.count(F.lit(1))).scalar()
+    hours = spark.range(24).select(F.col("id").cast("int").alias(key))
+    out = hours.join(per_hour, key, "left")
+    mean = F.when(n > 0, (F.coalesce("s", F.lit(0)) / n).cast("bigint"))
     return out.select(key, F.coalesce(mean, F.lit(0)).cast("bigint").alias("value"))
 
 
