@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from reachlens.operators.ranking import top_k, top_k_per_group
 from reachlens.operators.scope import Scope, account_filter, restrict
 from reachlens.operators.snapshots import latest_rows, peak_counters
 from reachlens.plans import requests
+from reachlens.sources import files
 from reachlens.sources.tables import read_table
 
 POST_VERSION = ["inserted_at", "ingest_seq"]
@@ -282,10 +282,7 @@ def append_synthetic_followers(spark: SparkSession, profiles_path: str,
     the table. Returns the number of rows appended.
     """
     profiles = spark.read.parquet(profiles_path)
-    try:
-        stored = spark.read.parquet(synthetic_path)
-    except AnalysisException:
-        stored = None
+    stored = spark.read.parquet(synthetic_path) if files.exists(spark, synthetic_path) else None
     new_rows = synthetic_profile_rows(profiles, stored)
     count = new_rows.count()
     if count:
