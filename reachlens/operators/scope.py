@@ -63,9 +63,10 @@ class Scope:
 
 
 def utc_instant(d: date, tz: str) -> datetime:
-    """UTC instant (naive, in the session's UTC clock) of local midnight of ``d``."""
+    """The instant of local midnight of ``d`` in ``tz`` (zone-aware, so it
+    converts the same whatever the machine's zone)."""
     local = datetime.combine(d, time(0), ZoneInfo(tz))
-    return local.astimezone(timezone.utc).replace(tzinfo=None)
+    return local.astimezone(timezone.utc)
 
 
 def account_filter(column: str | Column, accounts) -> Column:

@@ -7,7 +7,7 @@ and New York local dates.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from reachlens.operators.scope import Scope
 
@@ -15,7 +15,7 @@ START = date(2024, 1, 1)
 END = date(2025, 3, 31)
 TZ = "America/New_York"
 # Listening jobs use a clock of their own: the moment the run looks back from.
-AS_OF = datetime(2025, 3, 31, 12, 0, 0)
+AS_OF = datetime(2025, 3, 31, 12, 0, 0, tzinfo=timezone.utc)
 
 
 def standard_scope(accounts=None, tz: str = TZ) -> Scope:
