@@ -158,7 +158,7 @@ def li_publishing(posts: DataFrame, scope: Scope, media_types=None) -> DataFrame
     daily = p.groupBy("linkedin_id", "day").agg(
         F.count(F.lit(1)).alias("posts"), F.sum(z("impressions")).alias("impressions"),
         F.sum(engagement()).alias("engagement"))
-    grid = _grid(_accounts(scope, (p, "linkedin_id")), "linkedin_id", scope.start, scope.end,
+    grid = _grid(_accounts(scope, (daily, "linkedin_id")), "linkedin_id", scope.start, scope.end,
                  "day").withColumnRenamed("bucket", "day")
     out = grid.join(daily, ["linkedin_id", "day"], "left").select(
         "linkedin_id", "day", *[z(c).cast("bigint").alias(c)

@@ -141,7 +141,7 @@ def tiktok_summary(posts: DataFrame, insights: DataFrame, scope: Scope) -> DataF
                                ("total_following_count", "total_following_count")]
                   for p in ("current", "previous")]
     gauges = ins.groupBy("tiktok_id").agg(*gauge_aggs)
-    accounts = _accounts(scope, (peaks, "tiktok_id"), (ins, "tiktok_id")).withColumnRenamed(
+    accounts = _accounts(scope, (post_totals, "tiktok_id"), (gauges, "tiktok_id")).withColumnRenamed(
         "account_id", "tiktok_id")
     wide = accounts.join(post_totals, "tiktok_id", "left").join(gauges, "tiktok_id", "left")
     metrics = [*post_measures, "total_follower_count", "total_following_count"]
@@ -175,7 +175,7 @@ def tiktok_follower_trend(insights: DataFrame, scope: Scope, grain: str = "auto"
     per = _gauge_buckets(rows, "tiktok_id", "inserted_at",
                          ["total_follower_count", "total_video_views"], scope, grain)
     first, last = _bucket_bounds(scope, grain, seed_day)
-    accounts = _accounts(scope, (rows, "tiktok_id"))
+    accounts = _accounts(scope, (per, "tiktok_id"))
     grid = _grid(accounts, "tiktok_id", first, last, grain)
     filled = grid.join(per, ["tiktok_id", "bucket"], "left")
     w = (Window.partitionBy("tiktok_id").orderBy("bucket")
@@ -205,7 +205,7 @@ def tiktok_publishing(posts: DataFrame, scope: Scope) -> DataFrame:
         F.sum(z("comments_count")).alias("comments"), F.sum(z("share_count")).alias("shares"),
         F.sum(z("engagement_count")).alias("engagements"),
         F.round(F.avg("engagement_rate"), 2).alias("engagement_rate"))
-    grid = _grid(_accounts(scope, (peaks, "tiktok_id")), "tiktok_id", scope.start, scope.end, "day")
+    grid = _grid(_accounts(scope, (daily, "tiktok_id")), "tiktok_id", scope.start, scope.end, "day")
     out = grid.join(daily, ["tiktok_id", "bucket"], "left")
     counts = ["posts", "views", "likes", "comments", "shares", "engagements"]
     return out.select("tiktok_id", "bucket",
@@ -223,7 +223,7 @@ def tiktok_engagement_trend(posts: DataFrame, scope: Scope, grain: str = "auto")
         F.sum(z("like_count")).alias("likes"), F.sum(z("comments_count")).alias("comments"),
         F.sum(z("share_count")).alias("shares"))
     first, last = _bucket_bounds(scope, grain)
-    grid = _grid(_accounts(scope, (peaks, "tiktok_id")), "tiktok_id", first, last, grain)
+    grid = _grid(_accounts(scope, (per, "tiktok_id")), "tiktok_id", first, last, grain)
     filled = grid.join(per, ["tiktok_id", "bucket"], "left").select(
         "tiktok_id", "bucket",
         *[F.greatest(z(c), F.lit(0)).cast("bigint").alias(c) for c in ["likes", "comments", "shares"]])
@@ -315,7 +315,7 @@ def twitter_summary(tweets: DataFrame, insights: DataFrame, scope: Scope) -> Dat
                  for c in profile_cols for p in ("current", "previous")]
     names = latest.groupBy("twitter_id").agg(
         F.max_by("p.name", F.col("period") == "current").alias("name"), *prof_aggs)
-    accounts = _accounts(scope, (peaks, "twitter_id"), (prof, "twitter_id")).withColumnRenamed(
+    accounts = _accounts(scope, (tweet_totals, "twitter_id"), (names, "twitter_id")).withColumnRenamed(
         "account_id", "twitter_id")
     wide = accounts.join(names, "twitter_id", "left").join(tweet_totals, "twitter_id", "left")
     metrics = [*profile_cols, *tweet_measures]
@@ -337,7 +337,7 @@ def twitter_engagement_trend(tweets: DataFrame, scope: Scope) -> DataFrame:
                 "like_count", "bookmark_count", "quote_count"]
     daily = peaks.groupBy("twitter_id", F.col("day").alias("bucket")).agg(
         F.count(F.lit(1)).alias("tweet_count"), *[F.sum(z(c)).alias(c) for c in measures])
-    grid = _grid(_accounts(scope, (peaks, "twitter_id")), "twitter_id", scope.start, scope.end,
+    grid = _grid(_accounts(scope, (daily, "twitter_id")), "twitter_id", scope.start, scope.end,
                  "day")
     out = grid.join(daily, ["twitter_id", "bucket"], "left")
     return out.select("twitter_id", "bucket",
@@ -356,7 +356,7 @@ def twitter_follower_trend(insights: DataFrame, scope: Scope) -> DataFrame:
     version = F.struct("saving_time", "ingest_seq")
     daily = rows.groupBy("twitter_id", local_date("saving_time", scope.tz).alias("bucket")).agg(
         F.max_by(F.struct("followers_count", "following_count"), version).alias("p"))
-    grid = _grid(_accounts(scope, (rows, "twitter_id")), "twitter_id", scope.start, scope.end,
+    grid = _grid(_accounts(scope, (daily, "twitter_id")), "twitter_id", scope.start, scope.end,
                  "day")
     filled = grid.join(daily, ["twitter_id", "bucket"], "left")
     w = (Window.partitionBy("twitter_id").orderBy("bucket")
