@@ -114,8 +114,10 @@ class Encoder:
         return pieces[0]
 
 
-#: The encoder of a Python worker, kept from task to task.
-worker_encoder = lru_cache(maxsize=1)(Encoder)
+@lru_cache(maxsize=1)
+def worker_encoder(spec: str) -> Encoder:
+    """The encoder of a Python worker, kept from task to task."""
+    return Encoder(spec)
 
 
 def backwards(tokens: Tokens) -> Tokens:

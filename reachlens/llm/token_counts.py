@@ -53,8 +53,10 @@ class PieceTable:
         return sum(map(mul, map(self.pieces.__getitem__, frequencies), frequencies.values()))
 
 
-#: The table of a Python worker, kept from task to task.
-worker_table = lru_cache(maxsize=1)(PieceTable)
+@lru_cache(maxsize=1)
+def worker_table(spec: str, most: int) -> PieceTable:
+    """The table of a Python worker, kept from task to task."""
+    return PieceTable(spec, most)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024,
