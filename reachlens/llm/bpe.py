@@ -144,7 +144,7 @@ def digest(ids: bytes, text: str) -> tuple[int, str, str]:
             hashlib.sha256(text.encode("utf-8")).hexdigest())
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, piece_chars: int = 32_768) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, piece_chars: int = 65_536) -> DataFrame:
     """Per document: doc_id, n_tokens, ids_sha256 (of the ids as little-endian
     unsigned 32-bit integers) and decoded_sha256 (of the decoded text in UTF-8).
 
