@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reachlens.llm import (bpe, decontamination, licenses, lines, quality, repeats, simhash, token_counts, toxicity,
                            warc)
+from reachlens.llm.session import shared_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,8 +37,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written as compressed WARC archives and read back."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="reachlens-")
-    archive = warc.new_folder(shared)
+    archive = warc.new_folder(shared_folder(spark))
     warc.write_archives(_table(spark, folder, "pages"), archive)
     return warc.read_archives(spark, archive).drop("payload")
 

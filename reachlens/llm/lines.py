@@ -6,8 +6,8 @@ most ``max_bits`` bits agree in one of ``max_bits + 1`` blocks, so candidates me
 in a join on block values; their edit similarity decides. Of every connected group
 of lines the first occurrence stays.
 
-All of it is DataFrame code: the 64 bit counters of a SimHash are packed four to a
-number and summed in one pass over the words.
+All of it is DataFrame code: the 63 bit counters of a SimHash are packed three to a
+number and summed by one aggregation over the words, combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -18,47 +18,47 @@ from pyspark.sql import functions as F
 from reachlens.llm.graph import components
 from reachlens.llm.session import cut_lineage
 
-#: Lowest bit of each of the four 16-bit counters in a number.
-LANES = 0x0001000100010001
-COUNTER = 0xFFFF
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
-def simhash(words: Column) -> Column:
-    """Bit b of the result is set if it is set in over half of the words' hashes.
+#: Lowest bit of each of the three counters in a number.
+LOWEST = 1 | 1 << 21 | 1 << 42
 
-    Counters hold up to 65,535 words."""
-    def add(sums: Column, word: Column) -> Column:
-        return F.struct(*((sums[f"s{i}"] + F.shiftrightunsigned(word, i).bitwiseAND(F.lit(LANES))).alias(f"s{i}")
-                          for i in range(16)))
 
-    def vote(sums: Column) -> Column:
-        bits = F.lit(0).cast("long")
-        for i in range(16):
-            for lane in range(4):
-                count = F.shiftrightunsigned(sums[f"s{i}"], 16 * lane).bitwiseAND(F.lit(COUNTER))
-                bits = bits.bitwiseOR(F.when(2 * count > sums["n"], F.shiftleft(F.lit(1).cast("long"), 16 * lane + i))
-                                      .otherwise(F.lit(0).cast("long")))
-        return bits
+def counters(word: Column) -> list[Column]:
+    """Sums over words: number i counts bits i, i + 21 and i + 42 of their hashes,
+    21 bits apart, enough for lines of a million words."""
+    return [F.sum(F.shiftrightunsigned(word, i).bitwiseAND(F.lit(LOWEST))).alias(f"s{i}") for i in range(21)]
 
-    zero = F.struct(*(F.lit(0).cast("long").alias(f"s{i}") for i in range(16)))
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return F.aggregate(hashes, zero, add, lambda sums: vote(sums.withField("n", F.size(words))))
+
+def votes(words: Column) -> Column:
+    """Bit b of 63 is set if it is set in over half of the words' hashes.
+
+    What a counter lacks to one more than half of the words is added in such a way that
+    its highest bit tells."""
+    lacking = ((1 << 20) - 1 - F.floor(words / 2)) * LOWEST
+    bits = F.lit(0).cast("long")
+    for i in range(21):
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.col(f"s{i}") + lacking, 20).bitwiseAND(F.lit(LOWEST)), i))
+    return bits
 
 
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, copy, place, line, bits) for every line of at least ``min_words`` words."""
-    split = (docs.select("doc_id", F.hash("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "text"))
-             .select("doc_id", "copy", "place",
-                     F.array_remove(F.split(F.lower("text"), BLANKS), "").alias("words"))
-             .where(F.size("words") >= min_words))
-    bits = F.when(F.size("words") <= COUNTER, simhash(F.col("words")))
-    return split.select("doc_id", "copy", "place", F.xxhash64("words").alias("line"), bits.alias("bits"))
+    texts = docs.select("doc_id", F.hash("text").alias("copy"), F.split(F.lower("text"), "\n").alias("lines"))
+    lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text"))
+    # exploding an array of one keeps Spark from splitting a line again for each use of its words
+    words = F.explode(F.array(F.array_remove(F.split("text", BLANKS), ""))).alias("words")
+    split = lines.select("doc_id", "copy", "place", words).where(F.size("words") >= min_words)
+    hashes = (split.select("doc_id", "copy", "place", F.xxhash64("words").alias("line"), F.explode("words").alias("word"))
+              .withColumn("word", F.xxhash64("word")))
+    summed = hashes.groupBy("doc_id", "copy", "place", "line").agg(F.count("*").alias("n"), *counters(F.col("word")))
+    return summed.select("doc_id", "copy", "place", "line", F.when(F.col("n") < 1 << 20, votes(F.col("n"))).alias("bits"))
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
     """Links (a, b) between different lines whose edit similarity is high enough."""
-    edges = [round(64 * i / (max_bits + 1)) for i in range(max_bits + 2)]
+    edges = [round(63 * i / (max_bits + 1)) for i in range(max_bits + 2)]
     blocks = F.array(*(F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
                        for low, high in zip(edges, edges[1:])))
     keyed = (distinct.where("bits is not null").select("line", "bits", F.posexplode(blocks).alias("block", "value"))
@@ -75,9 +75,10 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
               .toDF("id", "number", "lines"))
     texts = docs.select("doc_id", F.hash("text").alias("copy"), "text")
     found = (texts.join(places, texts["doc_id"].eqNullSafe(places["id"]) & (texts["copy"] == places["number"]))
-             .select(F.split("text", "\n").alias("all"), F.explode("lines").alias("one"))
-             .select(F.col("one.line").alias("line"),
-                     F.regexp_replace(F.trim(F.lower(F.get("all", F.col("one.place")))), BLANKS, " ").alias("text"))
+             .select("lines", F.explode(F.array(F.split("text", "\n"))).alias("all"))
+             .select(F.inline(F.transform("lines", lambda one: F.struct(
+                 one["line"].alias("line"), F.get("all", one["place"]).alias("text")))))
+             .select("line", F.regexp_replace(F.trim(F.lower("text")), BLANKS, " ").alias("text"))
              .dropDuplicates(["line"]))
     longest = F.greatest(F.char_length("text_a"), F.char_length("text_b"))
     allowed = F.floor((1 - similarity) * longest + 1e-9).cast("int")
@@ -95,8 +96,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 3, similari
     a document of smaller doc_id or earlier in the same one, or is connected to such
     a line through similar ones; shorter lines stay. ``n_chars`` follows the text
     where there is such a column. A null text stays null with no lines. Rows that
-    repeat a doc_id and its text are treated alike. Lines of over 65,535 words are
-    compared as a whole only.
+    repeat a doc_id and its text are treated alike. Lines of over a million words
+    are compared as a whole only.
     """
     lines = cut_lineage(line_table(docs, min_words))
     distinct = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place", "copy")).alias("first"),

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all executors share.
+
+    Only a session without that setting (a local run) gets a temporary folder."""
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    return found.rstrip("/") if found else tempfile.mkdtemp(prefix="reachlens-")
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and store it below ``spark.checkpoint.dir``, which
-    all executors share, so that a lost executor costs no recomputation.
-
-    Only a session without that setting (a local run) gets a temporary folder.
-    """
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        root = context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="reachlens-")
-        context.setCheckpointDir(root)
-    return frame.checkpoint()
+    """Compute ``frame`` once, store it as a table in the shared folder and read that,
+    so that a lost executor costs no recomputation."""
+    folder = f"{shared_folder(frame.sparkSession)}/step-{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def sampled(frame: DataFrame, key: str, rows: int) -> DataFrame:
