@@ -1,6 +1,6 @@
 """Removal of lines that repeat, or nearly repeat, a line seen elsewhere.
 
-Lines are normalised (lower case, single blanks) and equal ones collapse by hash.
+Lines are normalised (lower case, no outer blanks) and equal ones collapse by hash.
 Each distinct line gets a SimHash of its words. Lines whose SimHashes differ in at
 most ``max_bits`` bits agree in one of ``max_bits + 1`` blocks, so candidates meet
 in a join on block values; their edit similarity decides. Of every connected group
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reachlens.llm.graph import components
 from reachlens.llm.session import cut_lineage
 
-BLANKS = r"[\x20\x09-\x0D]+"
 
 
 #: Lowest bit of each of the three counters in a number.
@@ -47,13 +46,12 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, copy, place, line, bits) for every line of at least ``min_words`` words."""
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.split(F.lower("text"), "\n").alias("lines"))
     lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text"))
-    # exploding an array of one keeps Spark from splitting a line again for each use of its words
-    words = F.explode(F.array(F.array_remove(F.split("text", BLANKS), ""))).alias("words")
-    split = lines.select("doc_id", "copy", "place", words).where(F.size("words") >= min_words)
-    hashes = (split.select("doc_id", "copy", "place", F.xxhash64("words").alias("line"), F.explode("words").alias("word"))
-              .withColumn("word", F.xxhash64("word")))
-    summed = hashes.groupBy("doc_id", "copy", "place", "line").agg(F.count("*").alias("n"), *counters(F.col("word")))
-    return summed.select("doc_id", "copy", "place", "line", F.when(F.col("n") < 1 << 20, votes(F.col("n"))).alias("bits"))
+    words = (lines.select("doc_id", "copy", "place", F.xxhash64(F.trim("text")).alias("line"),
+                          F.explode(F.split("text", " ")).alias("word"))
+             .where("word <> ''").withColumn("word", F.xxhash64("word")))
+    summed = words.groupBy("doc_id", "copy", "place", "line").agg(F.count("*").alias("n"), *counters(F.col("word")))
+    return summed.where(F.col("n") >= min_words).select(
+        "doc_id", "copy", "place", "line", F.when(F.col("n") < 1 << 20, votes(F.col("n"))).alias("bits"))
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
@@ -65,6 +63,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
              .repartition("block", "value"))
     left = keyed.select("block", "value", F.col("line").alias("a"), F.col("bits").alias("bits_a"))
     right = keyed.select("block", "value", F.col("line").alias("b"), F.col("bits").alias("bits_b"))
+    right = right.hint("shuffle_hash")
     close = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits
     pairs = cut_lineage(left.join(right, ["block", "value"]).where((F.col("a") < F.col("b")) & close)
                         .select("a", "b").distinct())
@@ -78,7 +77,7 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
              .select("lines", F.explode(F.array(F.split("text", "\n"))).alias("all"))
              .select(F.inline(F.transform("lines", lambda one: F.struct(
                  one["line"].alias("line"), F.get("all", one["place"]).alias("text")))))
-             .select("line", F.regexp_replace(F.trim(F.lower("text")), BLANKS, " ").alias("text"))
+             .select("line", F.trim(F.lower("text")).alias("text"))
              .dropDuplicates(["line"]))
     longest = F.greatest(F.char_length("text_a"), F.char_length("text_b"))
     allowed = F.floor((1 - similarity) * longest + 1e-9).cast("int")

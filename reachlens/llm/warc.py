@@ -94,7 +94,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100, level:
 
     some = sampled(pages.select("page_id", "url", F.substring(html, 1, 20_000).alias("html")), "page_id", examples).collect()
     trained = make_dictionary([record(*row[:2], row.html.encode(), 64 * "0", None, date) for row in some], dictionary_bytes)
-    raw = trained.as_bytes()
+    raw = trained.as_bytes().replace(SEPARATOR, b"." * len(SEPARATOR))
     kind = zstandard.DICT_TYPE_FULLDICT if trained.dict_id() else zstandard.DICT_TYPE_RAWCONTENT
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
