@@ -3,8 +3,10 @@
 Lines are normalised (lower case, no outer blanks) and equal ones collapse by hash.
 Each distinct line gets a SimHash of its words. Lines whose SimHashes differ in at
 most ``max_bits`` bits agree in one of ``max_bits + 1`` blocks, so candidates meet
-in a join on block values; their edit similarity decides. Of every connected group
-of lines the first occurrence stays.
+in a join on block values; their edit similarity decides. Lines with the same SimHash
+are represented by one of them, with which the others are compared, so that a line
+with thousands of variants doesn't make millions of pairs. Of every connected group of
+lines the first occurrence stays.
 
 All of it is DataFrame code: the 63 bit counters of a SimHash are packed three to a
 number and summed by one aggregation over the words, combined before the shuffle.
@@ -59,14 +61,14 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
     edges = [round(63 * i / (max_bits + 1)) for i in range(max_bits + 2)]
     blocks = F.array(*(F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
                        for low, high in zip(edges, edges[1:])))
-    keyed = (distinct.where("bits is not null").select("line", "bits", F.posexplode(blocks).alias("block", "value"))
-             .repartition("block", "value"))
-    left = keyed.select("block", "value", F.col("line").alias("a"), F.col("bits").alias("bits_a"))
-    right = keyed.select("block", "value", F.col("line").alias("b"), F.col("bits").alias("bits_b"))
-    right = right.hint("shuffle_hash")
+    heads = distinct.where("bits is not null").groupBy("bits").agg(F.min("line").alias("head"))
+    equal = distinct.join(heads, "bits").where("line <> head").select(F.col("head").alias("a"), F.col("line").alias("b"))
+    keyed = heads.select("head", "bits", F.posexplode(blocks).alias("block", "value")).repartition("block", "value")
+    left = keyed.select("block", "value", F.col("head").alias("a"), F.col("bits").alias("bits_a"))
+    right = keyed.select("block", "value", F.col("head").alias("b"), F.col("bits").alias("bits_b")).hint("shuffle_hash")
     close = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits
-    pairs = cut_lineage(left.join(right, ["block", "value"]).where((F.col("a") < F.col("b")) & close)
-                        .select("a", "b").distinct())
+    near = left.join(right, ["block", "value"]).where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    pairs = cut_lineage(equal.unionByName(near))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     places = (distinct.join(wanted, "line").select("line", "first.*")

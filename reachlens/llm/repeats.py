@@ -96,6 +96,15 @@ def _settle(hashes: np.ndarray, order: np.ndarray, place: np.ndarray,
     return keys, known
 
 
+def _covering(at: np.ndarray, text: np.ndarray, known: np.ndarray, width: int) -> np.ndarray:
+    """Drop windows known to be repeated whose words others of the same run cover: the
+    first and last of a run stay, and those ``width`` apart in between."""
+    joined = known[1:] & known[:-1] & (at[1:] == at[:-1] + 1) & (text[1:] == text[:-1])
+    begins, ends = np.r_[True, ~joined][:len(at)], np.r_[~joined, True][:len(at)]
+    run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
+    return ~known | begins | ends | ((np.arange(len(at)) - run) % width == 0)
+
+
 def repeated_windows(docs: DataFrame, shortest: int, doublings: int) -> DataFrame:
     """(doc_id, copy, places): starts of the windows that also start earlier."""
     width, kind = shortest << doublings, docs.schema["doc_id"].dataType.simpleString()
@@ -115,6 +124,9 @@ def repeated_windows(docs: DataFrame, shortest: int, doublings: int) -> DataFram
                 text = found.text[at]
                 order = pc.rank(batch["doc_id"], null_placement="at_start", tiebreaker="min").to_numpy()
                 keys, known = _settle(found.hashes[at], order[text], found.place[at], number == doublings)
+                if number == doublings:
+                    needed = _covering(at, text, known, width)
+                    at, text, keys, known = at[needed], text[needed], keys[needed], known[needed]
                 rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), pa.array(known), batch["doc_id"].take(rows),
@@ -143,7 +155,7 @@ def _joined(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
     return docs.join(places, same, how).select("doc_id", "copy", "text", "places")
 
 
-def remove_repeats(docs: DataFrame, shortest: int = 5, doublings: int = 2) -> DataFrame:
+def remove_repeats(docs: DataFrame, shortest: int = 10, doublings: int = 1) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, kept_sha256 and kept_text.
 
     Words are separated by ASCII white space. Windows have ``shortest`` times two
