@@ -233,7 +233,8 @@ def write_mentions_csv(rows: DataFrame, path: str) -> None:
     """Write the export as one CSV file set with a header; values containing
     commas, quotes or new lines are quoted and escaped."""
     (rows.write.mode("overwrite").option("header", True).option("quoteAll", True)
-     .option("escape", '"').option("multiLine", True).csv(path))
+     .option("escape", '"').option("multiLine", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_mentions_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -48,15 +48,15 @@ def parse_insights(payloads: DataFrame) -> DataFrame:
 
     def action(kind: str) -> Column:
         hit = F.filter(p.getField("actions"), lambda a: a.getField("action_type") == kind)
-        return _number(F.try_element_at(hit, F.lit(1)).getField("value")).cast("bigint")
+        return _number(F.try_element_at(hit, F.lit(1)).getField("value")).try_cast("bigint")
 
     return rows.select(
         *[p.getField(c).alias(c) for c in ["account_id", "campaign_id", "adset_id", "ad_id"]],
-        F.to_date(p.getField("date_start")).alias("insights_date"),
+        p.getField("date_start").try_cast("date").alias("insights_date"),
         F.col("ingested_at").alias("inserted_at"), "ingest_seq",
         p.getField("ad_name").alias("ad_name"), p.getField("campaign_name").alias("campaign_name"),
         _number(p.getField("spend")).alias("spend"),
-        *[_number(p.getField(c)).cast("bigint").alias(c) for c in COUNTS],
+        *[F.coalesce(_number(p.getField(c)).try_cast("bigint"), F.lit(0)).alias(c) for c in COUNTS],
         *[action(k).alias(col) for k, col in ACTIONS.items()],
         *[_number(p.getField(c)).alias(c) for c in RATIOS])
 

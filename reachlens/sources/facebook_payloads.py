@@ -48,7 +48,7 @@ def _insight(p: Column, name: str) -> Column:
     """First value of the named insight as a number (null when absent)."""
     hit = F.filter(p.getField("insights").getField("data"), lambda m: m.getField("name") == name)
     value = F.try_element_at(hit, F.lit(1)).getField("values")
-    return F.try_element_at(value, F.lit(1)).getField("value").try_cast("double").cast("bigint")
+    return F.try_element_at(value, F.lit(1)).getField("value").try_cast("double").try_cast("bigint")
 
 
 def media_type(p: Column) -> Column:
@@ -176,7 +176,7 @@ def parse_page_insights(payloads: DataFrame) -> DataFrame:
         "page_id", "ingested_at", "ingest_seq", "name", F.col("v.value").alias("value"),
         (F.try_to_timestamp(F.col("v.end_time")) - F.expr("INTERVAL 1 DAY")).alias("day_start"))
     aggs = [F.max(F.when(F.col("name") == m, F.col("value").try_cast("double")))
-            .cast("bigint").alias(m) for m in PAGE_NUMBERS]
+            .try_cast("bigint").alias(m) for m in PAGE_NUMBERS]
     aggs += [F.max(F.when(F.col("name") == m, F.col("value"))).alias(f"_{m}")
              for m in PAGE_BREAKDOWNS]
     wide = values.filter(F.col("day_start").isNotNull()).groupBy(

@@ -33,7 +33,7 @@ TAG = r"#([\p{L}\p{N}_]+)"
 def _metric(p: Column, name: str) -> Column:
     hit = F.filter(p.getField("insights").getField("data"), lambda m: m.getField("name") == name)
     first = F.try_element_at(F.try_element_at(hit, F.lit(1)).getField("values"), F.lit(1))
-    return first.getField("value").try_cast("double").cast("bigint")
+    return first.getField("value").try_cast("double").try_cast("bigint")
 
 
 def caption_hashtags(caption: Column) -> Column:
@@ -98,7 +98,7 @@ def parse_account_insights(payloads: DataFrame) -> DataFrame:
         (F.try_to_timestamp(F.col("v.end_time")) - F.expr("INTERVAL 1 DAY")).alias("day_start"))
     keys = ["instagram_id", "day_start", "ingested_at", "ingest_seq", *PROFILE_COUNTS]
     wide = values.filter(F.col("day_start").isNotNull()).groupBy(*keys).agg(
-        *[F.max(F.when(F.col("name") == m, F.col("value").try_cast("double"))).cast("bigint")
+        *[F.max(F.when(F.col("name") == m, F.col("value").try_cast("double"))).try_cast("bigint")
           .alias(m) for m in ACCOUNT_NUMBERS],
         *[F.max(F.when(F.col("name") == m, F.col("value"))).alias(f"_{m}")
           for m in ACCOUNT_BREAKDOWNS])

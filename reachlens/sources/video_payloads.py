@@ -37,7 +37,7 @@ def _metric(p: Column, name: str) -> Column:
     hit = F.filter(p.getField("video_insights").getField("data"),
                    lambda m: m.getField("name") == name)
     first = F.try_element_at(F.try_element_at(hit, F.lit(1)).getField("values"), F.lit(1))
-    return first.getField("value").try_cast("double").cast("bigint")
+    return first.getField("value").try_cast("double").try_cast("bigint")
 
 
 def parse_videos(payloads: DataFrame) -> DataFrame:
