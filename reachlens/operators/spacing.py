@@ -2,40 +2,32 @@
 last kept one, and so on (the 48-hour rule for repeated mention texts).
 
 Kept items form a chain: after a kept item at time t, the next kept item is
-the first one arriving at or after t + gap. The chain is a recurrence, so it
-is computed in one of two ways:
-
-* groups up to ``big_group`` items are walked in arrival order inside one
-  task each (``applyInPandas`` over the arrival keys only);
-* larger groups are never gathered: every item gets the position of its
-  successor candidate ("first arrival at or after my time + gap") from a
-  range-partitioned merge of items and shifted probes, and the chain from
-  the group's first item is found by pointer doubling (a logarithmic number
-  of joins keyed by group and position, which spread any group evenly).
-
-The large-group path cuts lineage each round with ``checkpoint()``, under
-the session's ``spark.checkpoint.dir``.
+the first one arriving at or after t + gap. Groups whose items all arrive
+within one gap keep their first item. For all others every item gets the
+position of its successor ("first arrival at or after my time + gap") from a
+range-partitioned merge of items and shifted probes, and the chain from the
+group's first item is found by pointer doubling: a number of joins that grows
+with the logarithm of the chain's length, keyed by group and position, which
+spreads any group evenly. No group is ever gathered in one task.
+
+Steps are stored with ``checkpoint()`` under the session's
+``spark.checkpoint.dir``; a session without one gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 from datetime import timedelta
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BIG_GROUP = 200_000
-
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            raise RuntimeError("spark.checkpoint.dir is not set on the session")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None)
+                            or tempfile.mkdtemp(prefix="reachlens-"))
 
 
 def positions(df: DataFrame, key: str, order: list[str], name: str = "pos") -> DataFrame:
@@ -56,23 +48,9 @@ def positions(df: DataFrame, key: str, order: list[str], name: str = "pos") -> D
             .drop("_pid", "_local", "_off"))
 
 
-def _walk(gap_us: int, order: list[str], time_col: str):
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        keep, last = [], None
-        for t in pdf[time_col]:
-            us = pd.Timestamp(t).value // 1000
-            ok = last is None or us - last >= gap_us
-            keep.append(ok)
-            if ok:
-                last = us
-        return pdf[keep]
-    return walk
-
-
-def _chain_large(items: DataFrame, key: str, order: list[str], time_col: str,
-                 gap: timedelta) -> DataFrame:
-    """The chain for large groups by successor positions and pointer doubling."""
+def _chain(items: DataFrame, key: str, order: list[str], time_col: str,
+           gap: timedelta) -> DataFrame:
+    """The kept items by successor positions and pointer doubling."""
     ranked = positions(items, key, order, "rank")
     sizes = ranked.groupBy(key).agg(F.max("rank").alias("n"))
     # Merge items (kind 1) with probes at time + gap (kind 0); a probe sorts
@@ -107,26 +85,19 @@ def _chain_large(items: DataFrame, key: str, order: list[str], time_col: str,
         .drop("rank")
 
 
-def keep_spaced(items: DataFrame, key: str, order: list[str], time_col: str, gap: timedelta,
-                big_group: int = BIG_GROUP) -> DataFrame:
+def keep_spaced(items: DataFrame, key: str, order: list[str], time_col: str,
+                gap: timedelta) -> DataFrame:
     """Rows of ``items`` kept by the spacing rule within each ``key``.
 
     ``order`` is the arrival order (time first, then unique tie-breakers);
-    only ``key`` and ``order`` columns are used and returned.
+    only ``key`` and ``order`` columns are used and returned, and they are
+    computed once.
     """
-    keys = items.select(key, *order)
-    # One row per group; kept in memory (spilling to disk) because the
-    # choice of path below looks at it before the plan runs.
-    sizes = keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    single = keys.join(sizes.filter("_n = 1"), key, "left_semi")
-    small = keys.join(sizes.filter((F.col("_n") > 1) & (F.col("_n") <= big_group)), key,
-                      "left_semi")
-    gap_us = int(gap.total_seconds() * 1_000_000)
-    walked = small.groupBy(key).applyInPandas(_walk(gap_us, order, time_col), keys.schema)
-    out = single.unionByName(walked)
-    large_keys = sizes.filter(F.col("_n") > big_group)
-    if large_keys.limit(1).count() > 0:
-        large = keys.join(large_keys, key, "left_semi")
-        out = out.unionByName(_chain_large(large, key, order, time_col, gap))
-    return out
+    _ensure_checkpoint_dir(items)
+    keys = items.select(key, *order).checkpoint()
+    groups = keys.groupBy(key).agg(F.min(F.struct(*order)).alias("first"),
+                                   F.max(time_col).alias("last"))
+    spread = F.col("last") >= F.col(f"first.{time_col}") + F.lit(gap)
+    firsts = groups.filter(~F.coalesce(spread, F.lit(False))).select(key, "first.*")
+    rest = keys.join(groups.filter(spread).select(key), key, "left_semi")
+    return firsts.unionByName(_chain(rest, key, order, time_col, gap))

@@ -1,5 +1,4 @@
-"""The spacing rule: a group walked in one task and the same group through
-the distributed large-group path give the same kept rows."""
+"""The spacing rule keeps the same rows as a walk over each group in arrival order."""
 
 from __future__ import annotations
 
@@ -34,18 +33,17 @@ def test_example_hours_0_47_49(spark):
     t0 = dt.datetime(2024, 1, 1)
     rows = [("h", t0, 1, 0), ("h", t0 + dt.timedelta(hours=47), 2, 0),
             ("h", t0 + dt.timedelta(hours=49), 3, 0)]
-    for big in (1, 10):
-        got = {tuple(r) for r in keep_spaced(_frame(spark, rows), "content_hash", ORDER,
-                                             "ingested_at", GAP, big_group=big).collect()}
-        assert {r[2] for r in got} == {1, 3}
+    got = keep_spaced(_frame(spark, rows), "content_hash", ORDER, "ingested_at", GAP).collect()
+    assert {r.ingest_seq for r in got} == {1, 3}
 
 
-def test_large_path_matches_walk(spark):
+def test_groups_of_all_sizes_match_walk(spark):
     rnd = random.Random(7)
     t0 = dt.datetime(2024, 1, 1)
     rows = []
     seq = 0
-    for h, n, span in (("hot", 400, 40 * 24), ("warm", 60, 10 * 24), ("one", 1, 5)):
+    for h, n, span in (("hot", 4000, 40 * 24), ("warm", 60, 10 * 24), ("burst", 50, 24),
+                       ("one", 1, 24)):
         for _ in range(n):
             seq += 1
             # Made-up arrivals: random hours, some exactly equal, to exercise ties.
@@ -53,12 +51,9 @@ def test_large_path_matches_walk(spark):
             rows.append((h, t0 + dt.timedelta(hours=hours), seq, rnd.randrange(3)))
     df = _frame(spark, rows)
     want = _brute(rows)
-    walked = {tuple(r) for r in keep_spaced(df, "content_hash", ORDER, "ingested_at", GAP,
-                                            big_group=10_000).collect()}
-    doubled = {tuple(r) for r in keep_spaced(df, "content_hash", ORDER, "ingested_at", GAP,
-                                             big_group=2).collect()}
-    assert walked == want
-    assert doubled == want
+    got = [tuple(r) for r in keep_spaced(df, "content_hash", ORDER, "ingested_at", GAP).collect()]
+    assert len(got) == len(want)
+    assert set(got) == want
 
 
 def test_budget_cutoff_inside_a_busy_minute(spark):
