@@ -124,6 +124,11 @@ def start_budget_stream(spark: SparkSession, payload_dir: str, topics: DataFrame
             .trigger(**trigger).start())
 
 
+def read_daily_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
+    """The statistics that ``start_daily_stats`` keeps, without emptied days."""
+    return spark.read.parquet(stats_dir).filter("mentions > 0").drop("day_part")
+
+
 def start_daily_stats(spark: SparkSession, stored_dir: str, stats_dir: str,
                       checkpoint_dir: str, files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
@@ -140,17 +145,24 @@ def start_daily_stats(spark: SparkSession, stored_dir: str, stats_dir: str,
     versions = reader.parquet(stored_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        stored = batch.sparkSession.read.schema(SCHEMAS["stored_mentions"]).parquet(stored_dir)
+        session = batch.sparkSession
+        stored = session.read.schema(SCHEMAS["stored_mentions"]).parquet(stored_dir)
+        day = F.to_date("posted_at")
         # A new version may move a mention to another day: recompute the days
         # of every stored version of the mentions this batch touches.
-        keys = batch.select(*MENTION_KEYS).distinct()
-        days = (stored.join(keys, MENTION_KEYS, "left_semi")
-                .select(F.to_date("posted_at").alias("day"))
-                .unionByName(batch.select(F.to_date("posted_at").alias("day"))).distinct())
-        touched = stored.join(F.broadcast(days), F.to_date(stored["posted_at"]) == days["day"],
-                              "left_semi")
-        stats = daily_mention_stats(touched).withColumn("day_part", F.col("day").cast("string"))
-        (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        touched = (stored.join(batch.select(*MENTION_KEYS).distinct(), MENTION_KEYS, "left_semi")
+                   .select(day.alias("touched")).distinct().collect())  # one row per date
+        days = session.createDataFrame(touched, "touched date")
+        # The latest version decides, also when it has left these days.
+        mentions = (stored.join(days, day.eqNullSafe(F.col("touched")), "left_semi")
+                    .select(*MENTION_KEYS).distinct())
+        stats = daily_mention_stats(stored.join(mentions, MENTION_KEYS, "left_semi"))
+        # A day without mentions is written with zeros, which replaces its old partition.
+        counts = {c: 0 for c in stats.columns if c not in ("day", "topic_id", "platform")}
+        rows = (days.join(stats, F.col("touched").eqNullSafe(F.col("day")), "left")
+                .withColumn("day", F.col("touched")).select(*stats.columns).fillna(counts))
+        (rows.withColumn("day_part", F.col("day").cast("string"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day_part").parquet(stats_dir))
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}

@@ -6,13 +6,14 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reachlens.listening.ingest import ingest_mentions
 from reachlens.listening.reports import daily_mention_stats
 from reachlens.listening.topics import admit_within_budget
 from reachlens.listening.payloads import normalize_mentions, route_dead_letters
 from reachlens.sources.tables import read_table
-from reachlens.streaming.mentions import (start_budget_stream, start_daily_stats,
+from reachlens.streaming.mentions import (read_daily_stats, start_budget_stream, start_daily_stats,
                                           start_mention_ingest)
 
 
@@ -92,12 +93,31 @@ def test_daily_stats_stream_matches_batch(spark, mid_dir, scratch_dir):
     _split(src, stored_dir, 3, ["updated_at", "mention_id"], 1, 3)
     start_daily_stats(spark, stored_dir, stats_dir, ckpt, files_per_trigger=1).awaitTermination()
     want = daily_mention_stats(read_table(spark, mid_dir, "stored_mentions"))
-    got = spark.read.parquet(stats_dir).drop("day_part")
+    got = read_daily_stats(spark, stats_dir)
     cols = ["day", "topic_id", "platform", "mentions", "positive", "negative", "neutral",
             "engagement"]
     assert _keys(got, cols) == _keys(want, cols)
 
 
+def test_moved_mentions_leave_their_day(spark, mid_dir, scratch_dir):
+    one = read_table(spark, mid_dir, "stored_mentions").filter("mention_id is not null").limit(1)
+
+    def version(mention, posted, updated):
+        return one.withColumns({"mention_id": F.lit(mention),
+                                "posted_at": F.lit(posted).cast("timestamp"),
+                                "updated_at": F.lit(updated).cast("timestamp")})
+    stored_dir, stats_dir, ckpt = (f"{scratch_dir}/{d}" for d in ("stored", "stats", "ckpt"))
+    # Made-up versions: mention a moves to the next day, b loses its time, c stays.
+    for versions in ([("a", "2024-01-01", "2024-02-01"), ("b", "2024-01-03", "2024-02-01"),
+                      ("c", "2024-01-02", "2024-02-01")],
+                     [("a", "2024-01-02", "2024-02-02"), ("b", None, "2024-02-02")]):
+        for v in versions:
+            version(*v).write.mode("append").parquet(stored_dir)
+        start_daily_stats(spark, stored_dir, stats_dir, ckpt).awaitTermination()
+    got = {str(r.day): r.mentions for r in read_daily_stats(spark, stats_dir).collect()}
+    assert got == {"2024-01-02": 2, "None": 1}
+
+
 def test_post_rollup_stream_matches_batch(spark, mid_dir, scratch_dir):
     from reachlens.plans.overview import daily_post_rollup, write_dated
     from reachlens.streaming.rollups import start_post_rollup
