@@ -18,7 +18,7 @@ VIDEO_SCHEMA = (
 
 # Payload metric names and the columns they fill.
 VIDEO_METRICS = {
-    "fb_reels_total_plays": "play_count",
+    "blue_reels_play_count": "play_count",
     "fb_reels_replay_count": "replay_count",
     "post_video_view_time": "total_time_watched_ms",
     "post_impressions_unique": "impressions_unique",
@@ -40,6 +40,13 @@ def _metric(p: Column, name: str) -> Column:
     return first.getField("value").try_cast("double").try_cast("bigint")
 
 
+def page_post_id(page_id: Column, post_id: Column) -> Column:
+    """Post ids as stored posts have them, with the page in front: ``<page>_<post>``."""
+    post = F.trim(post_id)
+    bare = (page_id != "") & (post != "") & ~F.startswith(post, F.concat(page_id, F.lit("_")))
+    return F.when(bare, F.concat_ws("_", page_id, post)).otherwise(post)
+
+
 def parse_videos(payloads: DataFrame) -> DataFrame:
     """Rows (payload, ingested_at, ingest_seq) to pivoted video rows with a
     ``is_reel`` routing flag."""
@@ -47,7 +54,8 @@ def parse_videos(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.col("p.id"), F.lit("")) != "")
     p = F.col("p")
     out = rows.select(
-        p.getField("page_id").alias("page_id"), p.getField("post_id").alias("post_id"),
+        p.getField("page_id").alias("page_id"),
+        page_post_id(p.getField("page_id"), p.getField("post_id")).alias("post_id"),
         p.getField("id").alias("video_id"),
         F.try_to_timestamp(p.getField("created_time")).alias("created_at"),
         F.col("ingested_at").alias("fetched_at"), "ingest_seq",
