@@ -84,9 +84,10 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
     longest = F.greatest(F.char_length("text_a"), F.char_length("text_b"))
     allowed = F.floor((1 - similarity) * longest + 1e-9).cast("int")
     near = F.abs(F.char_length("text_a") - F.char_length("text_b")) <= allowed
-    distance = F.levenshtein("text_a", "text_b")
+    # looks only at alignments within the limit, and gives -1 beyond it
+    distance = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
     return (pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-            .where(near).where(distance <= allowed).select("a", "b"))
+            .where(near).where(distance >= 0).select("a", "b"))
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 3, similarity: float = 0.8) -> DataFrame:
