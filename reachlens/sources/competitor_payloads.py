@@ -3,8 +3,8 @@ post and page-day rows.
 
 Competitor posts keep hashtags as written in the message (``#`` removed,
 repeats and case kept); the media type comes from the attachments: child
-attachments make a carousel, no attachment means text, otherwise the first
-attachment's type decides, and the status type when the type is unknown.
+attachments make a carousel, no attachment means text, otherwise the status
+type decides, and the first attachment's type where that tells nothing.
 Page payloads become one profile row per fetch keyed by page and UTC day.
 """
 
@@ -49,7 +49,7 @@ def competitor_media_type(p: Column) -> Column:
     no_attachment = first.isNull()
     by_type = _lookup(first.getField("type"), ATTACHMENT_MEDIA)
     return (F.when(has_children, "carousel").when(no_attachment, "text")
-            .otherwise(F.coalesce(by_type, _lookup(p.getField("status_type"), STATUS_MEDIA))))
+            .otherwise(F.coalesce(_lookup(p.getField("status_type"), STATUS_MEDIA), by_type)))
 
 
 def parse_competitor_posts(payloads: DataFrame) -> DataFrame:
