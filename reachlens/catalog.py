@@ -7,8 +7,8 @@ Each job takes (spark, folder) where ``folder`` holds the stored tables as
 from __future__ import annotations
 
 from reachlens.listening import jobs as listening
-from reachlens.plans import (ads, campaigns, competitors, export, facebook, instagram,
-                             maintenance, media, overview)
+from reachlens.plans import (ads, campaigns, competitors, export, facebook, instagram, listings,
+                             maintenance, media, overview, youtube)
 
 JOBS = {
     "fb_post_summary": facebook.fb_post_summary_job,
@@ -89,4 +89,10 @@ JOBS = {
     "append_snapshots": maintenance.append_snapshots_job,
     "stale_media": media.stale_media_job,
     "flatten_series": export.flatten_series_job,
+    "youtube_summary": youtube.youtube_summary_job,
+    "youtube_ranked_videos": youtube.youtube_ranked_videos_job,
+    "youtube_views_trend": youtube.youtube_views_trend_job,
+    "gmb_summary": listings.gmb_summary_job,
+    "gmb_top_keywords": listings.gmb_top_keywords_job,
+    "gmb_review_summary": listings.gmb_review_summary_job,
 }

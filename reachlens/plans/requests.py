@@ -22,6 +22,11 @@ def standard_scope(accounts=None, tz: str = TZ) -> Scope:
     return Scope(accounts, START, END, tz)
 
 
+def comparison_scope() -> Scope:
+    """A range in UTC that covers the stored tables together with the period before it."""
+    return Scope(None, date(2024, 7, 1), END, "UTC")
+
+
 def bind_sql(sql: str) -> str:
     """Fill the standing request into reference SQL.
 
