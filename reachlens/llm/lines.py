@@ -2,8 +2,8 @@
 
 Lines are normalised (lower case, no outer blanks) and equal ones collapse by hash.
 Each distinct line gets a SimHash of its words. Lines whose SimHashes differ in at
-most ``max_bits`` bits agree in one of ``max_bits + 1`` blocks, so candidates meet
-in a join on block values; their edit similarity decides. Lines with the same SimHash
+most ``max_bits`` bits agree in two of ``max_bits + 2`` blocks, so candidates meet
+in a join on pairs of blocks; their edit similarity decides. Lines with the same SimHash
 are represented by one of them, with which the others are compared, so that a line
 with thousands of variants doesn't make millions of pairs. Of every connected group of
 lines the first occurrence stays.
@@ -14,14 +14,16 @@ number and summed by one aggregation over the words, combined before the shuffle
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.llm.graph import components
 from reachlens.llm.session import cut_lineage
 
-
-
+#: Marks that separate words, so that the bars of a table don't outvote what its cells say.
+MARKS = "\t!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Lowest bit of each of the three counters in a number.
 LOWEST = 1 | 1 << 21 | 1 << 42
 
@@ -37,7 +39,7 @@ def votes(words: Column) -> Column:
 
     What a counter lacks to one more than half of the words is added in such a way that
     its highest bit tells."""
-    lacking = ((1 << 20) - 1 - F.floor(words / 2)) * LOWEST
+    lacking = ((1 << 20) - 1 - F.shiftright(words, 1)) * LOWEST
     bits = F.lit(0).cast("long")
     for i in range(21):
         bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.col(f"s{i}") + lacking, 20).bitwiseAND(F.lit(LOWEST)), i))
@@ -47,47 +49,89 @@ def votes(words: Column) -> Column:
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
     """(doc_id, copy, place, line, bits) for every line of at least ``min_words`` words."""
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.split(F.lower("text"), "\n").alias("lines"))
-    lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text"))
-    words = (lines.select("doc_id", "copy", "place", F.xxhash64(F.trim("text")).alias("line"),
-                          F.explode(F.split("text", " ")).alias("word"))
+    # a line is hashed before its words are told apart, so once and not once a word
+    lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text")).select(
+        "doc_id", "copy", "place", F.xxhash64(F.trim("text")).alias("line"), F.split(F.translate("text", MARKS, " " * len(MARKS)), " ").alias("words"))
+    words = (lines.select("doc_id", "copy", "place", "line", F.explode("words").alias("word"))
              .where("word <> ''").withColumn("word", F.xxhash64("word")))
     summed = words.groupBy("doc_id", "copy", "place", "line").agg(F.count("*").alias("n"), *counters(F.col("word")))
     return summed.where(F.col("n") >= min_words).select(
         "doc_id", "copy", "place", "line", F.when(F.col("n") < 1 << 20, votes(F.col("n"))).alias("bits"))
 
 
-def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
-    """Links (a, b) between different lines whose edit similarity is high enough."""
-    edges = [round(63 * i / (max_bits + 1)) for i in range(max_bits + 2)]
-    blocks = F.array(*(F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1))
-                       for low, high in zip(edges, edges[1:])))
-    heads = distinct.where("bits is not null").groupBy("bits").agg(F.min("line").alias("head"))
-    equal = distinct.join(heads, "bits").where("line <> head").select(F.col("head").alias("a"), F.col("line").alias("b"))
-    keyed = heads.select("head", "bits", F.posexplode(blocks).alias("block", "value")).repartition("block", "value")
-    left = keyed.select("block", "value", F.col("head").alias("a"), F.col("bits").alias("bits_a"))
-    right = keyed.select("block", "value", F.col("head").alias("b"), F.col("bits").alias("bits_b")).hint("shuffle_hash")
+def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(bits_a, bits_b) for all SimHashes in ``distinct.bits`` that differ in 1 to ``max_bits`` bits.
+
+    Of ``max_bits + 2`` blocks two at least are equal, so each pair of blocks is a key."""
+    edges = [round(63 * i / (max_bits + 2)) for i in range(max_bits + 3)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    masks = F.array(*(F.lit(a | b).cast("long") for a, b in combinations(blocks, 2)))
+    keyed = distinct.select("bits", F.explode(masks).alias("mask"))
+    a, b = keyed.toDF("bits_a", "mask_a"), keyed.toDF("bits_b", "mask_b").hint("shuffle_hash")
+    same = F.expr("mask_a = mask_b AND bits_a & mask_a = bits_b & mask_b")
     close = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits
-    near = left.join(right, ["block", "value"]).where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
-    pairs = cut_lineage(equal.unionByName(near))
+    return a.join(b, same & (F.col("bits_a") < F.col("bits_b")) & close).select("bits_a", "bits_b").distinct()
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    places = (distinct.join(wanted, "line").select("line", "first.*")
-              .groupBy("doc_id", "copy").agg(F.collect_list(F.struct("line", "place")).alias("lines"))
+
+def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(line, text) of the normalised lines that stand at ``places`` (line, doc_id, place, copy)."""
+    wanted = (places.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("line", "place")).alias("lines"))
               .toDF("id", "number", "lines"))
     texts = docs.select("doc_id", F.hash("text").alias("copy"), "text")
-    found = (texts.join(places, texts["doc_id"].eqNullSafe(places["id"]) & (texts["copy"] == places["number"]))
-             .select("lines", F.explode(F.array(F.split("text", "\n"))).alias("all"))
-             .select(F.inline(F.transform("lines", lambda one: F.struct(
-                 one["line"].alias("line"), F.get("all", one["place"]).alias("text")))))
-             .select("line", F.trim(F.lower("text")).alias("text"))
-             .dropDuplicates(["line"]))
+    return (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["id"]) & (texts["copy"] == wanted["number"]))
+            .select("lines", F.explode(F.array(F.split("text", "\n"))).alias("all"))
+            .select(F.inline(F.transform("lines", lambda one: F.struct(
+                one["line"].alias("line"), F.get("all", one["place"]).alias("text")))))
+            .select("line", F.trim(F.lower("text")).alias("text"))
+            .dropDuplicates(["line"]))
+
+
+def differing(a: Column, b: Column) -> Column:
+    """Array of what is left of two texts without the beginning that they share, found by bisection."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(20))))
+    shared = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= F.char_length(a)) & (F.left(a, at + step) == F.left(b, at + step)), at + step).otherwise(at))
+    return F.get(F.transform(F.array(shared), lambda at: F.array(F.substr(a, at + 1), F.substr(b, at + 1))), F.lit(0))
+
+
+def edits_by_word(a: str, b: str) -> Column:
+    """Edits that turn one text into the other if word i becomes word i: never fewer than
+    the edit distance, and found in a time that grows with the length alone."""
+    words = [F.split(a, " "), F.split(b, " ")]
+    edits = F.zip_with(*words, lambda x, y: F.levenshtein(F.coalesce(x, F.lit("")), F.coalesce(y, F.lit(""))))
+    return F.aggregate(edits, F.abs(F.size(words[0]) - F.size(words[1])), lambda total, one: total + one)
+
+
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose edit similarity is high enough.
+
+    Beginnings and ends that both lines share take no edits and are set aside first, as
+    the time for an edit distance grows with the product of the lengths."""
     longest = F.greatest(F.char_length("text_a"), F.char_length("text_b"))
-    allowed = F.floor((1 - similarity) * longest + 1e-9).cast("int")
-    near = F.abs(F.char_length("text_a") - F.char_length("text_b")) <= allowed
-    # looks only at alignments within the limit, and gives -1 beyond it
-    distance = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed)
-    return (pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-            .where(near).where(distance >= 0).select("a", "b"))
+    left = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .withColumn("allowed", F.floor((1 - similarity) * longest + 1e-9).cast("int"))
+            .where(F.abs(F.char_length("text_a") - F.char_length("text_b")) <= F.col("allowed")))
+    for _ in range(2):  # from the front, then from the back
+        # exploding an array of one computes it once, not at every use
+        rest = F.explode(F.array(differing(F.col("text_a"), F.col("text_b")))).alias("rest")
+        left = left.select("a", "b", "allowed", rest).select(
+            "a", "b", "allowed", F.reverse(F.col("rest")[0]).alias("text_a"), F.reverse(F.col("rest")[1]).alias("text_b"))
+    # beyond the limit, levenshtein gives -1
+    near = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), F.col("allowed")) >= 0
+    return left.where(F.when(edits_by_word("text_a", "text_b") <= F.col("allowed"), True).otherwise(near)).select("a", "b")
+
+
+def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
+    """Links (a, b) between different lines whose edit similarity is high enough."""
+    lines = distinct.where("bits is not null").select("bits", "line")
+    heads = lines.groupBy("bits").agg(F.min("line").alias("head"))
+    close = (close_fingerprints(heads, max_bits).join(heads.toDF("bits_a", "a"), "bits_a")
+             .join(heads.toDF("bits_b", "b"), "bits_b").select("a", "b"))
+    equal = lines.join(heads, "bits").where("line <> head").select(F.col("head").alias("a"), F.col("line").alias("b"))
+    pairs = cut_lineage(close.unionByName(equal))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    texts = cut_lineage(line_texts(docs, distinct.join(wanted, "line").select("line", "first.*")))
+    return similar(pairs, texts, similarity)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -102,8 +146,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 3, similari
     are compared as a whole only.
     """
     lines = cut_lineage(line_table(docs, min_words))
-    distinct = lines.groupBy("line").agg(F.min(F.struct("doc_id", "place", "copy")).alias("first"),
-                                         F.min("bits").alias("bits"))
+    distinct = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place", "copy")).alias("first"),
+                                                     F.min("bits").alias("bits")))
     groups = components(near_lines(docs, distinct, max_bits, similarity)).toDF("line", "component")
     members = distinct.join(groups, "line").select("line", "component", "first")
     heads = members.groupBy("component").agg(F.min("first").alias("head"))

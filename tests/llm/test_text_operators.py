@@ -126,6 +126,30 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     assert got[3].text is None and got[4].text == ""
 
 
+def test_similar_lines_are_those_within_the_edit_distance(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    texts = ["", "a", "the same words here", "the same words there", "same words here", "here the same words",
+             "the sane wörds here", "the same words here the same words here", "x the same words here", "aaaaaaaaab", "aaaaaaaaaa"]
+    held = spark.createDataFrame(list(enumerate(texts)), "line int, text string")
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j)]
+    got = lines.similar(spark.createDataFrame(pairs, "a int, b int"), held, 0.8).collect()
+    expected = [(i, j) for i, j in pairs
+                if distance(texts[i], texts[j]) <= 0.2 * max(len(texts[i]), len(texts[j])) + 1e-9]
+    assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_bars_of_a_table_do_not_make_its_lines_alike(spark):
+    rows = spark.createDataFrame([(i, " | ".join(WORDS[9 * i:9 * i + 9])) for i in range(9)], "doc_id int, text string")
+    assert lines.line_table(rows, 5).select("bits").distinct().count() == 9
+
+
 def test_archives_read_back_and_name_revisits(spark):
     page = "<p>" + "same " * 40
     rows = [(3, "http://a", page), (1, "http://b c\r\n", page), (2, None, None), (4, "u", "small"), (5, "v", "small"),
