@@ -170,7 +170,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     first = distinct.join(groups, "bits")
     smallest = first.groupBy("component").agg(F.min("first").alias("smallest"))
     moved = first.join(smallest, "component").select("bits", "smallest")
-    labels = distinct.join(moved, "bits", "left").select("bits", F.coalesce("smallest", "first").alias("component_id"))
+    # stored, so that both sides of the join below are shuffled for it and Spark can split a fingerprint of many copies
+    labels = cut_lineage(distinct.join(moved, "bits", "left")
+                         .select("bits", F.coalesce("smallest", "first").alias("component_id")))
     return marked.join(labels, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
