@@ -1,12 +1,13 @@
 """Removal of lines that repeat, or nearly repeat, a line seen elsewhere.
 
 Lines are normalised (lower case, no outer blanks) and equal ones collapse by hash.
-Each distinct line gets a SimHash of its words. Lines whose SimHashes differ in at
-most ``max_bits`` bits agree in two of ``max_bits + 2`` blocks, so candidates meet
-in a join on pairs of blocks; their edit similarity decides. Lines with the same SimHash
-are represented by one of them, with which the others are compared, so that a line
-with thousands of variants doesn't make millions of pairs. Of every connected group of
-lines the first occurrence stays.
+Each distinct line gets a SimHash of its words, and its words are dealt to a few classes
+by hash, of which the longest words are its keys. Lines that share a key are candidates
+if their lengths and SimHashes are close; their edit similarity decides. Candidates are
+compared with the first line of their key before they are with each other, and lines
+similar to the same one aren't compared again, so that a line with thousands of variants
+doesn't make millions of comparisons. Of every connected group of lines the first
+occurrence stays.
 
 All of it is DataFrame code: the 63 bit counters of a SimHash are packed three to a
 number and summed by one aggregation over the words, combined before the shuffle.
@@ -14,8 +15,6 @@ number and summed by one aggregation over the words, combined before the shuffle
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,10 @@ from reachlens.llm.session import cut_lineage
 
 #: Marks that separate words, so that the bars of a table don't outvote what its cells say.
 MARKS = "\t!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: White space that a line without content may hold.
+BLANKS = " \t\r\x0b\x0c\xa0\u3000"
+#: Classes of words, each of which gives a line one key.
+CLASSES = 4
 #: Lowest bit of each of the three counters in a number.
 LOWEST = 1 | 1 << 21 | 1 << 42
 
@@ -47,30 +50,25 @@ def votes(words: Column) -> Column:
 
 
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, copy, place, line, bits) for every line of at least ``min_words`` words."""
+    """(doc_id, copy, place, line, chars, bits, key0, key1, ...) for every line of at least ``min_words`` words."""
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.split(F.lower("text"), "\n").alias("lines"))
     # a line is hashed before its words are told apart, so once and not once a word
-    lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text")).select(
-        "doc_id", "copy", "place", F.xxhash64(F.trim("text")).alias("line"), F.split(F.translate("text", MARKS, " " * len(MARKS)), " ").alias("words"))
-    words = (lines.select("doc_id", "copy", "place", "line", F.explode("words").alias("word"))
-             .where("word <> ''").withColumn("word", F.xxhash64("word")))
-    summed = words.groupBy("doc_id", "copy", "place", "line").agg(F.count("*").alias("n"), *counters(F.col("word")))
-    return summed.where(F.col("n") >= min_words).select(
-        "doc_id", "copy", "place", "line", F.when(F.col("n") < 1 << 20, votes(F.col("n"))).alias("bits"))
-
-
-def close_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """(bits_a, bits_b) for all SimHashes in ``distinct.bits`` that differ in 1 to ``max_bits`` bits.
-
-    Of ``max_bits + 2`` blocks two at least are equal, so each pair of blocks is a key."""
-    edges = [round(63 * i / (max_bits + 2)) for i in range(max_bits + 3)]
-    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-    masks = F.array(*(F.lit(a | b).cast("long") for a, b in combinations(blocks, 2)))
-    keyed = distinct.select("bits", F.explode(masks).alias("mask"))
-    a, b = keyed.toDF("bits_a", "mask_a"), keyed.toDF("bits_b", "mask_b").hint("shuffle_hash")
-    same = F.expr("mask_a = mask_b AND bits_a & mask_a = bits_b & mask_b")
-    close = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits
-    return a.join(b, same & (F.col("bits_a") < F.col("bits_b")) & close).select("bits_a", "bits_b").distinct()
+    lines = (texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text"))
+             .where(F.translate("text", BLANKS, "") != "")
+             .select("doc_id", "copy", "place", F.xxhash64(F.trim("text")).alias("line"),
+                     F.char_length(F.trim("text")).alias("chars"), F.split(F.translate("text", MARKS, " " * len(MARKS)), " ").alias("words")))
+    # the first word stays even if empty, for lines of marks alone
+    words = (lines.select("doc_id", "copy", "place", "line", "chars", F.posexplode("words").alias("at", "word"))
+             .where("word <> '' or at = 0")
+             .withColumn("length", F.least(F.char_length("word"), F.lit(127)).cast("long"))
+             .withColumn("word", F.when(F.col("word") != "", F.xxhash64("word"))))
+    longest = F.shiftleft("length", 56).bitwiseOR(F.shiftrightunsigned("word", 8))
+    keys = [F.max(F.when(F.pmod("word", F.lit(CLASSES)) == i, longest)).alias(f"key{i}") for i in range(CLASSES)]
+    summed = words.groupBy("doc_id", "copy", "place", "line", "chars").agg(
+        F.count("word").alias("n"), *counters(F.col("word")), *keys)
+    compared = F.col("n") < 1 << 20
+    return summed.where(F.col("n") >= min_words).select("doc_id", "copy", "place", "line", "chars", F.when(compared, votes(F.col("n"))).alias("bits"),
+                         *(f"key{i}" for i in range(CLASSES)))
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -122,19 +120,29 @@ def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
-    """Links (a, b) between different lines whose edit similarity is high enough."""
-    lines = distinct.where("bits is not null").select("bits", "line")
-    heads = lines.groupBy("bits").agg(F.min("line").alias("head"))
-    close = (close_fingerprints(heads, max_bits).join(heads.toDF("bits_a", "a"), "bits_a")
-             .join(heads.toDF("bits_b", "b"), "bits_b").select("a", "b"))
-    equal = lines.join(heads, "bits").where("line <> head").select(F.col("head").alias("a"), F.col("line").alias("b"))
-    pairs = cut_lineage(close.unionByName(equal))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = cut_lineage(line_texts(docs, distinct.join(wanted, "line").select("line", "first.*")))
-    return similar(pairs, texts, similarity)
-
-
-def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 3, similarity: float = 0.8) -> DataFrame:
+    """Links (a, b) that connect all different lines whose edit similarity is high enough."""
+    keyed = (distinct.where("bits is not null")
+             .select("line", "bits", "chars", F.explode(F.array(*(f"key{i}" for i in range(CLASSES)))).alias("key"))
+             .where("key is not null"))
+    close = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_b"))) <= max_bits)
+             & (F.abs(F.col("chars") - F.col("chars_b")) <= (1 - similarity) * F.greatest("chars", "chars_b") + 1e-9))
+
+    def links(candidates: DataFrame) -> DataFrame:
+        pairs = cut_lineage(candidates.where(close).select(F.col("line").alias("a"), F.col("line_b").alias("b")).distinct())
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+        texts = cut_lineage(line_texts(docs, distinct.join(wanted, "line").select("line", "first.*")))
+        return cut_lineage(similar(pairs, texts, similarity))
+
+    heads = (keyed.groupBy("key").agg(F.min(F.struct("line", "bits", "chars")).alias("head"), F.count("*").alias("n"))
+             .where("n > 1").select("key", *(F.col(f"head.{name}").alias(f"{name}_b") for name in ("line", "bits", "chars"))))
+    to_heads = links(keyed.join(heads, "key").where("line <> line_b"))
+    tops = to_heads.groupBy(F.col("a").alias("line")).agg(F.min("b").alias("top"))
+    known = cut_lineage(keyed.join(tops, "line", "left").withColumn("top", F.least("top", "line")))
+    others = known.select("key", *(F.col(name).alias(f"{name}_b") for name in ("line", "bits", "chars", "top")))
+    return to_heads.unionByName(links(known.join(others, "key").where("line < line_b and top <> top_b")))
+
+
+def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similarity: float = 0.8) -> DataFrame:
     """``docs`` with the remaining text, and the columns n_lines and n_removed.
 
     Lines end at a line feed. A line of ``min_words`` words or more goes if an equal
@@ -146,8 +154,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 3, similari
     are compared as a whole only.
     """
     lines = cut_lineage(line_table(docs, min_words))
-    distinct = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("doc_id", "place", "copy")).alias("first"),
-                                                     F.min("bits").alias("bits")))
+    distinct = cut_lineage(lines.groupBy("line").agg(
+        F.min(F.struct("doc_id", "place", "copy")).alias("first"),
+        *(F.min(name).alias(name) for name in ("chars", "bits", *(f"key{i}" for i in range(CLASSES))))))
     groups = components(near_lines(docs, distinct, max_bits, similarity)).toDF("line", "component")
     members = distinct.join(groups, "line").select("line", "component", "first")
     heads = members.groupBy("component").agg(F.min("first").alias("head"))

@@ -121,11 +121,20 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     made_up = spark.createDataFrame(
         [(1, f"{long_line}\nshort line\nfive words make a line"), (2, f"Five words make a LINE\nshort line\n{edited}"),
          (3, None), (4, "")], "doc_id long, text string")
-    got = {r.doc_id: r for r in lines.dedup_lines(made_up, max_bits=12).collect()}
+    got = {r.doc_id: r for r in lines.dedup_lines(made_up).collect()}
     assert got[1].n_removed == 0 and got[2].text == "short line" and got[2].n_removed == 2
     assert got[3].text is None and got[4].text == ""
 
 
+def test_lines_with_a_changed_word_are_removed(spark):
+    rows = [" ".join(WORDS[at:at + n]) for n in (6, 10, 20) for at in range(0, 300, n)]
+    changed = [" ".join([*(words := row.split())[:i % 5], "new", *words[i % 5 + 1:]]) for i, row in enumerate(rows)]
+    made_up = spark.createDataFrame([(1, "\n".join(rows[:50])), (2, "\n".join(changed[:50])),
+                                     (3, "\n".join(rows[80:])), (4, "\n".join(changed[80:]))], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in lines.dedup_lines(made_up).collect()}
+    assert got[2] == 50 and got[4] == len(rows) - 80
+
+
 def test_similar_lines_are_those_within_the_edit_distance(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
