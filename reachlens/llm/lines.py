@@ -25,6 +25,9 @@ from reachlens.llm.session import cut_lineage
 MARKS = "\t!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: White space that a line without content may hold.
 BLANKS = " \t\r\x0b\x0c\xa0\u3000"
+#: A letter of a script that puts no blanks between words; each two in a row count as a word.
+UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
 #: Classes of words, each of which gives a line one key.
 CLASSES = 4
 #: Lowest bit of each of the three counters in a number.
@@ -49,14 +52,23 @@ def votes(words: Column) -> Column:
     return bits
 
 
-def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, copy, place, line, chars, bits, key0, key1, ...) for every line of at least ``min_words`` words."""
+def spaced(text: Column) -> Column:
+    """Words with blanks between them."""
+    plain = F.translate(text, MARKS, " " * len(MARKS))
+    pairs = F.regexp_replace(plain, f"(?=({UNSPACED}{{2}})){UNSPACED}", "$1 ")
+    return F.when(plain.rlike(UNSPACED), pairs).otherwise(plain)
+
+
+def line_table(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
+    """(doc_id, copy, place, line, chars, bits, key0, key1, ...) for every line that isn't blank.
+
+    Lines that are short in words and in characters have no ``bits``."""
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.split(F.lower("text"), "\n").alias("lines"))
     # a line is hashed before its words are told apart, so once and not once a word
     lines = (texts.select("doc_id", "copy", F.posexplode("lines").alias("place", "text"))
              .where(F.translate("text", BLANKS, "") != "")
              .select("doc_id", "copy", "place", F.xxhash64(F.trim("text")).alias("line"),
-                     F.char_length(F.trim("text")).alias("chars"), F.split(F.translate("text", MARKS, " " * len(MARKS)), " ").alias("words")))
+                     F.char_length(F.trim("text")).alias("chars"), F.split(spaced(F.col("text")), " ").alias("words")))
     # the first word stays even if empty, for lines of marks alone
     words = (lines.select("doc_id", "copy", "place", "line", "chars", F.posexplode("words").alias("at", "word"))
              .where("word <> '' or at = 0")
@@ -66,8 +78,8 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
     keys = [F.max(F.when(F.pmod("word", F.lit(CLASSES)) == i, longest)).alias(f"key{i}") for i in range(CLASSES)]
     summed = words.groupBy("doc_id", "copy", "place", "line", "chars").agg(
         F.count("word").alias("n"), *counters(F.col("word")), *keys)
-    compared = F.col("n") < 1 << 20
-    return summed.where(F.col("n") >= min_words).select("doc_id", "copy", "place", "line", "chars", F.when(compared, votes(F.col("n"))).alias("bits"),
+    compared = F.col("n").between(1, (1 << 20) - 1) & ((F.col("n") >= min_words) | (F.col("chars") >= min_chars))
+    return summed.select("doc_id", "copy", "place", "line", "chars", F.when(compared, votes(F.col("n"))).alias("bits"),
                          *(f"key{i}" for i in range(CLASSES)))
 
 
@@ -142,18 +154,20 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
     return to_heads.unionByName(links(known.join(others, "key").where("line < line_b and top <> top_b")))
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similarity: float = 0.8,
+                min_chars: int = 20) -> DataFrame:
     """``docs`` with the remaining text, and the columns n_lines and n_removed.
 
-    Lines end at a line feed. A line of ``min_words`` words or more goes if an equal
-    or similar one (``similarity``: one minus edits over the longer length) stands in
-    a document of smaller doc_id or earlier in the same one, or is connected to such
-    a line through similar ones; shorter lines stay. ``n_chars`` follows the text
+    Lines end at a line feed. A line goes if an equal one stands in a document of smaller
+    doc_id or earlier in the same one; blank lines stay. One of ``min_words`` words or
+    ``min_chars`` characters also goes if it is similar to such a line (``similarity``: one
+    minus edits over the longer length) or connected to it through similar ones.
+    ``n_chars`` follows the text
     where there is such a column. A null text stays null with no lines. Rows that
     repeat a doc_id and its text are treated alike. Lines of over a million words
     are compared as a whole only.
     """
-    lines = cut_lineage(line_table(docs, min_words))
+    lines = cut_lineage(line_table(docs, min_words, min_chars))
     distinct = cut_lineage(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "place", "copy")).alias("first"),
         *(F.min(name).alias(name) for name in ("chars", "bits", *(f"key{i}" for i in range(CLASSES))))))

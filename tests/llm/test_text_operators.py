@@ -122,7 +122,7 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
         [(1, f"{long_line}\nshort line\nfive words make a line"), (2, f"Five words make a LINE\nshort line\n{edited}"),
          (3, None), (4, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in lines.dedup_lines(made_up).collect()}
-    assert got[1].n_removed == 0 and got[2].text == "short line" and got[2].n_removed == 2
+    assert got[1].n_removed == 0 and got[2].text == "" and got[2].n_removed == 3
     assert got[3].text is None and got[4].text == ""
 
 
@@ -135,6 +135,15 @@ def test_lines_with_a_changed_word_are_removed(spark):
     assert got[2] == 50 and got[4] == len(rows) - 80
 
 
+def test_short_lines_and_lines_without_blanks_are_removed(spark):
+    chinese = "春天来了公园里的花都开了孩子们在草地上放风筝老人坐在长椅上聊天"
+    made_up = spark.createDataFrame(
+        [(1, f"Menu\n\n{chinese}\n* * *"), (2, f"menu\n\n{chinese}\nnew\n* * *"), (3, chinese.replace("老人", "大人"))],
+        "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.dedup_lines(made_up).collect()}
+    assert got == {1: f"Menu\n\n{chinese}\n* * *", 2: "\nnew", 3: ""}
+
+
 def test_similar_lines_are_those_within_the_edit_distance(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -156,7 +165,7 @@ def test_similar_lines_are_those_within_the_edit_distance(spark):
 
 def test_bars_of_a_table_do_not_make_its_lines_alike(spark):
     rows = spark.createDataFrame([(i, " | ".join(WORDS[9 * i:9 * i + 9])) for i in range(9)], "doc_id int, text string")
-    assert lines.line_table(rows, 5).select("bits").distinct().count() == 9
+    assert lines.line_table(rows, 5, 20).select("bits").distinct().count() == 9
 
 
 def test_archives_read_back_and_name_revisits(spark):
