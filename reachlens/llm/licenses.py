@@ -2,6 +2,8 @@
 
 ``license_rules.txt`` lists the rules: a label, a keyword and a pattern. A text
 is searched for the keywords first, and only the patterns of those it holds run.
+For that search, whatever separates words counts as one blank, as in the patterns: a
+keyword may be wrapped, or have a comment mark within.
 Each match is a detection, a stretch of the text. Where detections overlap, that
 of the earlier rule stays; one that lies within another of a later rule with a
 larger stretch gives way to it only if both name the same family, so a version
@@ -25,6 +27,7 @@ from reachlens.llm.batches import as_bytes, slices
 #: Bytes that belong to words of a lower-case text: digits, letters and all beyond ASCII.
 WORD_BYTE = np.array([chr(b).isdigit() or 97 <= b <= 122 or b >= 128 for b in range(128)] + [True] * 128)
 OTHER = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]"
+BLANKED = bytes(b if word else 32 for b, word in enumerate(WORD_BYTE))
 #: Phrases that are counted wherever their words stand in a row, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -42,6 +45,11 @@ class Detection(NamedTuple):
     label: str
 
 
+def single_blanks(text: bytes) -> bytes:
+    """The words of a lower-case text with one blank between them."""
+    return b" ".join(text.translate(BLANKED).split())
+
+
 def compiled(pattern: str) -> re.Pattern:
     """A pattern over UTF-8 bytes in which blanks stand for runs between words."""
     body = pattern.encode().replace(b" ?", OTHER + b"*").replace(b" ", OTHER + b"+")
@@ -52,7 +60,7 @@ def compiled(pattern: str) -> re.Pattern:
 def rules() -> list[Rule]:
     lines = (files("reachlens.llm") / "license_rules.txt").read_text("utf-8").splitlines()
     split = [[part.strip() for part in line.split("|", 2)] for line in lines if line and line[0] != "#"]
-    return [Rule(label, keyword.encode(), compiled(pattern)) for label, keyword, pattern in split]
+    return [Rule(label, single_blanks(keyword.encode()), compiled(pattern)) for label, keyword, pattern in split]
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +83,8 @@ def family(found: Detection) -> str:
 
 def detections(text: bytes) -> list[Detection]:
     """Detections that stay, in order of the text (lower-case UTF-8)."""
-    numbers = sorted(n for keyword, own in by_keyword().items() if keyword in text for n in own)
+    words = single_blanks(text)
+    numbers = sorted(n for keyword, own in by_keyword().items() if keyword in words for n in own)
     found = [Detection(*match.span(), n, rules()[n].label) for n in numbers for match in rules()[n].pattern.finditer(text)]
     whole = [one for one in found if not any(
         other.start <= one.start and one.end <= other.end and one.end - one.start < other.end - other.start

@@ -200,6 +200,15 @@ def test_base_licence_phrases_and_rule_labels(docs):
     assert len(licenses.rules()) > 200
 
 
+def test_wrapped_licence_headers_keep_their_labels():
+    headers = {  # made up for the test
+        "gpl-2.0": "GNU General\n#  Public License version 2", "gfdl-1.3": "GNU Free\n * Documentation License 1.3",
+        "cc-by-sa": "Creative  Commons Attribution-ShareAlike", "openrail-m": "Open RAIL-M",
+        "mit": "Permission is\n// hereby granted, free of charge, to any person obtaining a copy of this software"}
+    assert {label: licenses.scan(text.lower().encode(), 9)[4].split(",")[-1] for label, text in headers.items()} == {
+        label: label for label in headers}
+
+
 def test_quality_rules_reject_what_labels_call_bad(spark):
     good = [(i, " ".join(WORDS[i:i + 80])) for i in range(150)]
     bad = [(i, " ".join(f"{w}$#" for w in WORDS[i:i + 80])) for i in range(150, 300)]
