@@ -1,11 +1,11 @@
 """Benchmark passages in documents, found by the q-gram lemma.
 
-Benchmark items are cut into overlapping probes. A probe of m characters that occurs
-in a text with at most k edits shares at least m + 1 - q - k * q of its q-grams with
-that place, and all of those lie on neighbouring diagonals (place in the text minus
+Benchmark items are cut into overlapping probes, so that every stretch of m characters
+lies within one. A stretch that occurs in a text with at most k edits shares at least
+m + 1 - q - k * q of its q-grams with that place, and all of those lie on neighbouring diagonals (place in the text minus
 place in the probe). So shared q-grams are counted in overlapping bands of
-diagonals, bands that reach the bound are kept, and an alignment within the band
-decides. Texts are compared in lower case with single blanks for everything in ASCII
+diagonals, stretches that reach the bound in a band are kept, and an alignment within
+the band decides. Texts are compared in lower case with single blanks for everything in ASCII
 but letters and digits.
 
 Probes are the stated query set: blocks of a bounded size go to all tasks in turn, so
@@ -29,6 +29,8 @@ from reachlens.llm.batches import as_text, slices
 Q = 10
 #: Diagonals by which a band moves on; it is wider by the most edits.
 STRIDE = 8
+#: Stretches that are aligned at a time.
+ROWS = 1 << 14
 PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(128)) + bytes(range(128, 256))
 
 
@@ -58,6 +60,7 @@ class Probes(NamedTuple):
 
     items: np.ndarray
     texts: list[np.ndarray]
+    lengths: np.ndarray
     edits: np.ndarray
     least: np.ndarray
     maybe: np.ndarray
@@ -67,9 +70,9 @@ class Probes(NamedTuple):
     offset: np.ndarray
 
 
-def index(items: list, texts: list[str], edit_rate: float) -> Probes:
+def index(items: list, texts: list[str], length: int, edit_rate: float) -> Probes:
     points = [np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in texts]
-    sizes = np.array([len(p) for p in points])
+    sizes = np.minimum([len(p) for p in points], length)
     edits = (sizes * edit_rate + 1e-9).astype(np.int64)
     hashes = [gram_hashes(p) for p in points]
     counts = [len(h) for h in hashes]
@@ -79,14 +82,14 @@ def index(items: list, texts: list[str], edit_rate: float) -> Probes:
     grams, begins = np.unique(every[order], return_index=True)
     maybe = np.zeros(1 << 20, bool)
     maybe[grams >> np.uint64(44)] = True
-    return Probes(np.array(items, object), points, edits, np.maximum(1, sizes + 1 - Q - edits * Q), maybe, grams,
+    return Probes(np.array(items, object), points, sizes, edits, np.maximum(1, sizes + 1 - Q - edits * Q), maybe, grams,
                   np.r_[begins, len(order)], probe[order], offset[order])
 
 
-def candidates(points: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
-    """(probe, first diagonal of the band) wherever enough q-grams are shared."""
+def candidates(points: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(probe, start of the stretch in it, first place in the text) wherever enough q-grams are shared."""
     if len(points) < Q:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 3
     hashes = gram_hashes(points)
     at = np.flatnonzero(probes.maybe[hashes >> np.uint64(44)])
     gram = np.searchsorted(probes.grams, hashes[at])
@@ -98,20 +101,35 @@ def candidates(points: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarr
     band = diagonal // STRIDE
     lower = diagonal % STRIDE < probes.edits[probe]  # also in the band before
     keys = np.r_[probe, probe[lower]] * (1 << 40) + np.r_[band, band[lower] - 1] + (1 << 20)
-    keys, shared = np.unique(keys, return_counts=True)
+    offset = np.r_[probes.offset[hit], probes.offset[hit][lower]]
+    keys, key, shared = np.unique(keys, return_inverse=True, return_counts=True)
     probe, band = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 20)
     enough = shared >= probes.least[probe]
-    return probe[enough], band[enough] * STRIDE
-
-
-def banded_edits(points: np.ndarray, probes: Probes, probe: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Fewest edits that turn each probe into a stretch of the text within its band."""
+    probe, band = probe[enough], band[enough]
+    if not len(probe):
+        return (np.zeros(0, np.int64),) * 3
+    # q-grams that each stretch shares, from running sums over the places in the probe
+    number, width = np.cumsum(enough) - 1, max(map(len, probes.texts)) + 1
+    held = np.bincount(number[key[enough[key]]] * width + offset[enough[key]] + 1, minlength=len(probe) * width)
+    sums = np.cumsum(held.reshape(-1, width), 1)
+    starts, lengths = np.arange(width), probes.lengths[probe]
+    ends = np.minimum(starts + lengths[:, None] + 1 - Q, width - 1)
+    inside = starts + lengths[:, None] <= np.array([len(probes.texts[p]) for p in probe])[:, None]
+    row, start = np.nonzero(inside & (np.take_along_axis(sums, ends, 1) - sums >= probes.least[probe][:, None]))
+    return probe[row], start, band[row] * STRIDE + start
+
+
+def banded_edits(points: np.ndarray, probes: Probes, probe: np.ndarray, start: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn each stretch of a probe into one of the text within its band."""
     if not len(probe):
         return np.zeros(0, np.int64)
-    width, sizes = STRIDE + int(probes.edits.max()), np.array([len(probes.texts[p]) for p in probe])
+    if len(probe) > ROWS:
+        return np.concatenate([banded_edits(points, probes, probe[i:i + ROWS], start[i:i + ROWS], first[i:i + ROWS])
+                               for i in range(0, len(probe), ROWS)])
+    width, sizes = STRIDE + int(probes.edits.max()), probes.lengths[probe]
     pattern = np.zeros((len(probe), sizes.max()), np.uint32)
     for row, p in enumerate(probe):
-        pattern[row, :sizes[row]] = probes.texts[p]
+        pattern[row, :sizes[row]] = probes.texts[p][start[row]:start[row] + sizes[row]]
     lanes = np.arange(width)
     cost, best = np.zeros((len(probe), width), np.int64), np.zeros(len(probe), np.int64)
     for step in range(sizes.max()):
@@ -131,12 +149,12 @@ def matches(texts: list[str], probes: Probes) -> pd.DataFrame:
     """(row, item, place, edits): for each text and probe that occurs in it, the best place."""
     texts = [normalised(text) for text in texts]
     points = codes(texts)
-    probe, first = candidates(points, probes)
-    edits = banded_edits(points, probes, probe, first)
+    probe, start, first = candidates(points, probes)
+    edits = banded_edits(points, probes, probe, start, first)
     near = edits <= probes.edits[probe]
     probe, first, edits = probe[near], first[near], edits[near]
     begins = np.cumsum([1] + [len(text) + 1 for text in texts])
-    middle = first + STRIDE // 2 + np.array([len(probes.texts[p]) // 2 for p in probe], np.int64)
+    middle = first + STRIDE // 2 + probes.lengths[probe] // 2
     row = np.clip(np.searchsorted(begins, middle, "right") - 1, 0, len(texts) - 1)
     found = pd.DataFrame({"row": row, "probe": probe, "place": np.maximum(0, first - begins[row]), "edits": edits})
     found = found.sort_values(["row", "probe", "edits", "place"]).drop_duplicates(["row", "probe"])
@@ -144,14 +162,13 @@ def matches(texts: list[str], probes: Probes) -> pd.DataFrame:
 
 
 def cut_probes(benchmark: DataFrame, length: int, least: int) -> DataFrame:
-    """(item_id, probe): stretches of ``length`` characters that start every half length,
-    the last one at the item's end; shorter items are one probe if they have ``least``."""
+    """(item_id, probe): pieces that start every ``length`` characters and overlap so far that
+    each stretch of ``length`` lies within one; shorter items are one probe if they have ``least``."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = [normalised(text or "") for text in frame["text"]]
-            starts = [sorted({*range(0, max(1, len(t) - length + 1), length // 2), max(0, len(t) - length)})
-                      if len(t) >= least else [] for t in texts]
-            rows = [(item, text[start:start + length])
+            starts = [range(0, max(1, len(t) - length + 1), length) if len(t) >= least else [] for t in texts]
+            rows = [(item, text[start:start + 2 * length - 1])
                     for item, text, own in zip(frame["item_id"], texts, starts) for start in own]
             yield pd.DataFrame(rows, columns=["item_id", "probe"])
 
@@ -166,7 +183,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 80, edit_r
 
     A part is ``length`` characters of the item with at most ``edit_rate`` edits per
     character, or a whole item of ``least`` characters or more. ``probes`` counts the
-    parts found, ``edits`` is that of the best and ``place`` the first, in characters of
+    pieces of the item, one every ``length`` characters, in which parts were found, ``edits`` is that of the best and ``place`` the first, in characters of
     the normalised text. Shorter items are not looked for. ``block`` probes are sent to
     the tasks at a time; more take further passes. Null and empty texts hold nothing;
     rows that repeat a doc_id are taken together, and rows without one are reported
@@ -181,7 +198,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 80, edit_r
 
     def search(sent):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = index(*sent.value, edit_rate)
+            known = index(*sent.value, length, edit_rate)
             for batch in slices(batches):
                 found = matches(as_text(batch["text"]), known)
                 yield pa.RecordBatch.from_arrays(

@@ -192,6 +192,14 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert decontamination.contaminated(made_up, benchmark.limit(0)).count() == 0
 
 
+def test_quotes_from_anywhere_in_an_item_are_found(spark):
+    item = decontamination.normalised(LONG[:300])
+    quotes = [(at, f"{'. '.join('qz' * 9)} {item[at:at + 80]}") for at in range(len(item) - 79)]
+    got = decontamination.contaminated(spark.createDataFrame(quotes, "doc_id long, text string"),
+                                       spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {r.doc_id for r in got.collect()} == {at for at, _ in quotes}
+
+
 def test_base_licence_phrases_and_rule_labels(docs):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
     assert (got[10].n_words, got[10].n_base, got[10].first_word, got[10].last_word) == (11, 2, 3, 6)
