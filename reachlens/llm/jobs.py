@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reachlens.llm import (bpe, decontamination, licenses, lines, quality, repeats, simhash, token_counts, toxicity,
-                           warc)
+from reachlens.llm import (bpe, decontamination, divergence, licenses, lines, quality, repeats, resampling, secrets,
+                           simhash, token_counts, toxicity, warc)
 from reachlens.llm.session import shared_folder
 
 
@@ -70,3 +71,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from those of other sources, and by which terms."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def exposed_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document. A source owns its texts; those of one language are a repository."""
+    return secrets.scan_secrets(_table(spark, folder, "documents"), "source", F.concat_ws("/", "source", "lang"))
