@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from reachlens.listening import jobs as listening
 from reachlens.plans import (ads, campaigns, competitors, export, facebook, instagram, listings,
-                             maintenance, media, overview, youtube)
+                             maintenance, media, overview, pinterest, youtube)
 
 JOBS = {
     "fb_post_summary": facebook.fb_post_summary_job,
@@ -92,6 +92,15 @@ JOBS = {
     "youtube_summary": youtube.youtube_summary_job,
     "youtube_ranked_videos": youtube.youtube_ranked_videos_job,
     "youtube_views_trend": youtube.youtube_views_trend_job,
+    "youtube_traffic_sources": youtube.youtube_traffic_sources_job,
+    "youtube_channel_trend": youtube.youtube_channel_trend_job,
+    "youtube_publishing": youtube.youtube_publishing_job,
+    "pinterest_cohorts": pinterest.pinterest_cohorts_job,
+    "pinterest_summary": pinterest.pinterest_summary_job,
+    "pinterest_trend": pinterest.pinterest_trend_job,
+    "pinterest_ranked_pins": pinterest.pinterest_ranked_pins_job,
+    "gmb_daily_activity": listings.gmb_daily_activity_job,
+    "gmb_publishing": listings.gmb_publishing_job,
     "gmb_summary": listings.gmb_summary_job,
     "gmb_top_keywords": listings.gmb_top_keywords_job,
     "gmb_review_summary": listings.gmb_review_summary_job,

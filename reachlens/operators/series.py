@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reachlens.operators.scope import Scope
+
 
 def calendar(spark: SparkSession, start: date, end: date, name: str = "day") -> DataFrame:
     """One row per date in [start, end]."""
@@ -51,6 +53,30 @@ def delta(value: Column, keys: Sequence[str], order: str, clamp: bool = False) -
     return F.greatest(d, F.lit(0)) if clamp else d
 
 
+def buckets(scope: Scope, grain: str) -> Column:
+    """All days or months of a scope's range, as an array of their first days."""
+    return F.sequence(bucket_time(F.lit(scope.start), grain), F.lit(scope.end), F.expr(f"interval 1 {grain}"))
+
+
+def carried_gauge(accounts: DataFrame, fetches: DataFrame, key: str, value: str, version: Sequence[str],
+                  scope: Scope, grain: str) -> DataFrame:
+    """(key, bucket, value, change) for every bucket of the range and account.
+
+    A bucket has the first non-zero ``value`` fetched in it (``version``: fetch time and
+    arrival number) or else that of the latest earlier bucket with one, also from before the
+    range; 0 if there is none. The change from the bucket before is 0 where that has 0."""
+    first = bucket_time(F.lit(scope.start), grain)
+    found = (fetches.where(F.col(value) != 0).withColumn("bucket", bucket_time(F.col(version[0]), grain))
+             .groupBy(key, "bucket").agg(F.min_by(value, F.struct(*version)).alias(value)))
+    before = found.where(F.col("bucket") < first).groupBy(key).agg(F.max_by(value, "bucket").alias("__before"))
+    rows = (accounts.select(key, F.explode(buckets(scope, grain)).alias("bucket"))
+            .join(found, [key, "bucket"], "left").join(before, key, "left"))
+    carried = F.coalesce(carry_forward(F.col(value), [key], "bucket"), "__before", F.lit(0))
+    last = F.lag(value).over(Window.partitionBy(key).orderBy("bucket"))
+    return (rows.select(key, "bucket", carried.alias(value))
+            .withColumn("change", F.when(last != 0, F.col(value) - last).otherwise(0)))
+
+
 def running_total(value: Column, keys: Sequence[str], order: str) -> Column:
     w = ((Window.partitionBy(*keys) if keys else Window).orderBy(order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.columns import total, z
 from reachlens.operators.scope import Scope, account_filter, period_label
+from reachlens.operators.series import buckets, running_total
 from reachlens.operators.snapshots import latest_rows
 from reachlens.plans import requests
 from reachlens.sources.tables import read_table
@@ -77,6 +78,40 @@ def gmb_review_summary(snapshots: DataFrame, scope: Scope) -> DataFrame:
                        F.col("newest.comment").alias("newest_comment")).drop("newest")
 
 
+def gmb_daily_activity(snapshots: DataFrame, scope: Scope) -> DataFrame:
+    """Impressions by device and surface and customer actions of each listing and day."""
+    metrics = snapshots.filter((F.col("record") == "metrics") & account_filter("gmb_id", scope.accounts))
+    impressions = {name.removeprefix("business_impressions_"): name for name in sorted(SEARCH + MAPS)}
+    actions = {"calls": z("call_clicks"), "website_clicks": z("website_clicks"),
+               "directions": z("business_direction_requests"), "other_actions": total(OTHER_ACTIONS)}
+    days = latest_rows(
+        metrics.filter(F.col("day").between(F.lit(scope.start), F.lit(scope.end)))
+        .select("gmb_id", "day", *VERSION, *impressions.values(), "call_clicks", "website_clicks",
+                "business_direction_requests", *OTHER_ACTIONS), ["gmb_id", "day"], VERSION)
+    days = days.select("gmb_id", "day", *[z(column).alias(name) for name, column in impressions.items()],
+                       *[value.alias(name) for name, value in actions.items()])
+    grid = metrics.select("gmb_id").distinct().select("gmb_id", F.explode(buckets(scope, "day")).alias("day"))
+    return grid.join(days, ["gmb_id", "day"], "left").fillna(0).select(
+        "gmb_id", "day", *impressions, running_total(total(impressions), ["gmb_id"], "day").alias("impressions_total"),
+        *actions, running_total(total(actions), ["gmb_id"], "day").alias("actions_total"))
+
+
+def gmb_publishing(snapshots: DataFrame, scope: Scope) -> DataFrame:
+    """Posts by type, photos, videos and reviews by the day on which they were created."""
+    items = snapshots.filter(F.col("record").isin("post", "media", "review") & account_filter("gmb_id", scope.accounts))
+    latest = latest_rows(items.select("gmb_id", "record", "item_id", *VERSION, "created_at", "topic_type", "media_format"),
+                         ["gmb_id", "record", "item_id"], VERSION).withColumn("day", F.to_date("created_at"))
+    post, media = F.col("record") == "post", F.col("record") == "media"
+    video = F.coalesce(F.lower("media_format") == "video", F.lit(False))
+    kinds = {"posts": post} | {f"{kind.lower()}_posts": post & (F.col("topic_type") == kind)
+                               for kind in ("STANDARD", "EVENT", "OFFER")}
+    kinds |= {"photos": media & ~video, "videos": media & video, "reviews": F.col("record") == "review"}
+    counts = (latest.filter(F.col("day").between(F.lit(scope.start), F.lit(scope.end)))
+              .groupBy("gmb_id", "day").agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()]))
+    grid = items.select("gmb_id").distinct().select("gmb_id", F.explode(buckets(scope, "day")).alias("day"))
+    return grid.join(counts, ["gmb_id", "day"], "left").fillna(0).select("gmb_id", "day", *kinds)
+
+
 # ---------------------------------------------------------------- scheduled runs
 
 def gmb_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +124,11 @@ def gmb_top_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def gmb_review_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return gmb_review_summary(read_table(spark, folder, "gmb_snapshots"), requests.standard_scope(tz="UTC"))
+
+
+def gmb_daily_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gmb_daily_activity(read_table(spark, folder, "gmb_snapshots"), requests.standard_scope(tz="UTC"))
+
+
+def gmb_publishing_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gmb_publishing(read_table(spark, folder, "gmb_snapshots"), requests.standard_scope(tz="UTC"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.columns import safe_div, total, z
 from reachlens.operators.scope import Scope, account_filter, period_label
-from reachlens.operators.series import bucket_time, running_total
+from reachlens.operators.series import bucket_time, buckets, carried_gauge, running_total
 from reachlens.operators.snapshots import latest_rows
 from reachlens.plans import requests
 from reachlens.sources.tables import read_table
@@ -97,9 +97,8 @@ def youtube_views_trend(snapshots: DataFrame, scope: Scope, grain: str = "day")
                 "other_minutes": F.when(~own, F.col("minutes_watched"))}
     sums = latest.groupBy("channel_id", bucket_time(F.col("day"), grain).alias("bucket")).agg(
         *[F.sum(value).alias(name) for name, value in measures.items()])
-    buckets = F.sequence(bucket_time(F.lit(scope.start), grain), F.lit(scope.end),
-                         F.expr(f"interval 1 {grain}"))
-    grid = traffic.select("channel_id").distinct().select("channel_id", F.explode(buckets).alias("bucket"))
+    grid = traffic.select("channel_id").distinct().select(
+        "channel_id", F.explode(buckets(scope, grain)).alias("bucket"))
     rows = grid.join(sums, ["channel_id", "bucket"], "left").fillna(0, list(measures))
 
     def so_far(kind: str) -> Column:
@@ -109,6 +108,71 @@ def youtube_views_trend(snapshots: DataFrame, scope: Scope, grain: str = "day")
                        "subscriber_minutes", "other_minutes", so_far("minutes"))
 
 
+def youtube_traffic_sources(snapshots: DataFrame, scope: Scope) -> DataFrame:
+    """Views by traffic source and shares by service, each with its percentage of its kind.
+
+    Views add up over the range. Shares are lifetime counts of a whole fetch: only the
+    channel's last fetch counts, so a service that is missing from it has none."""
+    rows = snapshots.filter(account_filter("channel_id", scope.accounts))
+    traffic = latest_rows(
+        rows.filter((F.col("record") == "traffic") & (F.col("source") != "SHORTS")
+                    & F.col("day").between(F.lit(scope.start), F.lit(scope.end)))
+        .select("channel_id", "day", F.col("source").alias("name"), *VERSION, F.col("views").alias("value")),
+        ["channel_id", "day", "name"], VERSION)
+    sources = traffic.groupBy("name").agg(F.sum(z("value")).alias("value")).filter("value > 0")
+
+    shares = latest_rows(
+        rows.filter((F.col("record") == "share") & F.col("day").between(F.lit(scope.start), F.lit(scope.end)))
+        .select("channel_id", F.col("service").alias("name"), *VERSION, F.col("shares").alias("value")),
+        ["channel_id", "name", "inserted_at"], ["ingest_seq"])
+    last = shares.groupBy("channel_id").agg(F.max("inserted_at").alias("inserted_at"))
+    services = (shares.join(last, ["channel_id", "inserted_at"], "left_semi")
+                .groupBy("name").agg(F.sum(z("value")).alias("value")))
+
+    both = (sources.select(F.lit("traffic").alias("kind"), "name", "value")
+            .unionByName(services.select(F.lit("sharing").alias("kind"), "name", "value")))
+    whole = F.sum("value").over(Window.partitionBy("kind"))
+    return both.withColumn("share_pct", safe_div(100.0 * F.col("value"), whole))
+
+
+def youtube_channel_trend(snapshots: DataFrame, scope: Scope, grain: str = "day") -> DataFrame:
+    """Subscribers with changes and engagement per channel and day or month."""
+    rows = snapshots.filter(account_filter("channel_id", scope.accounts))
+    channels = rows.filter(F.col("record").isin("channel", "activity")).select("channel_id").distinct()
+    subscribers = carried_gauge(
+        channels, rows.filter(F.col("record") == "channel").select("channel_id", *VERSION, "subscriber_count"),
+        "channel_id", "subscriber_count", VERSION, scope, grain)
+    activity = latest_rows(
+        rows.filter((F.col("record") == "activity") & F.col("day").between(F.lit(scope.start), F.lit(scope.end)))
+        .select("channel_id", "day", *VERSION, *COUNTERS), ["channel_id", "day"], VERSION)
+    sums = activity.groupBy("channel_id", bucket_time(F.col("day"), grain).alias("bucket")).agg(
+        *[F.sum(name).alias(name) for name in COUNTERS], F.sum(total(COUNTERS)).alias("engagement"))
+    return (subscribers.join(sums, ["channel_id", "bucket"], "left").fillna(0, [*COUNTERS, "engagement"])
+            .select("channel_id", "bucket", F.col("subscriber_count").alias("subscribers"), "change", *COUNTERS,
+                    "engagement", running_total(F.col("engagement"), ["channel_id"], "bucket").alias("engagement_total")))
+
+
+def youtube_publishing(videos: DataFrame, snapshots: DataFrame, scope: Scope) -> DataFrame:
+    """Videos published on each day with their lifetime engagement, beside all views of that day."""
+    chosen = account_filter("channel_id", scope.accounts)
+    in_range = F.col("day").between(F.lit(scope.start), F.lit(scope.end))
+    latest = latest_rows(videos.select("video_id", "channel_id", "published_at", *VERSION, *COUNTERS),
+                         ["video_id"], VERSION).filter(chosen)
+    published = latest.withColumn("day", F.to_date("published_at")).filter(in_range).groupBy("channel_id", "day").agg(
+        F.count("*").alias("videos"), *[F.sum(name).alias(name) for name in COUNTERS],
+        F.sum(total(COUNTERS)).alias("engagement"))
+    traffic = snapshots.filter((F.col("record") == "traffic") & chosen)
+    views = latest_rows(traffic.filter(in_range).select("channel_id", "day", "source", *VERSION, "views"),
+                        ["channel_id", "day", "source"], VERSION)
+    own = F.col("source") == "SUBSCRIBER"
+    seen = views.groupBy("channel_id", "day").agg(F.sum(F.when(own, F.col("views"))).alias("subscriber_views"),
+                                                  F.sum(F.when(~own, F.col("views"))).alias("other_views"))
+    channels = (videos.filter(chosen).select("channel_id").union(traffic.select("channel_id")).distinct())
+    grid = channels.select("channel_id", F.explode(buckets(scope, "day")).alias("day"))
+    return (grid.join(published, ["channel_id", "day"], "left").join(seen, ["channel_id", "day"], "left").fillna(0)
+            .select("channel_id", "day", "videos", *COUNTERS, "engagement", "subscriber_views", "other_views"))
+
+
 # ---------------------------------------------------------------- scheduled runs
 
 def youtube_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +188,18 @@ def youtube_ranked_videos_job(spark: SparkSession, folder: str) -> DataFrame:
 def youtube_views_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return youtube_views_trend(read_table(spark, folder, "youtube_snapshots"),
                                requests.standard_scope(tz="UTC"))
+
+
+def youtube_traffic_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    return youtube_traffic_sources(read_table(spark, folder, "youtube_snapshots"),
+                                   requests.standard_scope(tz="UTC"))
+
+
+def youtube_channel_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return youtube_channel_trend(read_table(spark, folder, "youtube_snapshots"),
+                                 requests.standard_scope(tz="UTC"))
+
+
+def youtube_publishing_job(spark: SparkSession, folder: str) -> DataFrame:
+    return youtube_publishing(read_table(spark, folder, "youtube_videos"),
+                              read_table(spark, folder, "youtube_snapshots"), requests.standard_scope(tz="UTC"))

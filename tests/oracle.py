@@ -12,7 +12,8 @@ import pandas as pd
 
 TABLES = ["fb_post_snapshots", "fb_page_insights", "ig_post_snapshots", "ig_account_insights",
           "ad_daily_insights", "ad_campaigns", "competitor_posts", "competitor_profiles",
-          "listening_topics", "mention_payloads", "stored_mentions", "plan_postings"]
+          "listening_topics", "mention_payloads", "stored_mentions", "plan_postings",
+          "youtube_videos", "youtube_snapshots", "gmb_snapshots", "pinterest_snapshots"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,7 @@ import pytest
 from oracle import assert_same, duck
 from reachlens.listening import jobs as listening
 from reachlens.listening import listening_sql
+from reachlens.plans import listings, listings_sql, pinterest, pinterest_sql, youtube, youtube_sql
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
                              facebook, facebook_sql, instagram, instagram_sql, maintenance,
                              maintenance_sql, media, media_sql, overview, overview_sql)
@@ -86,6 +87,15 @@ CASES = [
     (competitors.competitor_biographies_job, competitors_sql.BIOGRAPHIES_SQL),
     (competitors.competitor_follower_series_job, competitors_sql.FOLLOWER_SERIES_SQL),
     (competitors.fill_competitor_followers_job, competitors_sql.FILL_FOLLOWERS_SQL),
+    (pinterest.pinterest_cohorts_job, pinterest_sql.COHORTS_SQL),
+    (pinterest.pinterest_summary_job, pinterest_sql.SUMMARY_SQL),
+    (pinterest.pinterest_trend_job, pinterest_sql.TREND_SQL),
+    (pinterest.pinterest_ranked_pins_job, pinterest_sql.RANKED_PINS_SQL),
+    (youtube.youtube_traffic_sources_job, youtube_sql.TRAFFIC_SOURCES_SQL),
+    (youtube.youtube_channel_trend_job, youtube_sql.CHANNEL_TREND_SQL),
+    (youtube.youtube_publishing_job, youtube_sql.PUBLISHING_SQL),
+    (listings.gmb_daily_activity_job, listings_sql.DAILY_ACTIVITY_SQL),
+    (listings.gmb_publishing_job, listings_sql.PUBLISHING_SQL),
 ]
 
 
