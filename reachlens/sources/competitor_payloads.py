@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachlens.sources.json_values import count_of
+
 _COUNT = "struct<summary: struct<total_count: bigint>>"
 POST_SCHEMA = (
     "struct<id: string, message: string, created_time: string, permalink_url: string, "
@@ -32,6 +34,9 @@ ATTACHMENT_MEDIA = {
 }
 STATUS_MEDIA = {"added_video": "video", "added_photos": "photo", "shared_story": "link",
                 "mobile_status_update": "text"}
+IG_MEDIA_SCHEMA = ("struct<media: array<struct<id: string, timestamp: string, media_type: string, media_url: string, "
+                   "like_count: string, comments_count: string, "
+                   "children: struct<data: array<struct<media_url: string>>>>>>")
 REACTIONS = ["like", "love", "haha", "wow", "sad", "angry", "thankful"]
 TAG = r"#([\p{L}\p{N}_]+)"
 
@@ -86,3 +91,19 @@ def parse_competitor_pages(payloads: DataFrame) -> DataFrame:
         p.getField("followers_count").alias("followers_count"),
         p.getField("fan_count").alias("total_fan_count"),
         p.getField("talking_about_count").alias("talking_about_this"))
+
+
+def parse_ig_competitors(payloads: DataFrame) -> DataFrame:
+    """Rows (instagram_id, payload) to one row per medium with a readable time.
+
+    A carousel's URL is that of its children in order, joined by commas; children without
+    one are skipped."""
+    children = F.array_join(F.filter(F.transform("medium.children.data", lambda child: child["media_url"]),
+                                     lambda url: url != ""), ",")
+    url = F.when(F.col("medium.media_type") == "CAROUSEL_ALBUM", children).otherwise(F.col("medium.media_url"))
+    return (payloads.select("instagram_id", F.explode(F.from_json("payload", IG_MEDIA_SCHEMA)["media"]).alias("medium"))
+            .select("instagram_id", F.col("medium.id").alias("post_id"),
+                    F.try_to_timestamp("medium.timestamp", F.lit("yyyy-MM-dd'T'HH:mm:ssxx")).alias("created_at"),
+                    F.coalesce(url, F.lit("")).alias("media_url"),
+                    (count_of(F.col("medium.like_count")) + count_of(F.col("medium.comments_count"))).alias("engagement"))
+            .where("created_at is not null"))
