@@ -76,6 +76,7 @@ JOBS = {
     "admit_within_budget": listening.admit_within_budget_job,
     "daily_mention_stats": listening.daily_mention_stats_job,
     "enrichment_backlog": listening.enrichment_backlog_job,
+    "enrich_mentions": listening.enrich_mentions_job,
     "mention_feed": listening.mention_feed_job,
     "mention_kpis": listening.mention_kpis_job,
     "mention_trends": listening.mention_trends_job,

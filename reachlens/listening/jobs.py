@@ -15,6 +15,7 @@ from reachlens.listening import payloads as P
 from reachlens.listening import reports as R
 from reachlens.listening import topics as T
 from reachlens.listening.ingest import ingest_mentions
+from reachlens.listening.scoring import score_mentions
 from reachlens.plans import requests
 from reachlens.sources.tables import read_table
 
@@ -105,3 +106,9 @@ def approx_topic_authors_job(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_mention_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The rows the streaming ingest stores, computed over the whole table."""
     return ingest_mentions(_payloads(spark, folder), _topics(spark, folder))
+
+
+def enrich_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """New versions of all mentions that wait for a sentiment or tags, scored by their text."""
+    stored = _stored(spark, folder)
+    return R.apply_enrichment(stored, score_mentions(stored, R.waiting_for_enrichment(stored)), requests.AS_OF)

@@ -12,11 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.listening.topics import MENTION_KEYS, latest_mentions
 from reachlens.operators.ranking import top_k
+from reachlens.operators.spacing import positions
 
 SENTIMENTS = ["positive", "negative", "neutral"]
 
@@ -298,9 +299,9 @@ def enrichment_backlog(stored: DataFrame, as_of: Column) -> DataFrame:
     waiting = waiting_for_enrichment(stored).filter(
         (F.col("updated_at") >= as_of - F.expr("INTERVAL 24 HOURS"))
         & (F.col("updated_at") <= as_of - F.expr("INTERVAL 2 MINUTES")))
-    w = Window.orderBy(*[F.col(c).asc() for c in ["updated_at", *MENTION_KEYS]])
-    return waiting.select(F.row_number().over(w).cast("bigint").alias("position"), *MENTION_KEYS,
-                          "updated_at")
+    numbered = positions(waiting.select(F.lit(0).alias("all"), *MENTION_KEYS, "updated_at"), "all",
+                         ["updated_at", *MENTION_KEYS], "position")
+    return numbered.select("position", *MENTION_KEYS, "updated_at")
 
 
 def daily_mention_stats(stored: DataFrame) -> DataFrame:

@@ -11,23 +11,23 @@ with the logarithm of the chain's length, keyed by group and position, which
 spreads any group evenly. No group is ever gathered in one task.
 
 Steps are stored with ``checkpoint()`` under the session's
-``spark.checkpoint.dir``; a session without one gets a temporary folder.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import tempfile
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachlens.session import checkpoint_root
+
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None)
-                            or tempfile.mkdtemp(prefix="reachlens-"))
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
 
 
 def positions(df: DataFrame, key: str, order: list[str], name: str = "pos") -> DataFrame:

@@ -1,15 +1,18 @@
 """Snapshot table maintenance: month compaction and keyed month appends.
 
-Stored Facebook post snapshots are laid out as Parquet partitioned by the UTC
-creation month (``month=YYYY-MM-01``). Appends add a batch's rows to their
-months, sorted by key within each file; compaction rewrites chosen months
-down to one row (the latest version) per post and swaps each month in with a
-single directory rename.
+Stored Facebook post snapshots lie in Parquet folders by the UTC month of creation and by
+what wrote them (``data/month=YYYY-MM-01/part=...``). A manifest names the folders that
+make up each month. Appends and compaction write new folders first, then publish the next
+manifest: a single new file, so a reader sees a month as it was before or after, never in
+between or missing. Folders are never changed, moved or deleted; those that no manifest
+names any more can be removed once no reader is left.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from reachlens.operators.snapshots import latest_rows
 from reachlens.plans import requests
 from reachlens.sources import files
-from reachlens.sources.tables import read_table
+from reachlens.sources.tables import SCHEMAS, read_table
 
 POST_KEY = ["page_id", "post_id", "saving_time"]
 VERSION = ["saving_time", "ingest_seq"]
@@ -40,48 +43,100 @@ def compacted(snapshots: DataFrame, months: list[date]) -> DataFrame:
     return keep.unionByName(collapsed.select(*dated.columns)).drop("month")
 
 
+# What a month of a manifest holds: the folders to read, the batch of each appended one,
+# and the batches whose rows compaction took over.
+Manifest = dict[str, dict]
+
+
+def manifest(spark: SparkSession, root: str) -> tuple[int, Manifest]:
+    """The newest complete manifest and its number; (0, nothing) for a new table."""
+    numbers = sorted((int(name.removesuffix(".json")) for name in files.names(spark, f"{root}/manifests")
+                      if name.endswith(".json")), reverse=True)
+    for number in numbers:
+        try:
+            return number, json.loads(files.read(spark, f"{root}/manifests/{number:012d}.json"))
+        except json.JSONDecodeError:  # still being written
+            continue
+    return 0, {}
+
+
+def publish(spark: SparkSession, root: str, change: Callable[[Manifest], Manifest]) -> None:
+    """Apply ``change`` to the newest manifest and store it as the next one. If another
+    writer was faster, the change is made again on top of that writer's."""
+    while True:
+        number, months = manifest(spark, root)
+        if files.create(spark, f"{root}/manifests/{number + 1:012d}.json", json.dumps(change(months))):
+            return
+
+
+def _write_part(rows: DataFrame, root: str, part: str) -> list[str]:
+    """Write rows to their months as a new part, sorted by key; the months written."""
+    dated = with_month(rows).withColumn("part", F.lit(part))
+    # ranges of month and key spread a large month over several sorted files
+    (dated.repartitionByRange("month", *POST_KEY).sortWithinPartitions("month", *POST_KEY)
+     .write.mode("append").partitionBy("month", "part").parquet(f"{root}/data"))
+    spark = rows.sparkSession
+    return [name.removeprefix("month=") for name in files.names(spark, f"{root}/data")
+            if name.startswith("month=") and files.exists(spark, f"{root}/data/{name}/part={part}")]
+
+
 def append_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    """Append one batch of snapshots to month partitions, sorted by key.
+    """Append one batch of snapshots to the table, sorted by key.
+
+    A batch that is sent again replaces its earlier rows. In months that were compacted
+    since, those rows are part of the compacted ones already and stay."""
+    part = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+    written = _write_part(batch, root, part)
+
+    def change(months: Manifest) -> Manifest:
+        for name in {*months, *written}:
+            month = months.setdefault(name, {"parts": {}, "compacted": []})
+            if batch_id not in month["compacted"]:
+                month["parts"] = {p: b for p, b in month["parts"].items() if b != batch_id}
+                if name in written:
+                    month["parts"][part] = batch_id
+        return months
+    publish(spark, root, change)
+
 
-    Rows go below ``month=../batch=<id>``; rewriting the same batch id
-    replaces exactly that batch's folders, so a retried batch is not
-    duplicated. Range partitioning on (month, key) spreads a large month over
-    several sorted files instead of one task.
-    """
-    rows = with_month(batch).withColumn("batch", F.lit(int(batch_id)))
-    ordered = rows.repartitionByRange("month", *POST_KEY).sortWithinPartitions("month", *POST_KEY)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month", "batch").parquet(root))
+def read_months(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    """The table, or some of its months, with the month column, as the newest manifest has it."""
+    _, current = manifest(spark, root)
+    return _read_parts(spark, root, {name: month["parts"] for name, month in current.items()
+                                     if months is None or name in months})
 
 
-def read_months(spark: SparkSession, root: str) -> DataFrame:
-    """The month-partitioned table with its month column."""
-    return spark.read.parquet(root).drop("batch")
+def _read_parts(spark: SparkSession, root: str, parts: dict[str, dict]) -> DataFrame:
+    paths = [f"{root}/data/month={name}/part={part}" for name, found in sorted(parts.items()) for part in found]
+    schema = f"{SCHEMAS['fb_post_snapshots']}, month date, part string"
+    if not paths:
+        return spark.createDataFrame([], schema).drop("part")
+    return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths).drop("part")
 
 
 def compact_months(spark: SparkSession, root: str, months: list[date]) -> None:
-    """Rewrite the listed months of a month-partitioned table to one row per
-    post, then swap each month folder in with one rename.
-
-    The compacted months are written to a new folder first; the old month
-    folders are moved aside under ``_replaced/<run>`` (nothing is deleted).
-    Running it again leaves the table as it is.
-    """
-    run = uuid.uuid4().hex[:12]
-    table = read_months(spark, root)
-    wanted = [m.isoformat() for m in months]
-    present = [m for m in wanted if files.exists(spark, f"{root}/month={m}")]
-    if not present:
+    """Rewrite the listed months to one row per post, its latest version.
+
+    Batches that arrive meanwhile stay beside the compacted rows. Running it again leaves
+    the rows as they are."""
+    _, current = manifest(spark, root)
+    wanted = {month.isoformat() for month in months}
+    taken = {name: dict(month["parts"]) for name, month in current.items() if name in wanted and month["parts"]}
+    if not taken:
         return
-    rows = table.filter(F.col("month").cast("string").isin(present))
-    latest = latest_rows(rows.drop("month"), ["post_id"], VERSION)
-    staged = f"{root}/_staging/{run}"
-    (with_month(latest).withColumn("batch", F.lit(-1)).repartitionByRange("month", *POST_KEY)
-     .sortWithinPartitions("month", *POST_KEY).write.partitionBy("month", "batch")
-     .parquet(staged))
-    for m in present:
-        files.rename(spark, f"{root}/month={m}", f"{root}/_replaced/{run}/month={m}")
-        files.rename(spark, f"{staged}/month={m}", f"{root}/month={m}")
+    part = f"compacted-{uuid.uuid4().hex[:12]}"
+    written = _write_part(latest_rows(_read_parts(spark, root, taken).drop("month"), ["post_id"], VERSION), root, part)
+
+    def change(newest: Manifest) -> Manifest:
+        for name, parts in taken.items():
+            month = newest[name]
+            if parts.keys() - month["parts"].keys():  # compacted or sent again meanwhile
+                continue
+            left = {p: b for p, b in month["parts"].items() if p not in parts}
+            month["parts"] = left | ({part: None} if name in written else {})
+            month["compacted"] = sorted({*month["compacted"], *(b for b in parts.values() if b is not None)})
+        return newest
+    publish(spark, root, change)
 
 
 # ---------------------------------------------------------------- scheduled runs

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Session settings every job relies on: UTC clock, adaptive execution and
@@ -32,12 +34,14 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The folder for checkpoints and intermediate tables, which all executors must share.
 
-    Jobs that cut lineage or keep streaming state write below it. It must be
-    set on the session (``spark.checkpoint.dir``); there is no local fallback.
-    """
+    ``spark.checkpoint.dir`` names it. A local session without that setting gets a temporary
+    folder of its own; on a cluster such a folder would be lost with its machine, so there
+    the setting is required."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set on the session")
-    return root.rstrip("/")
+    return tempfile.mkdtemp(prefix="reachlens-")

@@ -3,6 +3,7 @@ and object stores alike), reached from the session's JVM."""
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,17 +18,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a file or folder; atomic on filesystems with atomic rename."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"rename failed: {src} -> {dst}")
+def create(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a new file. False if there is one already, which then stays as it is."""
+    fs, p = _fs(spark, path)
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    stream.write(text.encode())
+    stream.close()
+    return True
+
+
+def read(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
+def names(spark: SparkSession, path: str) -> list[str]:
+    """What lies in a folder; nothing if it doesn't exist."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return [found.getPath().getName() for found in fs.listStatus(p)] if fs.exists(p) else []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reachlens.listening import reports as R
 from reachlens.plans import competitors, maintenance, overview, requests
+from reachlens.sources import files
 from reachlens.sources.tables import read_table
 
 
@@ -30,7 +31,7 @@ def test_append_is_idempotent_and_sorted(spark, mid_dir, scratch_dir):
     assert _multiset(back, cols) == _multiset(snaps, cols)
     month_of = back.filter(F.col("month") != F.trunc(F.to_date("created_time"), "month")).count()
     assert month_of == 0
-    one_file = next(p for p in pq.ParquetDataset(root).files)
+    one_file = next(p for p in pq.ParquetDataset(f"{root}/data").files)
     keys = pq.read_table(one_file, columns=["page_id", "post_id", "saving_time"]).to_pylist()
     as_tuples = [(k["page_id"], k["post_id"], k["saving_time"]) for k in keys]
     assert as_tuples == sorted(as_tuples)
@@ -49,6 +50,31 @@ def test_compaction_keeps_latest_and_is_repeatable(spark, mid_dir, scratch_dir):
     assert _multiset(maintenance.read_months(spark, root), cols) == _multiset(want, cols)
 
 
+def test_readers_see_a_month_before_or_after_its_compaction(spark, small_dir, scratch_dir, monkeypatch):
+    snaps = read_table(spark, small_dir, "fb_post_snapshots")
+    root = f"{scratch_dir}/posts"
+    maintenance.append_batch(spark, snaps, root, 1)
+    rows, before = snaps.count(), maintenance.read_months(spark, root)
+    after = maintenance.compacted(snaps, maintenance.standing_months()).count()
+    seen = []
+    create = files.create
+
+    def watched(session, path, text):  # look at the table just before and after it changes
+        seen.append(maintenance.read_months(spark, root).count())
+        if len(seen) == 1:  # another batch arrives while the months are compacted
+            maintenance.append_batch(spark, snaps.limit(3), root, 2)
+        done = create(session, path, text)
+        seen.append(maintenance.read_months(spark, root).count())
+        return done
+    monkeypatch.setattr(files, "create", watched)
+    maintenance.compact_months(spark, root, maintenance.standing_months())
+    monkeypatch.undo()
+    assert set(seen) == {rows, rows + 3, after + 3} and seen[-1] == after + 3
+    assert before.count() == rows  # its files are still there
+    maintenance.append_batch(spark, snaps, root, 1)  # sent again after its rows were compacted
+    assert maintenance.read_months(spark, root).count() == after + 3
+
+
 def test_post_rollup_refresh_touches_only_new_dates(spark, mid_dir, scratch_dir):
     fb = read_table(spark, mid_dir, "fb_post_snapshots")
     ig = read_table(spark, mid_dir, "ig_post_snapshots")
