@@ -38,9 +38,10 @@ def normalised(text: str) -> str:
     return b" ".join(text.lower().encode().translate(PLAIN).split()).decode()
 
 
-def codes(texts: list[str]) -> np.ndarray:
-    """Code points of the texts with a zero between them and around them all."""
-    return np.frombuffer(("\0" + "\0".join(texts) + "\0").encode("utf-32-le"), np.uint32)
+def codes(texts: list[str], gap: int) -> np.ndarray:
+    """Code points of the texts with ``gap`` zeros between them and around them all."""
+    zeros = "\0" * gap
+    return np.frombuffer((zeros + zeros.join(texts) + zeros).encode("utf-32-le"), np.uint32)
 
 
 def gram_hashes(points: np.ndarray) -> np.ndarray:
@@ -148,12 +149,14 @@ def banded_edits(points: np.ndarray, probes: Probes, probe: np.ndarray, start: n
 def matches(texts: list[str], probes: Probes) -> pd.DataFrame:
     """(row, item, place, edits): for each text and probe that occurs in it, the best place."""
     texts = [normalised(text) for text in texts]
-    points = codes(texts)
+    # each zero takes an edit, so no stretch that goes on in the next text stays within the limit
+    gap = int(probes.edits.max()) + 1
+    points = codes(texts, gap)
     probe, start, first = candidates(points, probes)
     edits = banded_edits(points, probes, probe, start, first)
     near = edits <= probes.edits[probe]
     probe, first, edits = probe[near], first[near], edits[near]
-    begins = np.cumsum([1] + [len(text) + 1 for text in texts])
+    begins = np.cumsum([gap] + [len(text) + gap for text in texts])
     middle = first + STRIDE // 2 + probes.lengths[probe] // 2
     row = np.clip(np.searchsorted(begins, middle, "right") - 1, 0, len(texts) - 1)
     found = pd.DataFrame({"row": row, "probe": probe, "place": np.maximum(0, first - begins[row]), "edits": edits})

@@ -13,9 +13,11 @@ found inside a full licence name isn't counted twice.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 from importlib.resources import files
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -81,19 +83,32 @@ def family(found: Detection) -> str:
     return re.split(r"-\d", found.label)[0]
 
 
+def outermost(found: list[Detection]) -> set[Detection]:
+    """Detections that no longer one of their family contains."""
+    kept, reach = set(), {}
+    for _, same in groupby(sorted(found), key=lambda one: one.start):
+        # what starts here, the longest of each family first
+        longest: dict[str, int] = {}
+        for one in sorted(same, key=lambda one: -one.end):
+            name = family(one)
+            if one.end == longest.setdefault(name, one.end) and one.end > reach.get(name, -1):
+                kept.add(one)
+        reach |= {name: max(end, reach.get(name, -1)) for name, end in longest.items()}
+    return kept
+
+
 def detections(text: bytes) -> list[Detection]:
     """Detections that stay, in order of the text (lower-case UTF-8)."""
     words = single_blanks(text)
     numbers = sorted(n for keyword, own in by_keyword().items() if keyword in words for n in own)
     found = [Detection(*match.span(), n, rules()[n].label) for n in numbers for match in rules()[n].pattern.finditer(text)]
-    whole = [one for one in found if not any(
-        other.start <= one.start and one.end <= other.end and one.end - one.start < other.end - other.start
-        and family(one) == family(other) for other in found)]
-    kept: list[Detection] = []
-    for one in whole:  # in order of the rules
-        if all(one.end <= other.start or other.end <= one.start for other in kept):
-            kept.append(one)
-    return sorted(kept)
+    whole = outermost(found)
+    kept: list[Detection] = []  # without overlaps, so only the neighbours can stand in the way
+    for one in found:  # in order of the rules
+        at = bisect(kept, one)
+        if one in whole and (at == 0 or kept[at - 1].end <= one.start) and (at == len(kept) or one.end <= kept[at].start):
+            kept.insert(at, one)
+    return kept
 
 
 def scan(text: bytes, n_words: int) -> tuple:

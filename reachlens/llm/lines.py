@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.llm.graph import components
-from reachlens.llm.session import cut_lineage
+from reachlens.llm.session import Steps
 
 #: Marks that separate words, so that the bars of a table don't outvote what its cells say.
 MARKS = "\t!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: White space that a line without content may hold.
 BLANKS = " \t\r\x0b\x0c\xa0\u3000"
 #: A letter of a script that puts no blanks between words; each two in a row count as a word.
-UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in (
-    "Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
+#: Thai, Lao, Tibetan, Myanmar, Khmer, Japanese syllables and Chinese characters.
+UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U000323af]"
 #: Classes of words, each of which gives a line one key.
 CLASSES = 4
 #: Lowest bit of each of the three counters in a number.
@@ -56,7 +56,9 @@ def spaced(text: Column) -> Column:
     """Words with blanks between them."""
     plain = F.translate(text, MARKS, " " * len(MARKS))
     pairs = F.regexp_replace(plain, f"(?=({UNSPACED}{{2}})){UNSPACED}", "$1 ")
-    return F.when(plain.rlike(UNSPACED), pairs).otherwise(plain)
+    # most texts have no character of three bytes or more, and need no search
+    wide = F.octet_length(plain) >= F.char_length(plain) + 2
+    return F.when(wide & plain.rlike(UNSPACED), pairs).otherwise(plain)
 
 
 def line_table(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
@@ -131,7 +133,7 @@ def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return left.where(F.when(edits_by_word("text_a", "text_b") <= F.col("allowed"), True).otherwise(near)).select("a", "b")
 
 
-def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
+def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float, steps: Steps) -> DataFrame:
     """Links (a, b) that connect all different lines whose edit similarity is high enough."""
     keyed = (distinct.where("bits is not null")
              .select("line", "bits", "chars", F.explode(F.array(*(f"key{i}" for i in range(CLASSES)))).alias("key"))
@@ -139,19 +141,23 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
     close = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_b"))) <= max_bits)
              & (F.abs(F.col("chars") - F.col("chars_b")) <= (1 - similarity) * F.greatest("chars", "chars_b") + 1e-9))
 
-    def links(candidates: DataFrame) -> DataFrame:
-        pairs = cut_lineage(candidates.where(close).select(F.col("line").alias("a"), F.col("line_b").alias("b")).distinct())
+    def links(candidates: DataFrame, name: str) -> DataFrame:
+        pairs = steps.store(candidates.where(close).select(F.col("line").alias("a"), F.col("line_b").alias("b")).distinct(), "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        texts = cut_lineage(line_texts(docs, distinct.join(wanted, "line").select("line", "first.*")))
-        return cut_lineage(similar(pairs, texts, similarity))
+        texts = steps.store(line_texts(docs, distinct.join(wanted, "line").select("line", "first.*")), "texts")
+        found = steps.store(similar(pairs, texts, similarity), name)
+        steps.drop("pairs", "texts")
+        return found
 
     heads = (keyed.groupBy("key").agg(F.min(F.struct("line", "bits", "chars")).alias("head"), F.count("*").alias("n"))
              .where("n > 1").select("key", *(F.col(f"head.{name}").alias(f"{name}_b") for name in ("line", "bits", "chars"))))
-    to_heads = links(keyed.join(heads, "key").where("line <> line_b"))
+    to_heads = links(keyed.join(heads, "key").where("line <> line_b"), "to heads")
     tops = to_heads.groupBy(F.col("a").alias("line")).agg(F.min("b").alias("top"))
-    known = cut_lineage(keyed.join(tops, "line", "left").withColumn("top", F.least("top", "line")))
+    known = steps.store(keyed.join(tops, "line", "left").withColumn("top", F.least("top", "line")), "keys")
     others = known.select("key", *(F.col(name).alias(f"{name}_b") for name in ("line", "bits", "chars", "top")))
-    return to_heads.unionByName(links(known.join(others, "key").where("line < line_b and top <> top_b")))
+    rest = links(known.join(others, "key").where("line < line_b and top <> top_b"), "rest")
+    steps.drop("keys")
+    return to_heads.unionByName(rest)
 
 
 def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similarity: float = 0.8,
@@ -165,20 +171,23 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similar
     ``n_chars`` follows the text
     where there is such a column. A null text stays null with no lines. Rows that
     repeat a doc_id and its text are treated alike. Lines of over a million words
-    are compared as a whole only.
+    are compared as a whole only. Columns of ``docs`` named like the two new ones give way.
     """
-    lines = cut_lineage(line_table(docs, min_words, min_chars))
-    distinct = cut_lineage(lines.groupBy("line").agg(
+    docs = docs.drop("n_lines", "n_removed")
+    steps = Steps(docs.sparkSession)
+    lines = steps.store(line_table(docs, min_words, min_chars), "lines")
+    distinct = steps.store(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "place", "copy")).alias("first"),
-        *(F.min(name).alias(name) for name in ("chars", "bits", *(f"key{i}" for i in range(CLASSES))))))
-    groups = components(near_lines(docs, distinct, max_bits, similarity)).toDF("line", "component")
+        *(F.min(name).alias(name) for name in ("chars", "bits", *(f"key{i}" for i in range(CLASSES))))), "distinct")
+    groups = components(near_lines(docs, distinct, max_bits, similarity, steps)).toDF("line", "component")
     members = distinct.join(groups, "line").select("line", "component", "first")
     heads = members.groupBy("component").agg(F.min("first").alias("head"))
     changed = members.join(heads, "component").select("line", "head")
     kept = distinct.join(changed, "line", "left").select("line", F.coalesce("head", "first").alias("head"))
     here = F.struct("doc_id", "place", "copy")
-    gone = (lines.join(kept, "line").where(here != F.col("head"))
-            .groupBy("doc_id", "copy").agg(F.collect_list("place").alias("gone")).toDF("__id", "__copy", "__gone"))
+    gone = steps.store(lines.select("doc_id", "copy", "place", "line").join(kept, "line").where(here != F.col("head"))
+                       .groupBy("doc_id", "copy").agg(F.collect_list("place").alias("gone")).toDF("__id", "__copy", "__gone"), "gone")
+    steps.drop("lines", "distinct", "to heads", "rest")
 
     every = F.split("text", "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__gone"))

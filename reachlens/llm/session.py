@@ -2,27 +2,55 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachlens.session import checkpoint_root as shared_folder
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, which all executors share.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    Only a session without that setting (a local run) gets a temporary folder."""
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    return found.rstrip("/") if found else tempfile.mkdtemp(prefix="reachlens-")
+
+@contextmanager
+def without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of what runs within go as soon as it ends: its result is stored, so they
+    would only fill the executors' disks."""
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, store it as a table in the shared folder and read that,
     so that a lost executor costs no recomputation."""
-    folder = f"{shared_folder(frame.sparkSession)}/step-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return Steps(frame.sparkSession).store(frame, "table")
+
+
+class Steps:
+    """Intermediate tables of one job in the shared folder. Those that later steps no longer
+    need can be dropped before the job ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.made = spark, f"{shared_folder(spark)}/step-{uuid.uuid4().hex}", set()
+
+    def store(self, frame: DataFrame, name: str) -> DataFrame:
+        with without_leftovers(self.spark):
+            frame.write.parquet(f"{self.folder}/{name}")
+        self.made.add(name)
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that ``store`` made."""
+        for name in self.made.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.made.remove(name)
 
 
 def sampled(frame: DataFrame, key: str, rows: int) -> DataFrame:

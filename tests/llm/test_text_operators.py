@@ -192,6 +192,15 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert decontamination.contaminated(made_up, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 0, 2), (0, 2, 1)])
+def test_halves_of_a_passage_in_neighbouring_texts_do_not_match(order):
+    item = decontamination.normalised(LONG[:80])
+    texts = [f"{LONG[900:1200]} {item[:40]}", f"{item[40:]} {LONG[500:800]}", ""]
+    known = decontamination.index([7], [item], 80, 0.05)
+    assert decontamination.matches([texts[i] for i in order], known).empty
+    assert decontamination.matches([texts[0] + texts[1]], known)["row"].tolist() == [0]
+
+
 def test_quotes_from_anywhere_in_an_item_are_found(spark):
     item = decontamination.normalised(LONG[:300])
     quotes = [(at, f"{'. '.join('qz' * 9)} {item[at:at + 80]}") for at in range(len(item) - 79)]
@@ -217,6 +226,21 @@ def test_wrapped_licence_headers_keep_their_labels():
         label: label for label in headers}
 
 
+def test_overlapping_detections_equal_comparing_all(docs):
+    phrases = ["gnu general public license version 2", "mit license", "apache license, version 2.0", "gpl v3 or later",
+               "general public license", "lesser general public license 2.1", "creative commons attribution sharealike 4.0"]
+    text = " ".join(phrases[i * i % 7] + (" and " if i % 3 else " ") for i in range(60)).encode()
+    found = [licenses.Detection(*m.span(), n, rule.label) for n, rule in enumerate(licenses.rules())
+             if rule.keyword in licenses.single_blanks(text) for m in rule.pattern.finditer(text)]
+    kept = []
+    for one in found:
+        inner = any(o.start <= one.start and one.end <= o.end and o.end - o.start > one.end - one.start
+                    and licenses.family(o) == licenses.family(one) for o in found)
+        if not inner and all(one.end <= o.start or o.end <= one.start for o in kept):
+            kept.append(one)
+    assert licenses.detections(text) == sorted(kept) and len(kept) > 20
+
+
 def test_quality_rules_reject_what_labels_call_bad(spark):
     good = [(i, " ".join(WORDS[i:i + 80])) for i in range(150)]
     bad = [(i, " ".join(f"{w}$#" for w in WORDS[i:i + 80])) for i in range(150, 300)]
