@@ -1,7 +1,7 @@
 """Removal of lines that repeat, or nearly repeat, a line seen elsewhere.
 
 Lines are normalised (lower case, no outer blanks) and equal ones collapse by hash.
-Each distinct line gets a SimHash of its words, and its words are dealt to a few classes
+Each distinct line gets a SimHash of its words, long ones weighing more, and its words are dealt to a few classes
 by hash, of which the longest words are its keys. Lines that share a key are candidates
 if their lengths and SimHashes are close; their edit similarity decides. Candidates are
 compared with the first line of their key before they are with each other, and lines
@@ -9,8 +9,9 @@ similar to the same one aren't compared again, so that a line with thousands of
 doesn't make millions of comparisons. Of every connected group of lines the first
 occurrence stays.
 
-All of it is DataFrame code: the 63 bit counters of a SimHash are packed three to a
-number and summed by one aggregation over the words, combined before the shuffle.
+All of it is DataFrame code: the 126 bit counters of a SimHash are packed three to a
+number and summed by one aggregation over the words, combined before the shuffle. With
+half as many bits, lines that only share common words would pass by the million.
 """
 
 from __future__ import annotations
@@ -30,25 +31,29 @@ BLANKS = " \t\r\x0b\x0c\xa0\u3000"
 UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U000323af]"
 #: Classes of words, each of which gives a line one key.
 CLASSES = 4
+#: Weight of words of more than three bytes. The short ones are common to most lines of a language.
+LONG_WORD = 4
+#: What tells at a glance that two lines can't be similar: both halves of the SimHash and the length.
+SEEN = ("bits", "bits2", "chars")
 #: Lowest bit of each of the three counters in a number.
 LOWEST = 1 | 1 << 21 | 1 << 42
 
 
-def counters(word: Column) -> list[Column]:
-    """Sums over words: number i counts bits i, i + 21 and i + 42 of their hashes,
-    21 bits apart, enough for lines of a million words."""
-    return [F.sum(F.shiftrightunsigned(word, i).bitwiseAND(F.lit(LOWEST))).alias(f"s{i}") for i in range(21)]
+def counters(word: Column, weight: Column, name: str) -> list[Column]:
+    """Weighted sums over words: number i counts bits i, i + 21 and i + 42 of their hashes,
+    21 bits apart, enough for lines of a quarter of a million words."""
+    return [F.sum(weight * F.shiftrightunsigned(word, i).bitwiseAND(F.lit(LOWEST))).alias(f"{name}{i}") for i in range(21)]
 
 
-def votes(words: Column) -> Column:
-    """Bit b of 63 is set if it is set in over half of the words' hashes.
+def votes(words: Column, name: str) -> Column:
+    """Bit b of 63 is set if it is set in the hashes of words with over half of the weight.
 
-    What a counter lacks to one more than half of the words is added in such a way that
+    What a counter lacks to one more than half of the weight is added in such a way that
     its highest bit tells."""
     lacking = ((1 << 20) - 1 - F.shiftright(words, 1)) * LOWEST
     bits = F.lit(0).cast("long")
     for i in range(21):
-        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.col(f"s{i}") + lacking, 20).bitwiseAND(F.lit(LOWEST)), i))
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.col(f"{name}{i}") + lacking, 20).bitwiseAND(F.lit(LOWEST)), i))
     return bits
 
 
@@ -62,7 +67,7 @@ def spaced(text: Column) -> Column:
 
 
 def line_table(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
-    """(doc_id, copy, place, line, chars, bits, key0, key1, ...) for every line that isn't blank.
+    """(doc_id, copy, place, line, chars, bits, bits2, key0, key1, ...) for every line that isn't blank.
 
     Lines that are short in words and in characters have no ``bits``."""
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.split(F.lower("text"), "\n").alias("lines"))
@@ -74,14 +79,17 @@ def line_table(docs: DataFrame, min_words: int, min_chars: int) -> DataFrame:
     # the first word stays even if empty, for lines of marks alone
     words = (lines.select("doc_id", "copy", "place", "line", "chars", F.posexplode("words").alias("at", "word"))
              .where("word <> '' or at = 0")
+             .withColumn("weight", F.when(F.octet_length("word") > 3, LONG_WORD).when(F.col("word") != "", 1).otherwise(0).cast("long"))
              .withColumn("length", F.least(F.char_length("word"), F.lit(127)).cast("long"))
              .withColumn("word", F.when(F.col("word") != "", F.xxhash64("word"))))
     longest = F.shiftleft("length", 56).bitwiseOR(F.shiftrightunsigned("word", 8))
     keys = [F.max(F.when(F.pmod("word", F.lit(CLASSES)) == i, longest)).alias(f"key{i}") for i in range(CLASSES)]
     summed = words.groupBy("doc_id", "copy", "place", "line", "chars").agg(
-        F.count("word").alias("n"), *counters(F.col("word")), *keys)
-    compared = F.col("n").between(1, (1 << 20) - 1) & ((F.col("n") >= min_words) | (F.col("chars") >= min_chars))
-    return summed.select("doc_id", "copy", "place", "line", "chars", F.when(compared, votes(F.col("n"))).alias("bits"),
+        F.count("word").alias("n"), F.sum("weight").alias("weight"), *counters(F.col("word"), F.col("weight"), "s"),
+        *counters(F.when(F.col("word").isNotNull(), F.xxhash64("word")), F.col("weight"), "t"), *keys)
+    compared = F.col("weight").between(1, (1 << 20) - 1) & ((F.col("n") >= min_words) | (F.col("chars") >= min_chars))
+    return summed.select("doc_id", "copy", "place", "line", "chars", F.when(compared, votes(F.col("weight"), "s")).alias("bits"),
+                         F.when(compared, votes(F.col("weight"), "t")).alias("bits2"),
                          *(f"key{i}" for i in range(CLASSES)))
 
 
@@ -122,23 +130,32 @@ def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     longest = F.greatest(F.char_length("text_a"), F.char_length("text_b"))
     left = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .withColumn("allowed", F.floor((1 - similarity) * longest + 1e-9).cast("int"))
-            .where(F.abs(F.char_length("text_a") - F.char_length("text_b")) <= F.col("allowed")))
+            .where(F.abs(F.char_length("text_a") - F.char_length("text_b")) <= F.col("allowed"))
+            # a few thousand pairs take little room but long to compare, so Spark must not gather them in one task
+            .repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     for _ in range(2):  # from the front, then from the back
         # exploding an array of one computes it once, not at every use
         rest = F.explode(F.array(differing(F.col("text_a"), F.col("text_b")))).alias("rest")
         left = left.select("a", "b", "allowed", rest).select(
             "a", "b", "allowed", F.reverse(F.col("rest")[0]).alias("text_a"), F.reverse(F.col("rest")[1]).alias("text_b"))
-    # beyond the limit, levenshtein gives -1
-    near = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), F.col("allowed")) >= 0
-    return left.where(F.when(edits_by_word("text_a", "text_b") <= F.col("allowed"), True).otherwise(near)).select("a", "b")
+    # the time grows with the limit, beyond which levenshtein gives -1, and most similar lines need few edits
+    near = F.when(edits_by_word("text_a", "text_b") <= F.col("allowed"), True)
+    for part in (16, 4):
+        near = near.when(within(F.floor(F.col("allowed") / part).cast("int")), True)
+    return left.where(near.otherwise(within(F.col("allowed")))).select("a", "b")
+
+
+def within(edits: Column) -> Column:
+    return F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), edits) >= 0
 
 
 def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity: float, steps: Steps) -> DataFrame:
     """Links (a, b) that connect all different lines whose edit similarity is high enough."""
     keyed = (distinct.where("bits is not null")
-             .select("line", "bits", "chars", F.explode(F.array(*(f"key{i}" for i in range(CLASSES)))).alias("key"))
+             .select("line", *SEEN, F.explode(F.array(*(f"key{i}" for i in range(CLASSES)))).alias("key"))
              .where("key is not null"))
-    close = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_b"))) <= max_bits)
+    differing_bits = [F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_b"))) for name in ("bits", "bits2")]
+    close = ((differing_bits[0] + differing_bits[1] <= max_bits)
              & (F.abs(F.col("chars") - F.col("chars_b")) <= (1 - similarity) * F.greatest("chars", "chars_b") + 1e-9))
 
     def links(candidates: DataFrame, name: str) -> DataFrame:
@@ -149,18 +166,18 @@ def near_lines(docs: DataFrame, distinct: DataFrame, max_bits: int, similarity:
         steps.drop("pairs", "texts")
         return found
 
-    heads = (keyed.groupBy("key").agg(F.min(F.struct("line", "bits", "chars")).alias("head"), F.count("*").alias("n"))
-             .where("n > 1").select("key", *(F.col(f"head.{name}").alias(f"{name}_b") for name in ("line", "bits", "chars"))))
+    heads = (keyed.groupBy("key").agg(F.min(F.struct("line", *SEEN)).alias("head"), F.count("*").alias("n"))
+             .where("n > 1").select("key", *(F.col(f"head.{name}").alias(f"{name}_b") for name in ("line", *SEEN))))
     to_heads = links(keyed.join(heads, "key").where("line <> line_b"), "to heads")
     tops = to_heads.groupBy(F.col("a").alias("line")).agg(F.min("b").alias("top"))
     known = steps.store(keyed.join(tops, "line", "left").withColumn("top", F.least("top", "line")), "keys")
-    others = known.select("key", *(F.col(name).alias(f"{name}_b") for name in ("line", "bits", "chars", "top")))
+    others = known.select("key", *(F.col(name).alias(f"{name}_b") for name in ("line", *SEEN, "top")))
     rest = links(known.join(others, "key").where("line < line_b and top <> top_b"), "rest")
     steps.drop("keys")
     return to_heads.unionByName(rest)
 
 
-def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similarity: float = 0.8,
+def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 32, similarity: float = 0.8,
                 min_chars: int = 20) -> DataFrame:
     """``docs`` with the remaining text, and the columns n_lines and n_removed.
 
@@ -178,7 +195,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 16, similar
     lines = steps.store(line_table(docs, min_words, min_chars), "lines")
     distinct = steps.store(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "place", "copy")).alias("first"),
-        *(F.min(name).alias(name) for name in ("chars", "bits", *(f"key{i}" for i in range(CLASSES))))), "distinct")
+        *(F.min(name).alias(name) for name in (*SEEN, *(f"key{i}" for i in range(CLASSES))))), "distinct")
     groups = components(near_lines(docs, distinct, max_bits, similarity, steps)).toDF("line", "component")
     members = distinct.join(groups, "line").select("line", "component", "first")
     heads = members.groupBy("component").agg(F.min("first").alias("head"))

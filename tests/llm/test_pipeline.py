@@ -50,7 +50,7 @@ def test_each_stage_takes_its_documents_away(spark, folder):
     everything = {None, *range(1, 40)}
     # texts that fail go first, then what line removal left empty and alike, then the one with a benchmark item
     assert ids == [everything - {6, 7, 8}] * 2 + [everything - {6, 7, 8}, everything - {5, 6, 7, 8}]
-    assert docs.where("doc_id = 2").first().text == "\n"  # a copy of document 1
+    assert docs.where("doc_id = 2").first().text == ""  # a copy of document 1
     assert docs.where("doc_id is null").count() == 1
 
 
