@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from reachlens.listening import jobs as listening
 from reachlens.plans import (ads, campaigns, competitors, export, facebook, instagram, listings,
-                             maintenance, media, overview, pinterest, youtube)
+                             maintenance, media, overview, pinterest, unified, youtube)
 
 JOBS = {
     "fb_post_summary": facebook.fb_post_summary_job,
@@ -102,6 +102,9 @@ JOBS = {
     "pinterest_ranked_pins": pinterest.pinterest_ranked_pins_job,
     "gmb_daily_activity": listings.gmb_daily_activity_job,
     "gmb_publishing": listings.gmb_publishing_job,
+    "unified_posts": unified.unified_posts_job,
+    "unified_account_days": unified.unified_account_days_job,
+    "plan_backfill": unified.plan_backfill_job,
     "gmb_summary": listings.gmb_summary_job,
     "gmb_top_keywords": listings.gmb_top_keywords_job,
     "gmb_review_summary": listings.gmb_review_summary_job,

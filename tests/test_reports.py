@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same, duck
 from reachlens.listening import jobs as listening
 from reachlens.listening import listening_sql
-from reachlens.plans import listings, listings_sql, pinterest, pinterest_sql, youtube, youtube_sql
+from reachlens.plans import listings, listings_sql, pinterest, pinterest_sql, unified, unified_sql, youtube, youtube_sql
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
                              facebook, facebook_sql, instagram, instagram_sql, maintenance,
                              maintenance_sql, media, media_sql, overview, overview_sql)
@@ -96,6 +96,9 @@ CASES = [
     (youtube.youtube_publishing_job, youtube_sql.PUBLISHING_SQL),
     (listings.gmb_daily_activity_job, listings_sql.DAILY_ACTIVITY_SQL),
     (listings.gmb_publishing_job, listings_sql.PUBLISHING_SQL),
+    (unified.unified_posts_job, unified_sql.POSTS_SQL),
+    (unified.unified_account_days_job, unified_sql.ACCOUNT_DAYS_SQL),
+    (unified.plan_backfill_job, unified_sql.MISSING_DAYS_SQL),
 ]
 
 
