@@ -93,16 +93,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Jobs derive UTC dates and months from stored instants; pin the
-    session clock to UTC so those never depend on a machine's zone."""
-    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+# Jobs derive UTC dates and months from stored instants, whatever a machine's zone, and read
+# payloads whose JSON objects repeat a key.
+PINNED_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def pin_session(spark: SparkSession) -> None:
+    for name, value in PINNED_CONF.items():
+        spark.conf.set(name, value)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table from ``folder`` with its declared schema."""
-    pin_utc(spark)
+    pin_session(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 from datetime import date
 
+from reachlens.listening import payloads as listening
 from reachlens.sources import (competitor_payloads, linkedin_payloads, listing_payloads, pinterest_payloads,
                                tiktok_payloads, twitter_payloads, youtube_payloads)
+from reachlens.sources.tables import SCHEMAS, pin_session
 
 
 def _payloads(spark, key: str, *rows):
@@ -113,3 +115,12 @@ def test_listing_series_meet_on_their_dates(spark):
                                            {"dailyMetricTimeSeries": [series("WEBSITE_CLICKS", d2="-4", d3="1.5"), series("NEW", d4="1")]}]}
     got = listing_payloads.parse_daily_metrics(_payloads(spark, "gmb_id", ("g", body)))
     assert [(r.day.day, r.call_clicks, r.website_clicks) for r in got.orderBy("day").collect()] == [(1, 3, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+
+
+def test_mention_payloads_may_repeat_a_key(spark):
+    pin_session(spark)
+    raw = ['[{"id": "1", "text": "a", "text": "b"}, {"id": "2"}]', '{"items": [{"id": "3"}], "items": [{"id": "4"}]}', '[{"id": "5"}']
+    rows = spark.createDataFrame([("t", "web", "k", text, "{}", None, i) for i, text in enumerate(raw)], SCHEMAS["mention_payloads"])
+    ids = {r.mention_id[-1] for r in listening.normalize_mentions(rows).collect()}
+    assert ids >= {"1", "2"} and len(ids) == 3
+    assert [(r.ingest_seq, r.stage) for r in listening.route_dead_letters(rows).collect()] == [(2, "parse")]
