@@ -187,7 +187,7 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, max_bits: int = 32, similar
     minus edits over the longer length) or connected to it through similar ones.
     ``n_chars`` follows the text
     where there is such a column. A null text stays null with no lines. Rows that
-    repeat a doc_id and its text are treated alike. Lines of over a million words
+    repeat a doc_id and its text are treated alike. Lines of over a quarter of a million words
     are compared as a whole only. Columns of ``docs`` named like the two new ones give way.
     """
     docs = docs.drop("n_lines", "n_removed")
