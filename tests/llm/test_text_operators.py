@@ -39,15 +39,16 @@ def ordered(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
-def test_token_counts_equal_those_of_the_library(docs):
+@pytest.mark.parametrize("common", [0, 5, 50_000])
+def test_token_counts_equal_those_of_the_library(docs, common):
     from tokenizers import Tokenizer
 
     file = vocabulary("byte_bpe_50k.json")
     whole = Tokenizer.from_file(file)
     expected = [(i, len((t or "").encode()), n := len(whole.encode(t or "", add_special_tokens=False).ids), n > 1024)
                 for i, t in TEXTS]
-    assert ordered(token_counts.count_tokens(docs, file).collect()) == ordered(expected)
-    assert token_counts.count_tokens(docs.limit(0), file).count() == 0
+    assert ordered(token_counts.count_tokens(docs, file, common=common).collect()) == ordered(expected)
+    assert token_counts.count_tokens(docs.limit(0), file, common=common).count() == 0
 
 
 @pytest.mark.parametrize("piece", [50, 65_536])
