@@ -6,6 +6,7 @@ Each job takes (spark, folder) where ``folder`` holds the stored tables as
 
 from __future__ import annotations
 
+from reachlens.listening import alerts, voices
 from reachlens.listening import jobs as listening
 from reachlens.plans import (ads, campaigns, competitors, export, facebook, instagram, listings,
                              maintenance, media, overview, pinterest, unified, youtube)
@@ -102,6 +103,9 @@ JOBS = {
     "pinterest_ranked_pins": pinterest.pinterest_ranked_pins_job,
     "gmb_daily_activity": listings.gmb_daily_activity_job,
     "gmb_publishing": listings.gmb_publishing_job,
+    "share_of_voice": voices.share_of_voice_job,
+    "top_voices": voices.top_voices_job,
+    "listening_alerts": alerts.listening_alerts_job,
     "unified_posts": unified.unified_posts_job,
     "unified_account_days": unified.unified_account_days_job,
     "plan_backfill": unified.plan_backfill_job,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _COUNT = "struct<summary: struct<total_count: bigint>>"
 _ATTACHMENT = ("struct<media_type: string, type: string, url: string, description: string, "
                "target: struct<id: string>, media: struct<source: string, "
-               "image: struct<src: string>>>")
+               "image: struct<src: string, source: string>>>")
 POST_SCHEMA = (
     "struct<id: string, message: string, created_time: string, permalink_url: string, "
     "status_type: string, full_picture: string, from: struct<id: string, name: string>, "
@@ -27,7 +27,7 @@ POST_SCHEMA = (
     f"child_attachments: array<{_ATTACHMENT}>, "
     f"attachments: struct<data: array<struct<media_type: string, type: string, url: string, "
     f"description: string, target: struct<id: string>, media: struct<source: string, "
-    f"image: struct<src: string>>, subattachments: struct<data: array<{_ATTACHMENT}>>>>>>")
+    f"image: struct<src: string, source: string>>, subattachments: struct<data: array<{_ATTACHMENT}>>>>>>")
 
 # Graph status types and the media type each one means.
 STATUS_MEDIA = {
@@ -92,15 +92,16 @@ def _asset_fields(a: Column) -> list[Column]:
     return [a.getField("description").alias("description"),
             F.coalesce(a.getField("media").getField("source"),
                        a.getField("media").getField("image").getField("src"),
+                       a.getField("media").getField("image").getField("source"),
                        a.getField("url")).alias("link")]
 
 
 def parse_assets(payloads: DataFrame) -> DataFrame:
     """One media-asset row per child attachment, attachment and sub-attachment.
 
-    The asset id is the attachment's target id when it is not the page,
-    otherwise md5 of ``post_id`` and the asset's index (sub-attachment j of
-    attachment i has index i * 1000 + j).
+    An attachment's id is its target id when that is not the page. Otherwise, and
+    for all nested ones, it is the md5 of ``post_id`` and the asset's index
+    (sub-attachment j of attachment i has index i * 1000 + j).
     """
     rows = payloads.select("page_id", "ingested_at",
                            F.from_json("payload", POST_SCHEMA).alias("p")).filter(
@@ -110,12 +111,14 @@ def parse_assets(payloads: DataFrame) -> DataFrame:
     def generated(index: Column) -> Column:
         return F.md5(F.concat_ws("_", F.col("post_id"), index.cast("string")))
 
+    def nested_type(asset: str) -> Column:
+        return F.when(F.coalesce(f"{asset}.media.source", F.lit("")) != "", "video").otherwise("photo")
+
     children = rows.select("page_id", "ingested_at", post.alias("post_id"),
                            F.posexplode(F.col("p.child_attachments")).alias("i", "a"))
     children = children.select(
         "page_id", "post_id", generated(F.col("i")).alias("media_id"),
-        F.when(F.coalesce(F.col("a.media.source"), F.lit("")) != "", "video")
-        .otherwise("photo").alias("asset_type"), *_asset_fields(F.col("a")), "ingested_at")
+        nested_type("a").alias("asset_type"), *_asset_fields(F.col("a")), "ingested_at")
     atts = rows.select("page_id", "ingested_at", post.alias("post_id"),
                        F.posexplode(F.col("p.attachments.data")).alias("i", "a"))
     target = F.col("a.target.id")
@@ -125,16 +128,12 @@ def parse_assets(payloads: DataFrame) -> DataFrame:
         "page_id", "post_id",
         F.when(F.coalesce(target, F.lit("")).isin("", F.col("page_id")) | target.isNull(),
                generated(F.col("i"))).otherwise(target).alias("media_id"),
-        kind.alias("asset_type"), *_asset_fields(F.col("a")), "ingested_at")
+        F.coalesce(kind, F.lit("")).alias("asset_type"), *_asset_fields(F.col("a")), "ingested_at")
     subs = atts.select("page_id", "post_id", "i", "ingested_at",
                        F.posexplode(F.col("a.subattachments.data")).alias("j", "s"))
-    sub_target = F.col("s.target.id")
     subs = subs.select(
-        "page_id", "post_id",
-        F.when(F.coalesce(sub_target, F.lit("")).isin("", F.col("page_id")) | sub_target.isNull(),
-               generated(F.col("i") * 1000 + F.col("j"))).otherwise(sub_target).alias("media_id"),
-        F.coalesce(F.col("s.media_type"), F.col("s.type")).alias("asset_type"),
-        *_asset_fields(F.col("s")), "ingested_at")
+        "page_id", "post_id", generated(F.col("i") * 1000 + F.col("j")).alias("media_id"),
+        nested_type("s").alias("asset_type"), *_asset_fields(F.col("s")), "ingested_at")
     return children.unionByName(top).unionByName(subs)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from oracle import assert_same, duck
 from reachlens.listening import jobs as listening
-from reachlens.listening import listening_sql
+from reachlens.listening import listening_sql, voices, voices_sql
 from reachlens.plans import listings, listings_sql, pinterest, pinterest_sql, unified, unified_sql, youtube, youtube_sql
 from reachlens.plans import (ads, ads_sql, campaigns, campaigns_sql, competitors, competitors_sql,
                              facebook, facebook_sql, instagram, instagram_sql, maintenance,
@@ -61,6 +61,8 @@ CASES = [
     (listening.mark_mentions_read_job, listening_sql.MARK_READ_SQL),
     (listening.mention_usage_job, listening_sql.USAGE_SQL),
     (listening.export_mentions_csv_job, listening_sql.EXPORT_SQL),
+    (voices.share_of_voice_job, voices_sql.SHARE_OF_VOICE_SQL),
+    (voices.top_voices_job, voices_sql.TOP_VOICES_SQL),
     (overview.daily_post_rollup_job, overview_sql.POST_ROLLUP_SQL),
     (overview.daily_follower_rollup_job, overview_sql.FOLLOWER_ROLLUP_SQL),
     (overview.overview_summary_job, overview_sql.SUMMARY_SQL),
