@@ -6,9 +6,10 @@ word after it). Every distinct pre-token of the corpus is encoded once; the
 pre-token frequencies of each document are then joined to those numbers of
 pieces and added up. No list of ids is ever built for a document.
 
-The commonest pre-tokens, a fixed number of short ones, are sent to all tasks,
-so no join key is hot and most frequencies never travel. The others are joined
-through a shuffle.
+Common pre-tokens are sent to all tasks, so no join key is hot and most
+frequencies never travel. They are the short ones that make up at least a given
+share of all pre-tokens, so there can't be more than one divided by that share.
+The others are joined through a shuffle.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ PRE_TOKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Characters of text whose pre-tokens a task adds up before it passes them on.
 ADDED_UP = 32_000_000
 #: Bytes of the longest pre-token that is sent to all tasks.
-SHORT = 64
+SHORT = 32
 
 
 @lru_cache(maxsize=1)
@@ -106,21 +107,21 @@ def frequencies(texts: DataFrame, common: dict[str, int]) -> DataFrame:
         count, f"doc_id {kind}, text_hash long, pre_token string, n long, known long")
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, common: int = 50_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, common: float = 5e-7) -> DataFrame:
     """Per document: doc_id, n_bytes, n_tokens and whether n_tokens exceeds ``limit``.
 
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer; no begin,
     end or other special token is added. A null or empty text has 0 bytes and 0
     tokens; repeated rows give repeated results; rows without a doc_id are told
     apart by their text; columns other than ``doc_id`` and ``text`` are ignored.
-    ``common`` is the number of pre-tokens that are sent to all tasks; results
-    don't depend on it.
+    ``common`` is the share of all pre-tokens from which on one is sent to all
+    tasks; results don't depend on it.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     vocabulary = cut_lineage(count_pieces(texts, tokenizer_file))
-    top = (vocabulary.where(F.octet_length("pre_token") <= SHORT)
-           .orderBy(F.desc("n"), "pre_token").limit(common).select("pre_token", "pieces"))
-    found = frequencies(texts, {row.pre_token: row.pieces for row in top.collect()})
+    all_n = vocabulary.agg(F.sum("n")).first()[0] or 0
+    top = vocabulary.where((F.octet_length("pre_token") <= SHORT) & (F.col("n") >= common * all_n))
+    found = frequencies(texts, {row.pre_token: row.pieces for row in top.select("pre_token", "pieces").collect()})
     # Copies of a row add up to a multiple of its count.
     totals = (found.join(vocabulary.select("pre_token", "pieces"), "pre_token", "left")
               .groupBy(F.col("doc_id").alias("counted_id"), F.col("text_hash").alias("counted_hash"))

@@ -39,7 +39,7 @@ def ordered(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
-@pytest.mark.parametrize("common", [0, 5, 50_000])
+@pytest.mark.parametrize("common", [0, 0.01, 2])
 def test_token_counts_equal_those_of_the_library(docs, common):
     from tokenizers import Tokenizer
 
