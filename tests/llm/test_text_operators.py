@@ -164,6 +164,24 @@ def test_similar_lines_are_those_within_the_edit_distance(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_variants_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatch):
+    # the longest words stand in many unlike lines too, so that those come first of their keys
+    longest = [f"{word}{'x' * 20}" for word in WORDS[:40]]
+    variants = [" ".join([*longest, *WORDS[50:80], f"one{i}", *WORDS[80:110], f"two{i}"]) for i in range(30)]
+    unlike = [" ".join([*longest, *(str(pow(i + 2, n, 999_983)) for n in range(9, 109))]) for i in range(400)]
+    compared, similar = [], lines.similar
+
+    def counted(pairs, *others):
+        compared.extend(map(tuple, pairs.select("a", "b").collect()))
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(lines, "similar", counted)
+    made_up = spark.createDataFrame([(1, "\n".join(unlike)), (2, "\n".join(variants))], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in lines.dedup_lines(made_up).collect()}
+    assert got == {1: 0, 2: 29}
+    assert len(compared) == len(set(compared)) < 30 * 29 / 4
+
+
 def test_bars_of_a_table_do_not_make_its_lines_alike(spark):
     rows = spark.createDataFrame([(i, " | ".join(WORDS[9 * i:9 * i + 9])) for i in range(9)], "doc_id int, text string")
     assert lines.line_table(rows, 5, 20).select("bits").distinct().count() == 9
