@@ -182,6 +182,25 @@ def test_variants_of_a_line_are_not_all_compared_with_each_other(spark, monkeypa
     assert len(compared) == len(set(compared)) < 30 * 29 / 4
 
 
+def test_variants_of_a_line_are_not_all_paired_in_a_common_key(spark, monkeypatch):
+    longest = [f"{word}{'x' * 20}" for word in WORDS[:40]]
+    variants = [" ".join([*longest, *WORDS[50:80], f"one{i}", *WORDS[80:110], f"two{i}"]) for i in range(100)]
+    unlike = [" ".join([*longest, *(str(pow(i + 2, n, 999_983)) for n in range(9, 109))]) for i in range(600)]
+    paired, store = [], lines.Steps.store
+
+    def counted(steps, frame, name):
+        stored = store(steps, frame, name)
+        if name == "pairs":
+            paired.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lines.Steps, "store", counted)
+    made_up = spark.createDataFrame([(1, "\n".join(unlike)), (2, "\n".join(variants))], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in lines.dedup_lines(made_up).collect()}
+    assert got == {1: 0, 2: 99}
+    assert sum(paired) < 100 * 99 / 4
+
+
 def test_bars_of_a_table_do_not_make_its_lines_alike(spark):
     rows = spark.createDataFrame([(i, " | ".join(WORDS[9 * i:9 * i + 9])) for i in range(9)], "doc_id int, text string")
     assert lines.line_table(rows, 5, 20).select("bits").distinct().count() == 9
