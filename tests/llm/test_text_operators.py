@@ -67,6 +67,33 @@ def test_ids_joined_from_pieces_equal_those_of_whole_texts(docs, piece):
     assert ordered(bpe.encode_documents(docs, file, piece).collect()) == ordered(expected)
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    with open(vocabulary("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.Encoder(file.read())
+    whole, encoded = encoder.tokenizer, []
+
+    class Counted:
+        def __getattr__(self, name):
+            return getattr(whole, name)
+
+        def encode_batch_fast(self, rows, **options):
+            encoded.extend(word for row in rows for word in row.split())
+            return whole.encode_batch_fast(rows, **options)
+
+    def expected(text):
+        ids = whole.encode(text, add_special_tokens=False).ids
+        return bpe.digest(struct.pack(f"<{len(ids)}I", *ids), whole.decode(ids, skip_special_tokens=False))
+
+    encoder.tokenizer = Counted()
+    words = [a + b + c for a in ("Zum", "éta", "qua") for b in ("lor", "ß", "ix") for c in ("", "en", "thr")]
+    texts = [" ".join(word + marks for word in words) for marks in ("", ",", ".", "!?")]
+    assert encoder.digests(texts) == [expected(text) for text in texts]
+    assert sorted(encoded) == sorted([*words, ",", ".", "!?"])
+    # lower case splits the first word; the others have marks that belong to more than the end
+    odd = ["İzmir Ankara", "a). it's. it's' ½. <|endoftext|>. x<|endoftext|>y, e\u0301. \u0301. ... 12, ΟΔΟΣ."]
+    assert encoder.digests(odd) == [expected(text) for text in odd]
+
+
 def test_repeated_windows_equal_a_scan_of_all_windows(docs):
     rows = [(i, t) for i, t in TEXTS if i is not None]
     first: dict = {}
