op13_exposed_secrets: patterns search only texts that can hold a credential

Symptom: Scanning 0.51 GB of documents for credentials took 221 CPU seconds a GB, nearly all of it in Python.
Evidence: 206 of 231 task seconds a GB were Python CPU, in one stage. Five patterns ran over every character of every text, though about one text in twenty holds a candidate; the pattern for named values took the most.
Fix: Arrow's linear-time matcher first tells for a whole batch which kinds of candidates each text can hold, and only the patterns of those kinds run. Candidates, spans and counts stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 321 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 2039 -> 642 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 6.14 GB, longest task 58 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 221 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,9 @@ from reachlens.llm.session import cut_lineage
 #: Kinds of spans in the order in which they are listed; the first three are always reported.
 KINDS = ("assign", "access", "hex", "key", "random")
 BASE = KINDS[:3]
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+NAME = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+VALUE = "[A-Za-z0-9+/_.=-]"
+ASSIGN = re.compile(f"{NAME}({VALUE}+)", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
 RANDOM = re.compile("[A-Za-z0-9+/_-]{20,}")
@@ -41,6 +44,10 @@ KEY = re.compile("|".join((
     r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@")))  # password in an address
 #: Parts of values that people put where a credential belongs.
 PLACEHOLDER = re.compile("example|sample|dummy|change|your|xxxx|1234567|abcdef|placeholder", re.I)
+#: For each of KINDS, a pattern that every text with such a candidate meets, for Arrow's matcher. That one allows no
+#: counts above 1000 and takes fewer characters for blanks: keys have no upper bounds here and need nothing behind.
+HINTS = ("(?i)" + NAME + VALUE + "{12}", ACCESS.pattern, HEX.pattern,
+         re.sub(r",\d+}", ",}", KEY.pattern).replace(r"\s]+", r"\s]*"), RANDOM.pattern)
 
 SPAN = "struct<kind:int,start:long,end:long,secret:binary,looks_live:boolean>"
 
@@ -52,15 +59,21 @@ def looks_live(value: str) -> bool:
     return bits >= 3 and any(c.isdigit() for c in value) and not PLACEHOLDER.search(value)
 
 
-def candidates(text: str) -> list[tuple[int, int, int, str]]:
-    """(start, kind, end, secret) in the order of the text; kind is a place in KINDS."""
+def possible_kinds(texts: pa.Array) -> list[tuple[bool | None, ...]]:
+    """Whether each text can have candidates of each of KINDS, found much faster than the candidates."""
+    return list(zip(*(pc.match_substring_regex(texts, hint).to_pylist() for hint in HINTS)))
+
+
+def candidates(text: str, possible: Sequence[bool | None] = (True,) * len(KINDS)) -> list[tuple[int, int, int, str]]:
+    """(start, kind, end, secret) in the order of the text; kind is a place in KINDS. Only possible kinds are searched."""
     # short values are set aside afterwards: what they cover can't start another match
-    found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+    found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 12] if possible[0] else []
     for kind, pattern in enumerate((ACCESS, HEX, KEY), 1):
-        found += [(m.start(), kind, m.end(), m[0]) for m in pattern.finditer(text)]
+        if possible[kind]:
+            found += [(m.start(), kind, m.end(), m[0]) for m in pattern.finditer(text)]
     found.sort()
     covered, at, end = [], 0, 0
-    for m in RANDOM.finditer(text):
+    for m in RANDOM.finditer(text) if possible[4] else ():
         while at < len(found) and found[at][0] < m.end():
             end = max(end, found[at][2])
             at += 1
@@ -77,7 +90,7 @@ def found_spans(docs: DataFrame) -> DataFrame:
     """Per row of (row, doc_id, text, owner, repository): counts, digest and all candidates."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [candidates(text) for text in as_text(batch["text"])]
+            found = [candidates(*one) for one in zip(as_text(batch["text"]), possible_kinds(batch["text"]))]
             base = [[span for span in spans if span[1] < len(BASE)] for spans in found]
             counts = [pa.array([sum(span[1] == kind for span in spans) for spans in base], pa.int64())
                       for kind in range(len(BASE))]
