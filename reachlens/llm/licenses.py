op8_license_labels: only texts that can name a licence are scanned by the rules

Symptom: Licence labels for 0.51 GB of documents took 239 CPU seconds a GB, nearly all of it in Python.
Evidence: 228 of 240 task seconds a GB were Python CPU. Each text was copied with single blanks and searched for 105 keywords in turn, though about one text in twenty-five names a licence.
Fix: All rules and base phrases are joined to one pattern, and Arrow's linear-time matcher tells for a whole batch which texts meet it. Only those are scanned as before; the others have no labels and score 0 anyway.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 318 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1954 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 177 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reachlens.llm.batches import as_bytes, slices
@@ -29,9 +30,12 @@ from reachlens.llm.batches import as_bytes, slices
 #: Bytes that belong to words of a lower-case text: digits, letters and all beyond ASCII.
 WORD_BYTE = np.array([chr(b).isdigit() or 97 <= b <= 122 or b >= 128 for b in range(128)] + [True] * 128)
 OTHER = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]"
+NOT_AFTER_WORD, NOT_BEFORE_WORD = rb"(?<![0-9a-z\x80-\xff])", rb"(?![0-9a-z\x80-\xff])"
 BLANKED = bytes(b if word else 32 for b, word in enumerate(WORD_BYTE))
 #: Phrases that are counted wherever their words stand in a row, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+#: What ``scan`` gives for a text without licences.
+NOTHING = (0, None, None, "", "", 0.0)
 
 
 class Rule(NamedTuple):
@@ -55,7 +59,7 @@ def single_blanks(text: bytes) -> bytes:
 def compiled(pattern: str) -> re.Pattern:
     """A pattern over UTF-8 bytes in which blanks stand for runs between words."""
     body = pattern.encode().replace(b" ?", OTHER + b"*").replace(b" ", OTHER + b"+")
-    return re.compile(rb"(?<![0-9a-z\x80-\xff])(?:" + body + rb")(?![0-9a-z\x80-\xff])")
+    return re.compile(NOT_AFTER_WORD + b"(?:" + body + b")" + NOT_BEFORE_WORD)
 
 
 @lru_cache(maxsize=1)
@@ -78,6 +82,23 @@ def phrases() -> list[tuple[bytes, re.Pattern, str]]:
     return [(phrase.split()[-1].encode(), compiled(phrase), label) for phrase, label in PHRASES.items()]
 
 
+@lru_cache(maxsize=1)
+def any_pattern() -> str:
+    """One pattern for Arrow's matcher that every text with a base phrase or a match of a rule meets.
+
+    That matcher looks for all of them at once, but can't look around a match and is slow at counting, so gaps
+    within a match may be longer here.
+    """
+    patterns = [*(rule.pattern for rule in rules()), *(pattern for _, pattern, _ in phrases())]
+    inner = b"|".join(one.pattern.removeprefix(NOT_AFTER_WORD).removesuffix(NOT_BEFORE_WORD) for one in patterns)
+    return re.sub(r"\{0,\d+\}", "*", (b"(?:^|" + OTHER + b")(?:" + inner + b")(?:$|" + OTHER + b")").decode())
+
+
+def may_hold_licenses(texts: list[bytes]) -> list[bool]:
+    """Whether ``scan`` can find anything in each lower-case text, told much faster than by scanning it."""
+    return pc.match_substring_regex(pa.array(texts, pa.binary()), any_pattern()).to_pylist()
+
+
 def family(found: Detection) -> str:
     """The label without its version."""
     return re.split(r"-\d", found.label)[0]
@@ -117,7 +138,7 @@ def scan(text: bytes, n_words: int) -> tuple:
                     for match in pattern.finditer(text))
     found = detections(text)
     if not places and not found:
-        return 0, None, None, "", "", 0.0
+        return NOTHING
     word = WORD_BYTE[np.frombuffer(text, np.uint8)]
     starts = np.flatnonzero(word & ~np.r_[False, word[:-1]])
     base = {label for _, label in places}
@@ -150,7 +171,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for batch in slices(batches):
             texts = [text.lower() for text in as_bytes(batch["text"])]
             counts = word_counts(texts).tolist()
-            columns = zip(*(scan(text, n) for text, n in zip(texts, counts)))
+            columns = zip(*(scan(text, n) if held else NOTHING
+                            for text, n, held in zip(texts, counts, may_hold_licenses(texts))))
             kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(counts, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],

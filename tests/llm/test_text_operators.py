@@ -291,6 +291,15 @@ def test_wrapped_licence_headers_keep_their_labels():
         label: label for label in headers}
 
 
+def test_texts_are_ruled_out_only_without_licences():
+    # made up for the test; long gaps, other scripts and bytes that are no characters stand between the words
+    held = ["mit-license", "é cc by", "x GNU\n# General\n# Public  License", "(Apache License)", "xMIT License", "isc licenses",
+            "neither the name of " + "é " * 30 + "may be used to endorse or promote products", "cc0", "bcc0", "", "as is"]
+    texts = [text.lower().encode() for text in held] + [b"\xff mit \xfe license", b"\xff. mit . license"]
+    found = [licenses.scan(text, 9) != licenses.NOTHING for text in texts]
+    assert licenses.may_hold_licenses(texts) == found == [c == "y" for c in "yyyynnyynnnny"]
+
+
 def test_overlapping_detections_equal_comparing_all(docs):
     phrases = ["gnu general public license version 2", "mit license", "apache license, version 2.0", "gpl v3 or later",
                "general public license", "lesser general public license 2.1", "creative commons attribution sharealike 4.0"]
