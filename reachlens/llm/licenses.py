@@ -1,7 +1,8 @@
 """Licence scans by ordered signature rules.
 
-``license_rules.txt`` lists the rules: a label, a keyword and a pattern. A text
-is searched for the keywords first, and only the patterns of those it holds run.
+``license_rules.txt`` lists the rules: a label, a keyword and a pattern. Texts that no
+pattern can match are set aside first. The others are searched for the keywords and for
+the fixed words of the patterns, and only the patterns of those they hold run.
 For that search, whatever separates words counts as one blank, as in the patterns: a
 keyword may be wrapped, or have a comment mark within.
 Each match is a detection, a stretch of the text. Where detections overlap, that
@@ -42,6 +43,7 @@ class Rule(NamedTuple):
     label: str
     keyword: bytes
     pattern: re.Pattern
+    fixed: bytes
 
 
 class Detection(NamedTuple):
@@ -62,11 +64,20 @@ def compiled(pattern: str) -> re.Pattern:
     return re.compile(NOT_AFTER_WORD + b"(?:" + body + b")" + NOT_BEFORE_WORD)
 
 
+def fixed_words(pattern: str) -> bytes:
+    """The longest part of a pattern that stands in every match, whichever options it takes."""
+    options = 1
+    while options:  # from the inner brackets to the outer ones
+        pattern, options = re.subn(r"\([^()]*\)|\[[^]]*\]", "|", pattern)
+    return max((part.strip() for part in re.split(r".(?:[?*+]|\{.*?\})|\|", pattern)), key=len).encode()
+
+
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     lines = (files("reachlens.llm") / "license_rules.txt").read_text("utf-8").splitlines()
     split = [[part.strip() for part in line.split("|", 2)] for line in lines if line and line[0] != "#"]
-    return [Rule(label, single_blanks(keyword.encode()), compiled(pattern)) for label, keyword, pattern in split]
+    return [Rule(label, single_blanks(keyword.encode()), compiled(pattern), fixed_words(pattern))
+            for label, keyword, pattern in split]
 
 
 @lru_cache(maxsize=1)
@@ -79,7 +90,7 @@ def by_keyword() -> dict[bytes, list[int]]:
 
 @lru_cache(maxsize=1)
 def phrases() -> list[tuple[bytes, re.Pattern, str]]:
-    return [(phrase.split()[-1].encode(), compiled(phrase), label) for phrase, label in PHRASES.items()]
+    return [(phrase.encode(), compiled(phrase), label) for phrase, label in PHRASES.items()]
 
 
 @lru_cache(maxsize=1)
@@ -121,7 +132,8 @@ def outermost(found: list[Detection]) -> set[Detection]:
 def detections(text: bytes) -> list[Detection]:
     """Detections that stay, in order of the text (lower-case UTF-8)."""
     words = single_blanks(text)
-    numbers = sorted(n for keyword, own in by_keyword().items() if keyword in words for n in own)
+    numbers = sorted(n for keyword, own in by_keyword().items() if keyword in words
+                     for n in own if rules()[n].fixed in words)
     found = [Detection(*match.span(), n, rules()[n].label) for n in numbers for match in rules()[n].pattern.finditer(text)]
     whole = outermost(found)
     kept: list[Detection] = []  # without overlaps, so only the neighbours can stand in the way
@@ -134,7 +146,8 @@ def detections(text: bytes) -> list[Detection]:
 
 def scan(text: bytes, n_words: int) -> tuple:
     """(n_base, first_word, last_word, base_labels, labels, score) of a lower-case text."""
-    places = sorted((match.start(), label) for word, pattern, label in phrases() if word in text
+    words = single_blanks(text)
+    places = sorted((match.start(), label) for phrase, pattern, label in phrases() if phrase in words
                     for match in pattern.finditer(text))
     found = detections(text)
     if not places and not found:

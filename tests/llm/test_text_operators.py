@@ -300,6 +300,14 @@ def test_texts_are_ruled_out_only_without_licences():
     assert licenses.may_hold_licenses(texts) == found == [c == "y" for c in "yyyynnyynnnny"]
 
 
+def test_fixed_words_stand_in_every_match():
+    patterns = {"(perl )?artistic license( version| v)? ?2( 0)?": b"artistic license", "gpl ?v3( 0)?": b"gpl",
+                "(in)?( in)?to (may|un(do|did)) (a|b)?": b"to", "x consortium[^.]{0,8000} right": b"x consortium",
+                "gnu affero general public licen[sc]e": b"gnu affero general public licen"}
+    assert {pattern: licenses.fixed_words(pattern) for pattern in patterns} == patterns
+    assert all(re.fullmatch(b"[a-z0-9 ]*", rule.fixed) for rule in licenses.rules())
+
+
 def test_overlapping_detections_equal_comparing_all(docs):
     phrases = ["gnu general public license version 2", "mit license", "apache license, version 2.0", "gpl v3 or later",
                "general public license", "lesser general public license 2.1", "creative commons attribution sharealike 4.0"]
