op8_license_labels: words are counted without arrays of positions

Symptom: Counting the words of every text took about a fifth of the Python time that licence labels still needed.
Evidence: 44 of 54 task seconds a GB were Python CPU on 0.51 GB. For each byte of a batch the count built two truth values and a running sum of eight bytes.
Fix: Each text is turned into word and other characters, and the starts of words are counted with bytes.count. The counts stay the same. A test also compares null, empty and repeated rows with scans of each text.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 318 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1954 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 55 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 177 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -33,6 +33,7 @@ WORD_BYTE = np.array([chr(b).isdigit() or 97 <= b <= 122 or b >= 128 for b in ra
 OTHER = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]"
 NOT_AFTER_WORD, NOT_BEFORE_WORD = rb"(?<![0-9a-z\x80-\xff])", rb"(?![0-9a-z\x80-\xff])"
 BLANKED = bytes(b if word else 32 for b, word in enumerate(WORD_BYTE))
+SHAPE = bytes(ord("w" if word else " ") for word in WORD_BYTE)
 #: Phrases that are counted wherever their words stand in a row, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 #: What ``scan`` gives for a text without licences.
@@ -161,12 +162,9 @@ def scan(text: bytes, n_words: int) -> tuple:
             float(covered) / max(1, n_words))
 
 
-def word_counts(texts: list[bytes]) -> np.ndarray:
+def word_counts(texts: list[bytes]) -> list[int]:
     """Words of each lower-case text."""
-    word = WORD_BYTE[np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)]
-    begins = np.r_[0, np.cumsum(word[1:] & ~word[:-1])]
-    ends = np.cumsum([len(text) + 1 for text in texts])
-    return np.diff(np.r_[0, begins[ends]])
+    return [(b" " + text).translate(SHAPE).count(b" w") for text in texts]
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -183,7 +181,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = [text.lower() for text in as_bytes(batch["text"])]
-            counts = word_counts(texts).tolist()
+            counts = word_counts(texts)
             columns = zip(*(scan(text, n) if held else NOTHING
                             for text, n, held in zip(texts, counts, may_hold_licenses(texts))))
             kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.float64()]

@@ -282,6 +282,13 @@ def test_base_licence_phrases_and_rule_labels(docs):
     assert len(licenses.rules()) > 200
 
 
+def test_licences_of_odd_and_repeated_rows_equal_scans_of_each_text(docs):
+    texts = [(i, (text or "").lower().encode()) for i, text in TEXTS]
+    expected = [(i, n := licenses.word_counts([text])[0], *licenses.scan(text, n)) for i, text in texts]
+    assert ordered(licenses.scan_licenses(docs).collect()) == ordered(expected)
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_wrapped_licence_headers_keep_their_labels():
     headers = {  # made up for the test
         "gpl-2.0": "GNU General\n#  Public License version 2", "gfdl-1.3": "GNU Free\n * Documentation License 1.3",
@@ -300,6 +307,12 @@ def test_texts_are_ruled_out_only_without_licences():
     assert licenses.may_hold_licenses(texts) == found == [c == "y" for c in "yyyynnyynnnny"]
 
 
+def test_word_counts_equal_runs_of_word_bytes():
+    texts = [*map(str.encode, ("", " ", "a", "é9-b", ",a,,b c\n", "two words", "\x00w w\x7f", "[w]{w}")), b"\xff \x80"]
+    assert licenses.word_counts(texts) == [len(re.findall(rb"[0-9a-z\x80-\xff]+", text)) for text in texts]
+    assert licenses.word_counts([]) == []
+
+
 def test_fixed_words_stand_in_every_match():
     patterns = {"(perl )?artistic license( version| v)? ?2( 0)?": b"artistic license", "gpl ?v3( 0)?": b"gpl",
                 "(in)?( in)?to (may|un(do|did)) (a|b)?": b"to", "x consortium[^.]{0,8000} right": b"x consortium",
